@@ -1,0 +1,18 @@
+"""The billable-item feed and invoice totals, checked against plain SQL."""
+
+from __future__ import annotations
+
+import pytest
+
+from tests.helpers import assert_same_as_sql
+from travelbill.plans import feed
+from travelbill.sql import statement
+
+SQL_CHECKED = ["pending_invoice_totals"]
+
+
+@pytest.mark.parametrize("name", SQL_CHECKED)
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_matches_sql(spark, request, name, folder):
+    base_dir = request.getfixturevalue(folder)
+    assert_same_as_sql(getattr(feed, name)(spark, base_dir), statement(name), base_dir)
