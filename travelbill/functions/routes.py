@@ -46,7 +46,7 @@ def trip_type(route: Column | str) -> Column:
     """``'RT'`` when the route ends where it starts (2+ points), else ``'OW'``."""
     points = route_points(route)
     is_return = (F.size(points) >= 2) & (
-        F.element_at(points, 1) == F.element_at(points, -1)
+        F.try_element_at(points, F.lit(1)) == F.try_element_at(points, F.lit(-1))
     )
     return F.when(is_return, F.lit("RT")).otherwise(F.lit("OW"))
 

@@ -288,7 +288,7 @@ def segment_route(segments: DataFrame) -> DataFrame:
         "booking_id",
         F.concat_ws(
             "-",
-            F.element_at("legs", 1)["origin"],
+            F.try_element_at("legs", F.lit(1))["origin"],
             F.array_join(F.transform("legs", lambda leg: leg["destination"]), "-"),
         ).alias("route"),
     )
