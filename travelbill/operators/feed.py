@@ -125,7 +125,7 @@ def service_amount() -> Column:
 
 def billable_tickets(
     bookings: DataFrame,
-    queue: DataFrame,
+    queue: DataFrame | None,
     tickets: DataFrame,
     segments: DataFrame,
     clients: DataFrame,
@@ -137,7 +137,8 @@ def billable_tickets(
     opt out of automatic billing and its booking has a flight segment.
     Returns the ticket columns plus ``pnr``, ``invoice_key``, ``client_key``,
     ``gds``, ``booking_nationality`` and the amount columns of
-    :func:`ticket_amounts`.
+    :func:`ticket_amounts`. Without a ``queue`` every booking counts as queued
+    (the streaming jobs apply the queue themselves).
     """
     booking_cols = bookings.select(
         "booking_id",
@@ -146,8 +147,9 @@ def billable_tickets(
         "gds",
         F.col("nationality").alias("booking_nationality"),
     )
+    scoped = booking_cols if queue is None else queued_bookings(booking_cols, queue)
     eligible = require_itinerary(
-        allowed_bookings(queued_bookings(booking_cols, queue), clients, enrolled_only), segments
+        allowed_bookings(scoped, clients, enrolled_only), segments
     ).withColumn("invoice_key", invoice_locator("pnr"))
     live = tickets.filter(not_true("used") & not_true("void"))
     return ticket_amounts(live.join(eligible.drop("client_code"), "booking_id", "inner"))
