@@ -296,20 +296,13 @@ def segment_route(segments: DataFrame) -> DataFrame:
     )
 
 
-def air_items(
-    bookings: DataFrame,
-    queue: DataFrame,
-    tickets: DataFrame,
-    segments: DataFrame,
-    clients: DataFrame,
-) -> DataFrame:
-    """Ticket items with description, concept (nationality) and route.
+def describe_tickets(billable: DataFrame, bookings: DataFrame, tickets: DataFrame, segments: DataFrame) -> DataFrame:
+    """Billable tickets with their item description and route.
 
     Route: the booking's for GDS 2; else the ticket's own when set and the
     booking has several tickets; else the route of the booking's segments.
     Cut to 63 characters.
     """
-    billable = billable_tickets(bookings, queue, tickets, segments, clients)
     per_booking = tickets.groupBy("booking_id").agg(F.count(F.lit(1)).alias("booking_tickets"))
     with_route = (
         billable.join(bookings.select("booking_id", F.col("route").alias("booking_route")), "booking_id")
@@ -321,15 +314,29 @@ def air_items(
         .when(~is_blank("route") & (F.col("booking_tickets") > 1), F.col("route"))
         .otherwise(F.col("segment_route"))
     )
-    return with_route.select(
+    description = F.concat(
+        F.lit("Tkt "), F.trim("number"), F.lit(" - "), F.trim("last_name"), F.lit(" "), F.trim("first_name")
+    )
+    return with_route.withColumn("description", description).withColumn(
+        "item_route", F.substring(route, 1, ROUTE_LENGTH)
+    )
+
+
+def air_items(
+    bookings: DataFrame,
+    queue: DataFrame,
+    tickets: DataFrame,
+    segments: DataFrame,
+    clients: DataFrame,
+) -> DataFrame:
+    """Ticket items with description, concept (nationality) and route."""
+    billable = billable_tickets(bookings, queue, tickets, segments, clients)
+    return describe_tickets(billable, bookings, tickets, segments).select(
         "ticket_id",
         "booking_id",
-        F.concat(
-            F.lit("Tkt "), F.trim("number"), F.lit(" - "), F.trim("last_name"), F.lit(" "),
-            F.trim("first_name"),
-        ).alias("description"),
+        "description",
         F.col("booking_nationality").alias("concept"),
-        F.substring(route, 1, ROUTE_LENGTH).alias("route"),
+        F.col("item_route").alias("route"),
     )
 
 

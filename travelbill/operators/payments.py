@@ -93,26 +93,27 @@ def item_payments(tickets: DataFrame, payments: DataFrame) -> DataFrame:
     return source.unionByName(derived)
 
 
-def rebalance_payments(lines: DataFrame, payments: DataFrame) -> DataFrame:
-    """Payments brought to the sum of the ticket's charge lines.
+def rebalance_payments(lines: DataFrame, payments: DataFrame, key: str = "ticket_id") -> DataFrame:
+    """Payments brought to the sum of the item's charge lines.
 
     The payment with the lowest reference absorbs the difference; the others
     keep their amounts. ``lines`` and ``payments`` are the outputs of
-    :func:`travelbill.operators.charges.item_charges` and :func:`item_payments`.
+    :func:`travelbill.operators.charges.item_charges` and :func:`item_payments`
+    (or any lines and payments sharing the item column ``key``). The window
+    spans one item's few payments.
     """
-    targets = lines.groupBy("ticket_id").agg(F.sum("amount").alias("target"))
-    per_ticket = Window.partitionBy("ticket_id")
+    targets = lines.groupBy(key).agg(F.sum("amount").alias("target"))
+    per_item = Window.partitionBy(key)
     with_totals = payments.select(
-        "ticket_id",
-        "payment_ref",
-        "amount",
-        F.sum("amount").over(per_ticket).alias("paid"),
-        F.min("payment_ref").over(per_ticket).alias("first_ref"),
+        *payments.columns,
+        F.sum("amount").over(per_item).alias("_paid"),
+        F.min("payment_ref").over(per_item).alias("_first_ref"),
     )
-    joined = with_totals.join(targets, "ticket_id", "left")
+    joined = with_totals.join(targets, key, "left")
     adjusted = F.when(
-        F.col("payment_ref") == F.col("first_ref"),
-        F.col("amount") + (F.coalesce("target", F.lit(0)) - F.col("paid")),
+        F.col("payment_ref") == F.col("_first_ref"),
+        F.col("amount") + (F.coalesce("target", F.lit(0)) - F.col("_paid")),
     ).otherwise(F.col("amount"))
-    return joined.select("ticket_id", "payment_ref", adjusted.cast(MONEY).alias("amount"))
-
+    return joined.select(
+        *[adjusted.cast(MONEY).alias("amount") if c == "amount" else F.col(c) for c in payments.columns]
+    )

@@ -64,10 +64,11 @@ def default_payments(spark: SparkSession, base_dir: str) -> DataFrame:
 def rebalance_payments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ticket payments brought to the sum of the ticket's charge lines."""
     t = Tables(spark, base_dir)
-    return payments.rebalance_payments(
+    balanced = payments.rebalance_payments(
         charges.item_charges(t.air_tickets, t.source_charges),
         payments.item_payments(t.air_tickets, t.source_payments),
     )
+    return balanced.select("ticket_id", "payment_ref", "amount")
 
 
 def derive_taxes(spark: SparkSession, base_dir: str) -> DataFrame:
