@@ -216,11 +216,13 @@ def filter_billable(
     ``enrolled_only`` asks for enrolled clients.
     """
     allowed = allowed_bookings(bookings.select("booking_id", "client_code"), clients, enrolled_only)
-    air = (
-        tickets.filter(not_true("used") & not_true("void"))
-        .join(allowed.select("booking_id"), "booking_id", "left_semi")
-        .select(F.lit(AIR).alias("kind"), F.col("ticket_id").alias("item_id"), "booking_id")
-    )
+    live_tickets = tickets.filter(not_true("used") & not_true("void"))
+    if enrolled_only:
+        live_tickets = live_tickets.join(allowed.select("booking_id"), "booking_id", "left_semi")
+    else:
+        blocked = bookings.select("booking_id").join(allowed.select("booking_id"), "booking_id", "left_anti")
+        live_tickets = live_tickets.join(blocked, "booking_id", "left_anti")
+    air = live_tickets.select(F.lit(AIR).alias("kind"), F.col("ticket_id").alias("item_id"), "booking_id")
     srv = services.filter(not_true("used") & not_true("void"))
     if enrolled_only:
         srv = srv.join(allowed.select("booking_id"), "booking_id", "left_semi")
