@@ -44,3 +44,30 @@ def test_pending_totals_independent_of_batching_and_restart(spark, small_dir):
     assert rows_of(one_file_per_batch) == expected
     restarted = stream.pending_totals_stream(spark, split, max_files_per_trigger=1)
     assert rows_of(restarted) == expected
+
+
+def test_carried_state_bills_each_item_once_and_numbers_continue(spark, small_dir):
+    from travelbill.streaming import billing as stream_billing
+
+    headers = stream_billing.carry_state(spark, small_dir, batches=3)
+    accepted = headers.filter(F.col("status") == "accepted")
+    assert {r.batch for r in headers.select("batch").distinct().collect()} == {0, 1, 2}
+    offices = {r.office_id: r.last_number for r in spark.read.parquet(f"{small_dir}/offices.parquet").collect()}
+    per_office: dict[int, list[int]] = {}
+    for r in accepted.select("office_id", "number").collect():
+        per_office.setdefault(r.office_id, []).append(r.number)
+    for office, numbers in per_office.items():
+        numbers.sort()
+        assert numbers == list(range(offices[office] + 1, offices[office] + 1 + len(numbers)))
+
+
+def test_stream_billing_accepts_what_the_batch_accepts(spark, small_dir):
+    from travelbill.plans import batch
+    from travelbill.streaming import billing as stream_billing
+
+    streamed = stream_billing.bill_stream(spark, small_dir)
+    whole = batch.bill_batch(spark, small_dir)
+    def accepted_keys(df):
+        return sorted(r.invoice_key for r in df.filter(F.col("status") == "accepted").select("invoice_key").collect())
+
+    assert accepted_keys(streamed) == accepted_keys(whole)
