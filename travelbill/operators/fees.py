@@ -39,15 +39,22 @@ CLIENT_BAND_PRICES = {
 }
 
 
+_SIZE_CHECKS: dict[tuple[int, int], bool] = {}
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, bool]:
     """``df`` marked for broadcast when it has at most ``max_rows`` rows.
 
-    The count runs once on the (small) table itself; a larger table is
+    The count runs on the (small) table itself, at most ``max_rows + 1`` rows
+    deep, and is remembered per plan for the session; a larger table is
     returned unchanged so the planner shuffles it instead.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df), True
-    return df, False
+    key = (df.semanticHash(), max_rows)
+    small = _SIZE_CHECKS.get(key)
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        _SIZE_CHECKS[key] = small
+    return (F.broadcast(df), True) if small else (df, False)
 
 
 # ---------------------------------------------------------------- booking fees
