@@ -715,3 +715,103 @@ def unbillable_queued_bookings(
         .otherwise(F.lit("no_segments"))
     )
     return candidates.select("booking_id", reason.alias("reason"))
+
+
+def resolve_lodge_card(
+    tickets: DataFrame, bookings: DataFrame, clients: DataFrame, force_lodge: bool = False, own_fee_method: bool = False
+) -> DataFrame:
+    """Payment card of each ticket's agency fee: its own, or the client's corporate lodge card.
+
+    The lodge card is used when the client has one and either ``force_lodge``
+    holds or the ticket was paid with that card; ``own_fee_method`` always
+    keeps the fee's own method and card.
+    """
+    with_fee = tickets.filter(F.col("fee").isNotNull())
+    own = (norm_code("fee_method"), norm_code("fee_card_code"), norm_text("fee_card_number"))
+    if own_fee_method:
+        return with_fee.select(
+            "ticket_id", own[0].alias("fee_method"), own[1].alias("card_code"), own[2].alias("card_number")
+        )
+    lodge = client_master(clients).select(
+        "client_key", norm_code("lodge_card_code").alias("lodge_code"), norm_text("lodge_card_number").alias("lodge_number")
+    )
+    keyed = with_fee.join(
+        bookings.select("booking_id", norm_code("client_code").alias("client_key")), "booking_id", "left"
+    ).join(lodge, "client_key", "left")
+    use_lodge = F.col("lodge_code").isNotNull() & (
+        F.lit(force_lodge) | F.coalesce(norm_code("pay1_card_code") == F.col("lodge_code"), F.lit(False))
+    )
+    return keyed.select(
+        "ticket_id",
+        F.when(use_lodge, F.lit("TC")).otherwise(own[0]).alias("fee_method"),
+        F.when(use_lodge, F.col("lodge_code")).otherwise(own[1]).alias("card_code"),
+        F.when(use_lodge, F.col("lodge_number")).otherwise(own[2]).alias("card_number"),
+    )
+
+
+def apply_card_authorizations(
+    tickets: DataFrame, authorizations: DataFrame, clients: DataFrame, bookings: DataFrame, prefer_gateway: bool = False
+) -> DataFrame:
+    """Card fields of each ticket's first payment after gateway authorisations.
+
+    ``authorizations`` has ``ticket_id``, ``card_number``, ``approval``,
+    ``voucher``, ``instalments`` and ``reversed``. A present authorisation
+    replaces the card number, and its approval, voucher and instalments when
+    set (always with ``prefer_gateway``). Before that, a lodge card that lacks
+    approval or voucher takes the ticket number as both. An unreversed approval
+    puts the agency fee on card (``TC``).
+    """
+    per_ticket = authorizations.groupBy("ticket_id").agg(
+        F.min_by(F.struct("card_number", "approval", "voucher", "instalments", "reversed"), "approval").alias("auth")
+    )
+    lodge_codes = client_master(clients).select("client_key", norm_code("lodge_card_code").alias("lodge_code"))
+    keyed = (
+        tickets.join(bookings.select("booking_id", norm_code("client_code").alias("client_key")), "booking_id", "left")
+        .join(lodge_codes, "client_key", "left")
+        .join(per_ticket, "ticket_id", "left")
+    )
+    is_lodge = F.col("lodge_code").isNotNull() & F.coalesce(norm_code("pay1_card_code") == F.col("lodge_code"), F.lit(False))
+    lacks = is_blank("pay1_approval") | is_blank("pay1_voucher")
+    approval = F.when(is_lodge & lacks, F.trim("number")).otherwise(F.col("pay1_approval"))
+    voucher = F.when(is_lodge & lacks, F.trim("number")).otherwise(F.col("pay1_voucher"))
+    has_auth = F.col("auth").isNotNull()
+
+    def gateway(field: str, current):
+        value = F.col(f"auth.{field}")
+        if prefer_gateway:
+            return F.when(has_auth, value).otherwise(current)
+        return F.when(has_auth & value.isNotNull() & (value.cast("string") != ""), value).otherwise(current)
+
+    live_approval = has_auth & ~is_true("auth.reversed") & ~is_blank("auth.approval")
+    return keyed.select(
+        "ticket_id",
+        F.when(has_auth & ~is_blank("auth.card_number"), F.col("auth.card_number"))
+        .otherwise(F.col("pay1_card_number"))
+        .alias("card_number"),
+        gateway("approval", approval).alias("approval"),
+        gateway("voucher", voucher).alias("voucher"),
+        gateway("instalments", F.col("pay1_instalments")).cast("int").alias("instalments"),
+        F.when(live_approval, F.lit("TC")).otherwise(norm_code("fee_method")).alias("fee_method"),
+    )
+
+
+# Document type ids by ticket document code: ticket 1, miscellaneous document 2.
+DOCUMENT_TYPES = {"TKT": 1, "EMD": 2}
+BSP = "BSP"
+
+
+def resolve_ticket_parties(tickets: DataFrame, non_gds_airlines: tuple[str, ...] = ()) -> DataFrame:
+    """Document type and distributor of each ticket.
+
+    The document type comes from the ticket's document code, else type 1.
+    Tickets of airlines that do not sell through a reservation system are
+    distributed by the airline itself; all others by the settlement plan (BSP).
+    """
+    code = norm_code("doc_type")
+    doc_type = F.lit(1)
+    for name, ident in DOCUMENT_TYPES.items():
+        doc_type = F.when(code == name, F.lit(ident)).otherwise(doc_type)
+    direct = sorted({a.strip().upper() for a in non_gds_airlines if a.strip()})
+    airline = norm_code("airline")
+    distributor = F.when(airline.isin(*direct), airline).otherwise(F.lit(BSP)) if direct else F.lit(BSP)
+    return tickets.select("ticket_id", airline.alias("airline"), doc_type.alias("document_type"), distributor.alias("distributor"))

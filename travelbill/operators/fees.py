@@ -17,6 +17,7 @@ from travelbill.functions.codes import is_set, is_true, norm_code, norm_text
 from travelbill.functions.money import money_round, percent_of, zero_if_null
 from travelbill.functions.routes import trip_type
 from travelbill.functions.tickets import normalize_ticket_number
+from travelbill.operators.feed import client_master
 from travelbill.sources.schema import MONEY, PCT
 
 # Largest rule or tier table broadcast to every task; above it the join
@@ -139,11 +140,11 @@ def admin_fee(
     price or the agency switch is on, and only a positive price is emitted.
     """
     client_prices = [F.col(c) for c in CLIENT_BAND_PRICES.values()]
-    prices = clients.select(
-        norm_code("client_code").alias("client_key"),
+    prices = client_master(clients).select(
+        "client_key",
         *[F.col(c).cast(MONEY).alias(c) for c in CLIENT_BAND_PRICES.values()],
         F.greatest(*[c.isNotNull() for c in client_prices]).alias("own_tariff"),
-    ).filter(F.col("client_key").isNotNull())
+    )
     fare = zero_if_null("fare")
     band = F.when(
         F.col("booking_nationality") == 1,

@@ -244,3 +244,30 @@ def unbillable_queued_bookings(spark: SparkSession, base_dir: str) -> DataFrame:
         t.bookings, t.booking_queue, t.air_tickets, t.flight_segments, t.booking_services, t.client_accounts
     )
 
+
+
+def resolve_lodge_card(
+    spark: SparkSession, base_dir: str, force_lodge: bool = False, own_fee_method: bool = False
+) -> DataFrame:
+    """Fee payment card of every ticket with a fee."""
+    t = Tables(spark, base_dir)
+    return feed.resolve_lodge_card(t.air_tickets, t.bookings, t.client_accounts, force_lodge, own_fee_method)
+
+
+def apply_card_authorizations(spark: SparkSession, base_dir: str, prefer_gateway: bool = False) -> DataFrame:
+    """Ticket card fields after the card authorisations recorded in the booking's card payments.
+
+    The authorisations are the card payment lines a booking carries for the
+    ticket with an approval code (``source_payments`` of method ``TC``).
+    """
+    t = Tables(spark, base_dir)
+    payments = t.source_payments
+    auths = payments.filter(
+        (F.upper(F.trim("method")) == "TC") & F.col("ticket_id").isNotNull() & (F.trim(F.coalesce("approval", F.lit(""))) != "")
+    ).select("ticket_id", "card_number", "approval", "voucher", "instalments", F.lit(False).alias("reversed"))
+    return feed.apply_card_authorizations(t.air_tickets, auths, t.client_accounts, t.bookings, prefer_gateway)
+
+
+def resolve_ticket_parties(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Document type and distributor of every ticket."""
+    return feed.resolve_ticket_parties(Tables(spark, base_dir).air_tickets)
