@@ -244,3 +244,19 @@ def test_invoice_numbers_are_gap_free_per_office(spark, small_dir):
     for office, numbers in per_office.items():
         numbers.sort()
         assert numbers == list(range(offices[office] + 1, offices[office] + 1 + len(numbers)))
+
+
+def test_lists_numbers_and_quote_items(spark, small_dir):
+    from travelbill.functions.codes import safe_number, split_list
+    from travelbill.operators.feed import billable_items
+    from travelbill.sources.tables import Tables
+
+    df = spark.createDataFrame([("F1, F2,,F3", " 42 "), (None, "4x")], "refs string, code string")
+    rows = df.select(split_list("refs").alias("l"), safe_number("code").alias("n")).collect()
+    assert [(p.pos, p.value) for p in rows[0].l] == [(1, "F1"), (2, "F2"), (4, "F3")]
+    assert rows[0].n == 42 and rows[1].n is None and rows[1].l == []
+    t = Tables(spark, small_dir)
+    quote = billable_items(t.bookings, t.booking_queue, t.air_tickets, t.flight_segments, t.booking_services,
+                           t.client_accounts, mode="quote")
+    assert {r.kind for r in quote.select("kind").distinct().collect()} <= {"AUTO", "HOTEL"}
+    assert quote.filter(F.col("invoice_key").endswith("-C")).count() == quote.count()

@@ -6,6 +6,8 @@ mean "unset". Every comparison of codes goes through :func:`norm_code`.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -58,3 +60,19 @@ def not_true(c: Column | str) -> Column:
 def normalize_kind(c: Column | str) -> Column:
     """Service kind as stored, trimmed and upper-cased (``HOTEL``, ``AUTO``, ``SRV``)."""
     return F.upper(F.trim(col(c)))
+
+
+def safe_number(c: Column | str, to: str = "long") -> Column:
+    """Numeric value of a code or setting typed as text; null when it is not a number."""
+    return F.trim(col(c)).try_cast(to)
+
+
+def split_list(c: Column | str, separator: str = ",") -> Column:
+    """Array of ``struct(pos, value)`` of a delimited text, 1-based, values trimmed, blanks dropped.
+
+    ``inline`` turns it into rows of (position, value), as id lists and
+    comma-separated references are read.
+    """
+    parts = F.split(F.coalesce(col(c), F.lit("")), re.escape(separator))
+    numbered = F.transform(parts, lambda value, i: F.struct((i + 1).alias("pos"), F.trim(value).alias("value")))
+    return F.filter(numbered, lambda item: item["value"] != "")

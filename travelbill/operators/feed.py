@@ -815,3 +815,48 @@ def resolve_ticket_parties(tickets: DataFrame, non_gds_airlines: tuple[str, ...]
     airline = norm_code("airline")
     distributor = F.when(airline.isin(*direct), airline).otherwise(F.lit(BSP)) if direct else F.lit(BSP)
     return tickets.select("ticket_id", airline.alias("airline"), doc_type.alias("document_type"), distributor.alias("distributor"))
+
+
+def billable_items(
+    bookings: DataFrame,
+    queue: DataFrame,
+    tickets: DataFrame,
+    segments: DataFrame,
+    services: DataFrame,
+    clients: DataFrame,
+    mode: str = "invoice",
+) -> DataFrame:
+    """Billable items of queued bookings for a billing mode, one schema for every kind.
+
+    Invoice mode bills tickets and ``SRV`` services; quote mode bills the car
+    and hotel services of quote bookings. Columns a kind lacks are null.
+    """
+    if mode == "invoice":
+        return billable_item_feed(bookings, queue, tickets, segments, services, clients)
+    if mode != "quote":
+        raise ValueError("mode must be 'invoice' or 'quote'")
+    quotes = bookings.filter(is_true("is_quote"))
+    cars = car_items(quotes, queue, services).select(
+        F.col("service_id").alias("item_id"), F.lit(CAR).alias("kind"), "booking_id", "invoice_key",
+        "description", "supplier", F.col("amount").alias("source_amount"),
+    )
+    hotels = hotel_items(quotes, queue, services).select(
+        F.col("service_id").alias("item_id"), F.lit(HOTEL).alias("kind"), "booking_id", "invoice_key",
+        F.col("label").alias("description"), "supplier", "nights", F.col("amount").alias("source_amount"),
+    )
+    return cars.unionByName(hotels, allowMissingColumns=True)
+
+
+# Presentation order of each output kind: the feed by locator, the charge
+# schedule by charge and tax order, source lines and payments by item and sequence.
+OUTPUT_ORDER = {
+    "feed": ("invoice_key", "kind", "item_id"),
+    "schedule": ("concept", "client_code", "charge_order", "tax_order", "schedule_id"),
+    "charges": ("booking_id", "ticket_id", "service_id", "seq", "line_id"),
+    "payments": ("booking_id", "ticket_id", "service_id", "seq", "payment_id"),
+}
+
+
+def order_outputs(df: DataFrame, kind: str) -> DataFrame:
+    """``df`` sorted for presentation (only at the very end; sorting is a global shuffle)."""
+    return df.orderBy(*[c for c in OUTPUT_ORDER[kind] if c in df.columns])

@@ -58,7 +58,7 @@ def assemble_invoices(spark: SparkSession, base_dir: str, as_of: dt.datetime | s
 
 
 def write_invoices(spark: SparkSession, base_dir: str, as_of: dt.datetime | str | None = None) -> DataFrame:
-    """Store accepted invoice documents and the flat item, line and payment tables.
+    """Store accepted invoice documents, the flat item, line and payment tables and the log.
 
     Each run writes to a fresh folder under the shared state root; only
     accepted invoices are stored, so a rejected invoice leaves nothing. The
@@ -76,6 +76,7 @@ def write_invoices(spark: SparkSession, base_dir: str, as_of: dt.datetime | str
     result.lines.join(item_keys, "item_key", "left_semi").write.mode("overwrite").parquet(f"{out}/lines")
     result.payments.join(item_keys, "item_key", "left_semi").write.mode("overwrite").parquet(f"{out}/payments")
     accepted.write.mode("overwrite").parquet(f"{out}/headers")
+    result.log.write.mode("overwrite").parquet(f"{out}/log")
     return spark.read.parquet(f"{out}/documents")
 
 
