@@ -276,7 +276,7 @@ def _headers(items: DataFrame, lines: DataFrame, t: Tables) -> DataFrame:
         "booked_at",
         F.upper(F.trim("pnr")).alias("pnr"),
     )
-    resolved = issue.resolve_header(t.bookings, t.offices)
+    resolved = issue.resolve_header(t.bookings.join(firsts.select("booking_id"), "booking_id", "left_semi"), t.offices)
     return (
         firsts.join(booking_cols, "booking_id", "left")
         .join(resolved, "booking_id", "left")
@@ -344,6 +344,8 @@ def bill(
         balanced = _checkpoint(balanced)
 
     headers = _headers(items, lines, t)
+    if checkpoint:
+        headers = _checkpoint(headers)
     numbering_office = issue.invoice_branch(items.select("invoice_key", "booking_id"), t.bookings, offices).select(
         "invoice_key", "office_id"
     )

@@ -305,11 +305,17 @@ def describe_tickets(billable: DataFrame, bookings: DataFrame, tickets: DataFram
     booking has several tickets; else the route of the booking's segments.
     Cut to 63 characters.
     """
-    per_booking = tickets.groupBy("booking_id").agg(F.count(F.lit(1)).alias("booking_tickets"))
+    wanted = billable.select("booking_id").distinct()
+    per_booking = (
+        tickets.join(wanted, "booking_id", "left_semi")
+        .groupBy("booking_id")
+        .agg(F.count(F.lit(1)).alias("booking_tickets"))
+    )
+    routes = segment_route(segments.join(wanted, "booking_id", "left_semi"))
     with_route = (
         billable.join(bookings.select("booking_id", F.col("route").alias("booking_route")), "booking_id")
         .join(per_booking, "booking_id")
-        .join(segment_route(segments).withColumnRenamed("route", "segment_route"), "booking_id", "left")
+        .join(routes.withColumnRenamed("route", "segment_route"), "booking_id", "left")
     )
     route = (
         F.when(F.col("gds") == 2, F.col("booking_route"))
