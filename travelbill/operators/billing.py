@@ -657,3 +657,15 @@ def mark_related(target: DataFrame, updates: DataFrame, key: str, columns: tuple
         *[F.coalesce(F.col(f"_new_{c}"), F.col(c)).alias(c) if c in columns else F.col(c) for c in target.columns]
     )
 
+
+
+def office_billing_summary(headers: DataFrame) -> DataFrame:
+    """Per numbering office and booking day: invoices attempted, accepted and rejected, and amounts billed."""
+    accepted = F.col("status") == "accepted"
+    return headers.groupBy("office_id", F.to_date("booked_at").alias("booked_on")).agg(
+        F.count(F.lit(1)).alias("invoices"),
+        F.count_if(accepted).alias("accepted"),
+        F.count_if(~accepted).alias("rejected"),
+        F.sum(F.when(accepted, F.col("billed_total"))).cast(MONEY).alias("billed_total"),
+        F.sum(F.when(accepted, F.col("source_total"))).cast(MONEY).alias("source_total"),
+    )

@@ -80,6 +80,15 @@ def write_invoices(spark: SparkSession, base_dir: str, as_of: dt.datetime | str
     return spark.read.parquet(f"{out}/documents")
 
 
+def office_billing_summary(spark: SparkSession, base_dir: str, as_of: dt.datetime | str | None = None) -> DataFrame:
+    """Invoices and amounts of the run per numbering office and booking day."""
+    headers = run(spark, base_dir, as_of).headers
+    office = issue.invoice_branch(headers.select("invoice_key", "booking_id"), Tables(spark, base_dir).bookings,
+                                  Tables(spark, base_dir).offices).select("invoice_key", F.col("office_id").alias("branch_office"))
+    with_office = headers.join(office, "invoice_key", "left").withColumn("office_id", F.coalesce("office_id", "branch_office"))
+    return billing.office_billing_summary(with_office)
+
+
 def attempt_log(spark: SparkSession, base_dir: str, as_of: dt.datetime | str | None = None) -> DataFrame:
     """One log row per billing attempt."""
     return run(spark, base_dir, as_of).log
