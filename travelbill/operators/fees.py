@@ -276,10 +276,11 @@ def _rule_predicate() -> Column:
     )
 
 
-def match_fee_rules(facts: DataFrame, rules: DataFrame) -> DataFrame:
-    """Every (ticket, rule) whose attributes match; generic and client rules all fire.
+def matched_rules(facts: DataFrame, rules: DataFrame) -> DataFrame:
+    """``facts`` rows paired with every rule whose attributes match, one row per (ticket, rule).
 
-    ``facts`` come from :func:`ticket_rule_facts`. A rule matches when its
+    ``facts`` come from :func:`ticket_rule_facts`; their columns are carried
+    along so later steps need not join them again. A rule matches when its
     concept equals the ticket's and each other attribute is open or equal.
     """
     attrs = _rule_attributes(rules)
@@ -289,22 +290,24 @@ def match_fee_rules(facts: DataFrame, rules: DataFrame) -> DataFrame:
         joined = items.join(small, items["concept"] == small["r_concept"], "inner").filter(
             _open_or_equal(F.col("r_client"), F.col("client")) & _rule_predicate()
         )
-        return joined.select("ticket_id", "rule_id").distinct()
-    specific = attrs.filter(F.col("r_client").isNotNull())
-    generic = attrs.filter(F.col("r_client").isNull())
-    by_client = items.join(
-        specific,
-        (items["concept"] == specific["r_concept"]) & (items["client"] == specific["r_client"]),
-        "inner",
-    ).filter(_rule_predicate())
-    by_concept = items.join(generic, items["concept"] == generic["r_concept"], "inner").filter(
-        _rule_predicate()
-    )
-    return (
-        by_client.select("ticket_id", "rule_id")
-        .unionByName(by_concept.select("ticket_id", "rule_id"))
-        .distinct()
-    )
+    else:
+        specific = attrs.filter(F.col("r_client").isNotNull())
+        generic = attrs.filter(F.col("r_client").isNull())
+        by_client = items.join(
+            specific,
+            (items["concept"] == specific["r_concept"]) & (items["client"] == specific["r_client"]),
+            "inner",
+        ).filter(_rule_predicate())
+        by_concept = items.join(generic, items["concept"] == generic["r_concept"], "inner").filter(
+            _rule_predicate()
+        )
+        joined = by_client.unionByName(by_concept)
+    return joined.select(*facts.columns, "rule_id").dropDuplicates(["ticket_id", "rule_id"])
+
+
+def match_fee_rules(facts: DataFrame, rules: DataFrame) -> DataFrame:
+    """Every (ticket, rule) whose attributes match; generic and client rules all fire."""
+    return matched_rules(facts, rules).select("ticket_id", "rule_id")
 
 
 def _tri_state(state: Column, fact: Column) -> Column:
@@ -312,8 +315,8 @@ def _tri_state(state: Column, fact: Column) -> Column:
     return F.when(state == 1, fact).when(state == 2, ~fact).otherwise(F.lit(True))
 
 
-def filter_rule_lines(matches: DataFrame, facts: DataFrame, rules: DataFrame) -> DataFrame:
-    """Active lines of each matched rule that apply to the ticket.
+def applicable_rule_lines(matched: DataFrame, rules: DataFrame) -> DataFrame:
+    """Active lines of each matched rule that apply to the ticket, fact columns carried along.
 
     Branch and implant must be open or equal to the booking's, and the
     reissue, EMD, exempt-route and trip-type tri-states must hold.
@@ -330,7 +333,7 @@ def filter_rule_lines(matches: DataFrame, facts: DataFrame, rules: DataFrame) ->
         norm_code("implant").alias("l_implant"),
     )
     small, _ = broadcast_if_small(lines)
-    joined = matches.join(facts, "ticket_id", "inner").join(small, "rule_id", "inner")
+    joined = matched.join(small, "rule_id", "inner")
     applies = (
         is_true("active")
         & _open_or_equal(F.col("l_branch"), F.col("branch_key"))
@@ -340,7 +343,13 @@ def filter_rule_lines(matches: DataFrame, facts: DataFrame, rules: DataFrame) ->
         & _tri_state(F.col("t_exempt"), F.col("is_exempt_route"))
         & _tri_state(F.col("t_trip"), F.col("is_round_trip"))
     )
-    return joined.filter(F.coalesce(applies, F.lit(False))).select("ticket_id", "rule_id", "line_id")
+    return joined.filter(F.coalesce(applies, F.lit(False))).select(*matched.columns, "line_id")
+
+
+def filter_rule_lines(matches: DataFrame, facts: DataFrame, rules: DataFrame) -> DataFrame:
+    """(ticket, rule, line) of the applicable lines of matched (ticket, rule) pairs."""
+    matched = matches.select("ticket_id", "rule_id").join(facts, "ticket_id", "inner")
+    return applicable_rule_lines(matched, rules).select("ticket_id", "rule_id", "line_id")
 
 
 def tier_amount(tiers: Column, value: Column) -> Column:
@@ -361,10 +370,8 @@ def pct_base(base: Column) -> Column:
     )
 
 
-def price_rule_lines(
-    pairs: DataFrame, facts: DataFrame, rules: DataFrame, decimals: int = 2, truncate: bool = False
-) -> DataFrame:
-    """Price of each applicable (ticket, line): fixed, percentage of a base, or tier."""
+def priced_rule_lines(applicable: DataFrame, rules: DataFrame, decimals: int = 2, truncate: bool = False) -> DataFrame:
+    """Applicable lines with ``base_value``, ``rate`` and ``price`` added (fact columns kept)."""
     lines = rules.select(
         "line_id",
         F.lower(F.trim("price_kind")).alias("price_kind"),
@@ -374,7 +381,7 @@ def price_rule_lines(
         "tiers",
     )
     small, _ = broadcast_if_small(lines)
-    joined = pairs.join(facts, "ticket_id", "inner").join(small, "line_id", "inner")
+    joined = applicable.join(small, "line_id", "inner")
     base_value = pct_base(F.col("base"))
     pct_price = money_round(
         zero_if_null(base_value) * F.coalesce(F.col("l_rate"), F.lit(0).cast(PCT)) * F.lit(0.01).cast("decimal(3,2)"),
@@ -390,14 +397,23 @@ def price_rule_lines(
         .cast(MONEY)
     )
     return joined.select(
-        "ticket_id",
-        "line_id",
+        *applicable.columns,
         F.when(is_pct, base_value).cast(MONEY).alias("base_value"),
         F.when(is_pct, F.col("l_rate")).cast(PCT).alias("rate"),
         price.alias("price"),
     )
 
 
+def price_rule_lines(
+    pairs: DataFrame, facts: DataFrame, rules: DataFrame, decimals: int = 2, truncate: bool = False
+) -> DataFrame:
+    """Price of each applicable (ticket, line): fixed, percentage of a base, or tier."""
+    applicable = pairs.select("ticket_id", "line_id").join(facts, "ticket_id", "inner")
+    return priced_rule_lines(applicable, rules, decimals, truncate).select(
+        "ticket_id", "line_id", "base_value", "rate", "price"
+    )
+
+
 def tier_price(tickets: DataFrame, rules: DataFrame) -> DataFrame:
     """Tier price of every tiered rule line for every ticket fare.
 
@@ -560,12 +576,13 @@ def generate_fees(
         F.concat(F.lit("Tarifa administrativa "), F.col("band")).alias("description"),
     )
     facts = ticket_rule_facts(tickets.drop("booking_nationality", "client_key"), bookings)
-    matches = match_fee_rules(facts, rules)
-    pairs = filter_rule_lines(matches, facts, rules).select("ticket_id", "line_id")
-    priced = price_rule_lines(pairs, facts, rules, decimals, truncate)
-    rule_rows = dedupe_fees(priced, rules).join(
-        facts.select("ticket_id", "method_key"), "ticket_id"
-    ).select(
+    priced = priced_rule_lines(applicable_rule_lines(matched_rules(facts, rules), rules), rules, decimals, truncate)
+    collapsed = (
+        priced.filter(F.col("price") > 0)
+        .groupBy("ticket_id", "rule_id", "price")
+        .agg(F.min("line_id").alias("line_id"), F.min("method_key").alias("method_key"))
+    )
+    rule_rows = collapsed.select(
         F.col("ticket_id").alias("parent_ticket_id"),
         F.lit("rule").alias("fee_source"),
         F.col("line_id").alias("fee_ref"),

@@ -51,13 +51,13 @@ def match_fee_rules(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _applicable(t: Tables) -> tuple[DataFrame, DataFrame]:
     facts = _facts(t)
-    matches = fees.match_fee_rules(facts, t.fee_rules)
-    return fees.filter_rule_lines(matches, facts, t.fee_rules), facts
+    applicable = fees.applicable_rule_lines(fees.matched_rules(facts, t.fee_rules), t.fee_rules)
+    return applicable, facts
 
 
 def filter_rule_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rule lines that apply to each matched ticket."""
-    return _applicable(Tables(spark, base_dir))[0]
+    return _applicable(Tables(spark, base_dir))[0].select("ticket_id", "rule_id", "line_id")
 
 
 def price_rule_lines(
@@ -65,8 +65,10 @@ def price_rule_lines(
 ) -> DataFrame:
     """Price of each applicable rule line of a ticket."""
     t = Tables(spark, base_dir)
-    pairs, facts = _applicable(t)
-    return fees.price_rule_lines(pairs.select("ticket_id", "line_id"), facts, t.fee_rules, decimals, truncate)
+    applicable, _ = _applicable(t)
+    return fees.priced_rule_lines(applicable, t.fee_rules, decimals, truncate).select(
+        "ticket_id", "line_id", "base_value", "rate", "price"
+    )
 
 
 def tier_price(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -85,16 +87,16 @@ def convert_currency(spark: SparkSession, base_dir: str) -> DataFrame:
 def allocate_rule_fee(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cash or card side and cost centre of each rule fee."""
     t = Tables(spark, base_dir)
-    pairs, facts = _applicable(t)
-    priced = fees.price_rule_lines(pairs.select("ticket_id", "line_id"), facts, t.fee_rules)
+    applicable, facts = _applicable(t)
+    priced = fees.priced_rule_lines(applicable, t.fee_rules).select("ticket_id", "line_id", "price")
     return fees.allocate_rule_fee(priced, facts, t.bookings, t.offices)
 
 
 def dedupe_fees(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rule fees with identical fees of one ticket collapsed."""
     t = Tables(spark, base_dir)
-    pairs, facts = _applicable(t)
-    priced = fees.price_rule_lines(pairs.select("ticket_id", "line_id"), facts, t.fee_rules)
+    applicable, _ = _applicable(t)
+    priced = fees.priced_rule_lines(applicable, t.fee_rules).select("ticket_id", "line_id", "price")
     return fees.dedupe_fees(priced, t.fee_rules)
 
 
