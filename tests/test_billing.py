@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from travelbill.operators import billing, charges
 from travelbill.plans import batch
+from travelbill.sources.settings import Settings
 from travelbill.sources.tables import Tables
 
 AS_OF = "2026-07-02 00:00:00"
@@ -91,3 +92,40 @@ def test_documents_nest_items_under_invoices(result):
 def test_office_summary_counts_every_invoice(spark, small_dir, result):
     summary = billing.office_billing_summary(result.headers)
     assert summary.agg(F.sum("invoices")).first()[0] == result.headers.count()
+
+
+@pytest.mark.parametrize(
+    "settings",
+    [Settings(group_by_client=True, tickets_per_invoice=3), Settings(one_invoice_per_ticket=True, emd_override=True, emd_airlines=("AV",))],
+    ids=["per_client", "per_ticket"],
+)
+def test_grouping_settings(spark, small_dir, settings):
+    result = batch.run(spark, small_dir, AS_OF, settings)
+    air = result.items.filter(F.col("kind") == "AIRE")
+    per_key = air.groupBy("invoice_key").count().collect()
+    limit = 3 if settings.group_by_client else 1
+    client_keys = [r for r in per_key if "-" in r.invoice_key or settings.one_invoice_per_ticket]
+    assert all(r["count"] <= limit for r in client_keys if not r.invoice_key.endswith("-C"))
+    assert result.headers.filter(F.col("status").isNull()).count() == 0
+
+
+def test_replayed_micro_batch_gives_the_same_invoices(spark, small_dir):
+    import tempfile
+
+    from travelbill.plans.feed import as_of_column
+    from travelbill.streaming.billing import BillingLedger, bill_increment
+
+    t = Tables(spark, small_dir)
+    ledger = BillingLedger(spark, tempfile.mkdtemp(prefix="travelbill-ledger-"))
+    first, second = t.booking_queue.randomSplit([0.5, 0.5], seed=7)
+    columns = ["invoice_key", "status", "number", "billed_total"]
+    bill_increment(t, ledger, first, 0, Settings(), as_of_column(AS_OF))
+    bill_increment(t, ledger, second, 1, Settings(), as_of_column(AS_OF))
+    before = sorted(tuple(r) for r in ledger.read("headers").select("batch", *columns).collect())
+    bill_increment(t, ledger, second, 1, Settings(), as_of_column(AS_OF))
+    after = sorted(tuple(r) for r in ledger.read("headers").select("batch", *columns).collect())
+    assert after == before
+    items = ledger.read("items").join(
+        ledger.read("headers").filter(F.col("status") == "accepted").select("batch", "invoice_key"), ["batch", "invoice_key"]
+    ).filter(F.col("kind").isin("AIRE", "SRV"))
+    assert items.groupBy("kind", "item_id").count().filter(F.col("count") > 1).count() == 0

@@ -26,10 +26,13 @@ from travelbill.operators.feed import (
     describe_tickets,
     filter_scope,
     queued_bookings,
+    resolve_agent,
+    resolve_lodge_card,
+    resolve_nationality,
     service_amount,
     unbillable_queued_bookings,
 )
-from travelbill.operators.grouping import group_by_client
+from travelbill.operators.grouping import group_by_booking, group_by_client
 from travelbill.sources.loaders import line_kind, method_id, signed
 from travelbill.sources.schema import MONEY
 from travelbill.sources.settings import Settings
@@ -64,10 +67,29 @@ def _checkpoint(df: DataFrame) -> DataFrame:
 
 
 def _ticket_items(tickets: DataFrame, t: Tables, s: Settings) -> DataFrame:
+    """Ticket items with their invoice key and concept under the run's settings.
+
+    Keys: per client (at most ``tickets_per_invoice`` each) when grouping by
+    client, else per locator or, with ``one_invoice_per_ticket``, per ticket.
+    The concept is the ticket's nationality, resolved with the EMD and
+    own-nationality settings when they are on.
+    """
     described = describe_tickets(tickets, t.bookings, t.air_tickets, t.flight_segments)
     if s.group_by_client:
         keys = group_by_client(tickets.select("ticket_id", "booking_id", "client_key", "invoice_key"), s.tickets_per_invoice)
         described = described.drop("invoice_key").join(keys, "ticket_id")
+    elif s.one_invoice_per_ticket:
+        feed_rows = tickets.select(F.col("ticket_id").alias("item_id"), F.lit(AIR).alias("kind"), "booking_id", "invoice_key")
+        keys = group_by_booking(feed_rows, per_ticket=True).select(F.col("item_id").alias("ticket_id"), "invoice_key")
+        described = described.drop("invoice_key").join(keys, "ticket_id")
+    if s.use_ticket_nationality or s.emd_override:
+        resolved = resolve_nationality(
+            tickets.select(*t.air_tickets.columns), t.booking_services.limit(0), t.bookings,
+            s.use_ticket_nationality, s.emd_override, list(s.emd_airlines), s.emd_value,
+        ).select(F.col("item_id").alias("ticket_id"), F.col("nationality").alias("resolved_nationality"))
+        described = described.join(resolved, "ticket_id", "left").withColumn(
+            "booking_nationality", F.coalesce("resolved_nationality", "booking_nationality")
+        )
     return described.select(
         "invoice_key",
         F.lit(AIR).alias("kind"),
@@ -113,6 +135,16 @@ def _fee_items(tickets: DataFrame, t: Tables, s: Settings) -> DataFrame:
     for source, code in FEE_KINDS.items():
         kind = F.when(F.col("fee_source") == source, F.lit(code)).otherwise(kind)
     parents = tickets.select(F.col("ticket_id").alias("parent_ticket_id"), "invoice_key", "booking_id")
+    lodge = resolve_lodge_card(
+        tickets.select(*t.air_tickets.columns), t.bookings, t.client_accounts, s.force_lodge, s.own_fee_method
+    ).select(
+        F.col("ticket_id").alias("parent_ticket_id"),
+        F.when(F.col("fee_method") == "TC", F.lit(2)).otherwise(F.lit(1)).alias("fee_method_id"),
+    )
+    generated = generated.join(lodge, "parent_ticket_id", "left").withColumn(
+        "method_id",
+        F.when(F.col("fee_source") == "admin_fee", F.coalesce("fee_method_id", "method_id")).otherwise(F.col("method_id")),
+    )
     return generated.join(parents, "parent_ticket_id", "left").select(
         "invoice_key",
         kind.alias("kind"),
@@ -254,7 +286,7 @@ def _fee_payments(fee_items: DataFrame) -> DataFrame:
     )
 
 
-def _headers(items: DataFrame, lines: DataFrame, t: Tables) -> DataFrame:
+def _headers(items: DataFrame, lines: DataFrame, t: Tables, s: Settings) -> DataFrame:
     source_items = items.filter(F.col("kind").isin(AIR, SERVICE))
     firsts = source_items.groupBy("invoice_key").agg(
         F.min("booking_id").alias("booking_id"),
@@ -276,10 +308,14 @@ def _headers(items: DataFrame, lines: DataFrame, t: Tables) -> DataFrame:
         "booked_at",
         F.upper(F.trim("pnr")).alias("pnr"),
     )
-    resolved = issue.resolve_header(t.bookings.join(firsts.select("booking_id"), "booking_id", "left_semi"), t.offices)
+    header_bookings = t.bookings.join(firsts.select("booking_id"), "booking_id", "left_semi")
+    resolved = issue.resolve_header(header_bookings, t.offices)
+    agents = resolve_agent(header_bookings, t.offices, s.issuing_office_rule).withColumnRenamed("agent", "credited_agent")
     return (
         firsts.join(booking_cols, "booking_id", "left")
         .join(resolved, "booking_id", "left")
+        .join(agents, "booking_id", "left")
+        .withColumn("agent", F.coalesce("credited_agent", "agent"))
         .join(item_counts, "invoice_key", "left")
         .join(billed, "invoice_key", "left")
         .select(
@@ -343,7 +379,7 @@ def bill(
         lines = _checkpoint(lines)
         balanced = _checkpoint(balanced)
 
-    headers = _headers(items, lines, t)
+    headers = _headers(items, lines, t, s)
     if checkpoint:
         headers = _checkpoint(headers)
     numbering_office = issue.invoice_branch(items.select("invoice_key", "booking_id"), t.bookings, offices).select(

@@ -10,8 +10,10 @@ from pyspark.sql import SparkSession
 
 # Session settings every billing job relies on: adaptive execution (partition
 # coalescing and skew-join splitting), UTC session time so naive timestamps
-# never shift, ANSI arithmetic so money overflows fail loudly, and no web UI.
+# never shift, ANSI arithmetic so money overflows fail loudly, checkpoint
+# files removed once nothing refers to them, and no web UI.
 DEFAULT_CONF = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
