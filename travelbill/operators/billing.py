@@ -163,11 +163,12 @@ def _fee_items(tickets: DataFrame, t: Tables, s: Settings) -> DataFrame:
 
 
 def _ticket_lines(tickets: DataFrame, t: Tables) -> DataFrame:
-    lines = charges.item_charges(tickets.select(*t.air_tickets.columns), t.source_charges)
-    derived = charges.derive_taxes(t.source_charges).filter("derived").select(
+    own = t.source_charges.join(tickets.select("ticket_id"), "ticket_id", "left_semi")
+    lines = charges.item_charges(tickets.select(*t.air_tickets.columns), own)
+    derived = charges.derive_taxes(own).filter("derived").select(
         F.col("line_id").alias("line_ref"), F.col("amount").alias("derived_amount")
     )
-    parents = t.source_charges.select(F.col("line_id").alias("line_ref"), F.upper(F.trim("parent_code")).alias("parent_code"))
+    parents = own.select(F.col("line_id").alias("line_ref"), F.upper(F.trim("parent_code")).alias("parent_code"))
     return (
         lines.join(derived, "line_ref", "left")
         .join(parents, "line_ref", "left")
@@ -433,7 +434,8 @@ def attempt_log(queue: DataFrame, t: Tables, items: DataFrame, headers: DataFram
         (F.col("status") != "accepted").alias("error"),
     )
     unbillable = unbillable_queued_bookings(
-        t.bookings, queue, t.air_tickets, t.flight_segments, t.booking_services, t.client_accounts
+        t.bookings, queue, t.air_tickets, t.flight_segments, t.booking_services, t.client_accounts,
+        billed=items.select("booking_id").distinct(),
     ).select(
         "booking_id",
         F.lit(None).cast("string").alias("invoice_key"),

@@ -680,14 +680,22 @@ def unbillable_queued_bookings(
     segments: DataFrame,
     services: DataFrame,
     clients: DataFrame,
+    billed: DataFrame | None = None,
 ) -> DataFrame:
     """Queued bookings that yield no billable item, with the first reason that holds.
 
     Reasons, in order: ``no_items`` (no ticket and no invoice-mode service),
     ``used_or_void`` (all of them used or void), ``client_opted_out``, and
-    ``no_segments`` (tickets without any flight segment).
+    ``no_segments`` (tickets without any flight segment). ``billed`` names the
+    bookings that did yield items, when the caller already knows them.
     """
-    queued = queued_bookings(bookings.select("booking_id", "client_code"), queue)
+    if billed is None:
+        billed = billable_item_feed(bookings, queue, tickets, segments, services, clients).select("booking_id")
+    queued = queued_bookings(bookings.select("booking_id", "client_code"), queue).join(
+        billed.select("booking_id"), "booking_id", "left_anti"
+    )
+    tickets = tickets.join(queued.select("booking_id"), "booking_id", "left_semi")
+    services = services.join(queued.select("booking_id"), "booking_id", "left_semi")
     ticket_stats = tickets.groupBy("booking_id").agg(
         F.count(F.lit(1)).alias("n_tickets"),
         F.count_if(not_true("used") & not_true("void")).alias("live_tickets"),
@@ -700,13 +708,11 @@ def unbillable_queued_bookings(
             F.count_if(not_true("used") & not_true("void")).alias("live_services"),
         )
     )
-    billed = billable_item_feed(bookings, queue, tickets, segments, services, clients).select("booking_id")
     opted_out = clients.filter(is_true("opted_out")).select(
         norm_code("client_code").alias("client_key"), F.lit(True).alias("opted_out")
     ).distinct()
     candidates = (
-        queued.join(billed, "booking_id", "left_anti")
-        .join(ticket_stats, "booking_id", "left")
+        queued.join(ticket_stats, "booking_id", "left")
         .join(service_stats, "booking_id", "left")
         .withColumn("client_key", norm_code("client_code"))
         .join(opted_out, "client_key", "left")
