@@ -166,6 +166,7 @@ def test_booking_route_and_first_destination(spark):
 
 
 def test_custom_fields_take_the_last_matching_line(spark):
+    # A reservation record made up for the test.
     text = "\r\n".join(["HDR", "RM*CC-AB1234", "RM*PO-77  ", "RM*CC-ZZ9", "XRM*CC-NO", "RM*MOTIVO-   "])
     bookings = spark.createDataFrame([(1, 1, text)], "booking_id long, gds int, raw_text string")
     values = {r.field: r.value for r in fields.custom_field_values(bookings).collect()}

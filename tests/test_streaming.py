@@ -71,3 +71,11 @@ def test_stream_billing_accepts_what_the_batch_accepts(spark, small_dir):
         return sorted(r.invoice_key for r in df.filter(F.col("status") == "accepted").select("invoice_key").collect())
 
     assert accepted_keys(streamed) == accepted_keys(whole)
+
+
+def test_queue_intake_independent_of_batching(spark, small_dir):
+    t = Tables(spark, small_dir)
+    expected = rows_of(stream.queue_intake(t.booking_queue, t.bookings))
+    split = _split_copy(spark, small_dir, 3)
+    assert rows_of(stream.queue_intake_stream(spark, split, max_files_per_trigger=1)) == expected
+    assert rows_of(stream.queue_intake_stream(spark, split, max_files_per_trigger=1)) == expected
