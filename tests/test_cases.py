@@ -261,3 +261,14 @@ def test_lists_numbers_and_quote_items(spark, small_dir):
                            t.client_accounts, mode="quote")
     assert {r.kind for r in quote.select("kind").distinct().collect()} <= {"AUTO", "HOTEL"}
     assert quote.filter(F.col("invoice_key").endswith("-C")).count() == quote.count()
+
+
+def test_range_bucketed_rank_equals_row_number(spark):
+    from travelbill.functions.ranking import rank_within_ranges
+
+    # Keys sharing a long prefix, as client-grouped invoice keys do.
+    rows = [("O1", f"C00042-{i:05d}") for i in range(700)] + [("O2", f"P{i:04d}") for i in range(50)]
+    ranked = rank_within_ranges(spark.createDataFrame(rows, "office string, key string"), ["office"], ["key"], "r", 7)
+    for office in ("O1", "O2"):
+        group = sorted((r for r in ranked.collect() if r.office == office), key=lambda r: r.key)
+        assert [r.r for r in group] == list(range(1, len(group) + 1))

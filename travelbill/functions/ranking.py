@@ -67,3 +67,23 @@ def rank_within(
     return joined.withColumn(out, (F.col(f"_{out}_off") + F.col(f"_{out}_r")).cast("long")).drop(
         *bucket_names, f"_{out}_off", f"_{out}_r"
     )
+
+
+def rank_within_ranges(
+    df: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    out: str,
+    partitions: int | None = None,
+) -> DataFrame:
+    """:func:`rank_within` with buckets cut by range partitioning on (group, order).
+
+    For sort keys whose values share long prefixes (client codes, numbered
+    series), no fixed bucket rule spreads them. Range partitioning samples the
+    keys and cuts them into ranges of similar size; the range a row lands in
+    is a monotone bucket of its position, however the keys are distributed.
+    """
+    count = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(count, *[F.col(c) for c in group], *[F.col(c) for c in order])
+    bucketed = ranged.withColumn(f"_{out}_range", F.spark_partition_id())
+    return rank_within(bucketed, group, [F.col(f"_{out}_range")], order, out).drop(f"_{out}_range")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from travelbill.functions.codes import is_true, norm_code, norm_text
-from travelbill.functions.ranking import prefix_bucket, rank_within
+from travelbill.functions.ranking import rank_within_ranges
 from travelbill.operators.feed import branch_offices, implant_offices
 from travelbill.sources.schema import MONEY
 
@@ -139,18 +139,12 @@ def number_invoices(invoices: DataFrame, bookings: DataFrame, offices: DataFrame
     """Gap-free numbers continuing each branch office's series.
 
     Invoices of one office are numbered in invoice-key order after the office's
-    last issued number. Ranks are computed per (office, key prefix) with
-    offsets from a running count, so one busy office does not sit on a
-    single task.
+    last issued number. Ranks are computed per (office, key range) with
+    offsets from a running count, the ranges cut by sampling the keys, so one
+    busy office does not sit on a single task whatever its keys look like.
     """
     branch = invoice_branch(invoices, bookings, offices)
-    ranked = rank_within(
-        branch,
-        group=["office_id"],
-        buckets=[prefix_bucket("invoice_key")],
-        order=["invoice_key"],
-        out="invoice_rank",
-    )
+    ranked = rank_within_ranges(branch, group=["office_id"], order=["invoice_key"], out="invoice_rank")
     number = (F.coalesce("last_number", F.lit(0)) + F.col("invoice_rank")).cast("long")
     return ranked.select(
         "invoice_key",
