@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from travelbill.session import state_dir
+
 # Width of a bucket of numeric ids: 65,536 consecutive ids.
 ID_BUCKET_WIDTH = 1 << 16
 
@@ -82,8 +84,14 @@ def rank_within_ranges(
     series), no fixed bucket rule spreads them. Range partitioning samples the
     keys and cuts them into ranges of similar size; the range a row lands in
     is a monotone bucket of its position, however the keys are distributed.
+    The bucketed rows are checkpointed (one extra write of the input) because
+    a recomputed range assignment could differ between the two passes.
     """
-    count = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = df.sparkSession
+    state_dir(spark, "ranges")
+    count = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(count, *[F.col(c) for c in group], *[F.col(c) for c in order])
-    bucketed = ranged.withColumn(f"_{out}_range", F.spark_partition_id())
+    # The range a row lands in must be the same in both passes below, so the
+    # assignment is written once to the checkpoint folder and read back.
+    bucketed = ranged.withColumn(f"_{out}_range", F.spark_partition_id()).checkpoint(eager=True)
     return rank_within(bucketed, group, [F.col(f"_{out}_range")], order, out).drop(f"_{out}_range")
