@@ -129,3 +129,13 @@ def test_replayed_micro_batch_gives_the_same_invoices(spark, small_dir):
         ledger.read("headers").filter(F.col("status") == "accepted").select("batch", "invoice_key"), ["batch", "invoice_key"]
     ).filter(F.col("kind").isin("AIRE", "SRV"))
     assert items.groupBy("kind", "item_id").count().filter(F.col("count") > 1).count() == 0
+
+
+def test_quote_mode_bills_cars_and_hotels(spark, small_dir):
+    result = batch.run(spark, small_dir, AS_OF, Settings(quote_mode=True))
+    services = result.items.filter(F.col("kind") == "SRV")
+    assert services.count() > 0
+    assert {r.concept for r in services.select("concept").distinct().collect()} <= {"CAR", "HOT"}
+    t = Tables(spark, small_dir)
+    quotes = t.bookings.filter(F.col("is_quote")).select("booking_id")
+    assert services.join(quotes, "booking_id", "left_anti").count() == 0

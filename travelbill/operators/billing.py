@@ -23,8 +23,10 @@ from travelbill.operators.feed import (
     SERVICE,
     billable_services,
     billable_tickets,
+    car_items,
     describe_tickets,
     filter_scope,
+    hotel_items,
     queued_bookings,
     resolve_agent,
     resolve_lodge_card,
@@ -107,6 +109,36 @@ def _ticket_items(tickets: DataFrame, t: Tables, s: Settings) -> DataFrame:
     )
 
 
+def quote_services(bookings: DataFrame, queue: DataFrame, services: DataFrame) -> DataFrame:
+    """Quote-mode services of queued quote bookings, shaped like invoice-mode services.
+
+    Car rentals and hotel stays with their details, neither used nor void; the
+    item's rate is its fare, and the description is the car's route or the
+    stay's nights and rooms.
+    """
+    quotes = bookings.filter(is_true("is_quote"))
+    cars = car_items(quotes, queue, services).select(
+        "service_id", "description", "amount", F.lit("CAR").alias("quote_concept")
+    )
+    hotels = hotel_items(quotes, queue, services).select(
+        "service_id", F.col("label").alias("description"), "amount", F.lit("HOT").alias("quote_concept")
+    )
+    described = cars.unionByName(hotels)
+    rows = services.drop("description").join(described, "service_id", "inner")
+    booking_cols = bookings.select(
+        "booking_id", "pnr", "client_code", F.col("nationality").alias("booking_nationality")
+    )
+    return (
+        rows.join(booking_cols, "booking_id", "inner")
+        .withColumn("invoice_key", F.concat(F.upper(F.trim("pnr")), F.lit("-C")))
+        .withColumn("concept", F.col("quote_concept"))
+        .withColumn("fare", F.col("amount"))
+        .withColumn("vat", F.lit(0).cast(MONEY))
+        .withColumn("other_tax", F.lit(0).cast(MONEY))
+        .drop("amount", "quote_concept")
+    )
+
+
 def _service_items(services: DataFrame, s: Settings) -> DataFrame:
     return services.select(
         "invoice_key",
@@ -356,7 +388,9 @@ def bill(
     offices = t.offices if offices is None else offices
     scoped = filter_scope(queue, list(s.branches), list(s.implants))
     tickets = billable_tickets(t.bookings, scoped, t.air_tickets, t.flight_segments, t.client_accounts, s.enrolled_only)
-    services = billable_services(t.bookings, scoped, t.booking_services)
+    services = quote_services(t.bookings, scoped, t.booking_services) if s.quote_mode else billable_services(
+        t.bookings, scoped, t.booking_services
+    )
     if billed_items is not None:
         done_air = billed_items.filter(F.col("kind") == AIR).select(F.col("item_id").alias("ticket_id"))
         done_srv = billed_items.filter(F.col("kind") == SERVICE).select(F.col("item_id").alias("service_id"))
