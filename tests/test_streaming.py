@@ -79,3 +79,18 @@ def test_queue_intake_independent_of_batching(spark, small_dir):
     split = _split_copy(spark, small_dir, 3)
     assert rows_of(stream.queue_intake_stream(spark, split, max_files_per_trigger=1)) == expected
     assert rows_of(stream.queue_intake_stream(spark, split, max_files_per_trigger=1)) == expected
+
+
+def test_stream_billing_over_several_files_bills_each_item_once(spark, small_dir):
+    from travelbill.streaming import billing as stream_billing
+
+    split = _split_copy(spark, small_dir, 3)
+    headers = stream_billing.bill_stream(spark, split, max_files_per_trigger=1)
+    assert {r.batch for r in headers.select("batch").distinct().collect()} == {0, 1, 2}
+    ledger = stream_billing.BillingLedger(spark, stream.StreamRun.for_job(spark, "bill_stream", split).table)
+    accepted = ledger.read("headers").filter(F.col("status") == "accepted").select("batch", "invoice_key")
+    items = ledger.read("items").join(accepted, ["batch", "invoice_key"], "left_semi").filter(F.col("kind").isin("AIRE", "SRV"))
+    assert items.count() > 0
+    assert items.groupBy("kind", "item_id").count().filter(F.col("count") > 1).count() == 0
+    numbers = accepted.join(ledger.read("headers"), ["batch", "invoice_key"]).groupBy("office_id", "number").count()
+    assert numbers.filter(F.col("count") > 1).count() == 0
