@@ -123,3 +123,12 @@ def test_stored_invoices_round_trip(spark, small_dir):
     stored_items = stored.select(F.explode("items").alias("i")).count()
     accepted_items = result.items.join(accepted.select("invoice_key"), "invoice_key", "left_semi").count()
     assert stored_items == accepted_items
+
+
+def test_fee_revenue_summary_adds_up(spark, small_dir):
+    generated = fees.generate_fees(spark, small_dir).toPandas()
+    summary = fees.fee_revenue_summary(spark, small_dir).toPandas()
+    assert summary.fees.sum() == len(generated)
+    assert summary.amount.sum() == generated.amount.sum()
+    by_source = generated.groupby("fee_source").size().to_dict()
+    assert summary.groupby("fee_source").fees.sum().to_dict() == by_source

@@ -593,3 +593,18 @@ def generate_fees(
         F.concat(F.lit("Cargo por regla "), F.col("rule_id").cast("string")).alias("description"),
     )
     return booking.unionByName(admin_rows).unionByName(rule_rows)
+
+
+def fee_revenue_summary(generated: DataFrame) -> DataFrame:
+    """Generated fees per source and concept: how many, on how many tickets, for how much.
+
+    ``generated`` is the output of :func:`generate_fees`. The aggregation is
+    partial before the shuffle, so a concept that most tickets carry costs no
+    more than any other.
+    """
+    return generated.groupBy("fee_source", "concept").agg(
+        F.count(F.lit(1)).alias("fees"),
+        F.approx_count_distinct("parent_ticket_id").alias("tickets_approx"),
+        F.sum("amount").cast(MONEY).alias("amount"),
+        F.sum("vat").cast(MONEY).alias("vat"),
+    )

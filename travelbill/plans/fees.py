@@ -107,3 +107,8 @@ def generate_fees(spark: SparkSession, base_dir: str) -> DataFrame:
         _billable(t), t.bookings, t.booking_fees, t.flight_segments, t.client_accounts, t.fee_rules
     )
 
+
+
+def fee_revenue_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Generated fees of billable tickets per source and concept, with amounts."""
+    return fees.fee_revenue_summary(generate_fees(spark, base_dir))
