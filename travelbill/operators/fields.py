@@ -139,6 +139,7 @@ def item_variables(
     items = tickets.select("booking_id", F.lit("AIRE").alias("kind"), F.col("ticket_id").alias("item_id")).unionByName(
         services.select("booking_id", F.lit("SRV").alias("kind"), F.col("service_id").alias("item_id"))
     )
+    # The definitions are the handful of rows passed in, so broadcasting them is bounded.
     defined = values.join(F.broadcast(defs), "field", "inner")
     return (
         items.join(defined, ["booking_id", "kind"], "inner")

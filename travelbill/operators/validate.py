@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from travelbill.functions.codes import is_true, norm_code
+from travelbill.operators.fees import broadcast_if_small
 from travelbill.sources.schema import MONEY
 
 # Order in which violations are reported; the first one found rejects.
@@ -63,9 +64,10 @@ def check_duplicate_number(numbered: DataFrame, issued: DataFrame) -> DataFrame:
     """Invoices whose (source, series, number) is already used or repeats in the batch.
 
     ``issued`` holds used ranges (``source``, ``series``, ``first_no``,
-    ``last_no``); it is office master data, one range per series holder.
+    ``last_no``); it is office master data, one range per series holder,
+    broadcast after its size is checked.
     """
-    ranges = F.broadcast(issued.select("source", "series", "first_no", "last_no"))
+    ranges, _ = broadcast_if_small(issued.select("source", "series", "first_no", "last_no"))
     taken = numbered.join(ranges, ["source", "series"], "inner").filter(
         F.col("number").between(F.col("first_no"), F.col("last_no"))
     ).select("invoice_key").distinct()
