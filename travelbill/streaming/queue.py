@@ -149,7 +149,8 @@ def pending_totals_stream(spark: SparkSession, base_dir: str, max_files_per_trig
 
     A booking queued several times counts once: queue rows are deduplicated
     on the booking id in the stream's state before they are joined to the
-    static ticket amounts.
+    static ticket amounts. The amounts reflect the booking tables when the job
+    starts.
     """
     _use_rocksdb(spark)
     t = Tables(spark, base_dir)
@@ -159,6 +160,10 @@ def pending_totals_stream(spark: SparkSession, base_dir: str, max_files_per_trig
         .select("booking_id")
         .dropDuplicates(["booking_id"])
     )
-    totals = pending_totals(queued, booking_amounts(t))
+    # The static side is joined again in every micro-batch; computing it once
+    # (written to the checkpoint folder) keeps each batch to a scan of the
+    # per-booking amounts instead of the ticket, segment and client joins.
+    amounts = booking_amounts(t).checkpoint(eager=True)
+    totals = pending_totals(queued, amounts)
     table = run_to_table(totals, run, ["invoice_key"])
     return table.read(spark, StructType.fromDDL(TOTALS_DDL))
