@@ -9,6 +9,8 @@ from travelbill.functions.codes import (
     norm_text,
     normalize_kind,
     not_true,
+    safe_number,
+    split_list,
 )
 from travelbill.functions.money import (
     cash_part,
@@ -19,7 +21,7 @@ from travelbill.functions.money import (
     share,
     zero_if_null,
 )
-from travelbill.functions.ranking import id_bucket, prefix_bucket, rank_within
+from travelbill.functions.ranking import id_bucket, prefix_bucket, rank_within, rank_within_ranges
 from travelbill.functions.routes import route_legs, route_points, route_touches, trip_type
 from travelbill.functions.tickets import format_day, link_key, mask_card, normalize_ticket_number
 
@@ -44,10 +46,13 @@ __all__ = [
     "percent_of",
     "prefix_bucket",
     "rank_within",
+    "rank_within_ranges",
     "route_legs",
     "route_points",
     "route_touches",
+    "safe_number",
     "share",
+    "split_list",
     "trip_type",
     "zero_if_null",
 ]
