@@ -4,8 +4,8 @@
     python -m travelbill pending_invoice_totals /data/billing --show 20
     python -m travelbill bill_batch /data/billing --out /data/out/bill --as-of 2026-07-02
 
-A job's result is shown, or written as Parquet to ``--out`` (replacing what is
-there). Use ``--master`` to run locally; on a cluster, submit this module with
+A job's result is shown, or written as Parquet to ``--out``, a path that must
+not exist yet (nothing already there is replaced). Use ``--master`` to run locally; on a cluster, submit this module with
 ``spark-submit`` and leave ``--master`` out.
 """
 
@@ -43,7 +43,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="travelbill", description="Run one billing job over a data folder.")
     parser.add_argument("job", help="job name, or 'list'")
     parser.add_argument("folder", nargs="?", help="folder holding the billing tables")
-    parser.add_argument("--out", help="write the result here as Parquet")
+    parser.add_argument("--out", help="write the result here as Parquet (a new path)")
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
     parser.add_argument("--as-of", dest="as_of", help="reference time for jobs that take one")
     parser.add_argument("--master", help="Spark master, e.g. local[8]")
@@ -63,7 +63,7 @@ def main(argv: list[str] | None = None) -> int:
     kwargs = {"as_of": args.as_of} if args.as_of and "as_of" in inspect.signature(job).parameters else {}
     result = job(spark, args.folder, **kwargs)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
     return 0
