@@ -154,8 +154,9 @@ def admin_fee(
     for bound, name in reversed(FARE_BANDS):
         intl = F.when(fare <= bound, F.lit(name)).otherwise(intl)
     band = band.otherwise(intl)
+    flown = segments.join(tickets.select("booking_id").distinct(), "booking_id", "left_semi")
     joined = (
-        tickets.join(segment_round_trip(segments), "booking_id", "left")
+        tickets.join(segment_round_trip(flown), "booking_id", "left")
         .join(prices, "client_key", "left")
         .withColumn("band", band)
     )
