@@ -272,3 +272,38 @@ def test_range_bucketed_rank_equals_row_number(spark):
     for office in ("O1", "O2"):
         group = sorted((r for r in ranked.collect() if r.office == office), key=lambda r: r.key)
         assert [r.r for r in group] == list(range(1, len(group) + 1))
+
+
+def test_agent_and_nationality_options(spark):
+    from travelbill.operators.feed import resolve_agent, resolve_nationality
+
+    base = {"auth_expires_at": dt.datetime(2027, 1, 1), "block_expired": False, "warn_days": 0, "series": "AA",
+            "last_number": 0, "auth_first_no": 0, "auth_last_no": 0, "source": "F"}
+    offices = table(spark, "offices", [
+        {**base, "office_id": 1, "code": "SUC01", "level": "branch", "use_seller": False},
+        {**base, "office_id": 2, "code": "SUC02", "level": "branch", "use_seller": True},
+        {**base, "office_id": 3, "code": "IM011", "level": "implant", "branch_id": 1, "use_seller": False},
+    ])
+    bookings = table(spark, "bookings", [
+        {"booking_id": 1, "branch": "suc01", "agent": "a1", "seller": "s1", "office": "X", "issuing_office": "Y", "gds": 2, "nationality": 1},
+        {"booking_id": 2, "branch": "SUC02", "agent": "a2", "seller": " ", "office": "X", "issuing_office": "X", "gds": 1, "nationality": 1},
+        {"booking_id": 3, "branch": "SUC01", "agent": "a3", "seller": "s3", "office": "X", "issuing_office": "IM011", "gds": 1, "nationality": 2},
+    ])
+    plain = {r.booking_id: r.agent for r in resolve_agent(bookings, offices).collect()}
+    with_rule = {r.booking_id: r.agent for r in resolve_agent(bookings, offices, issuing_office_rule=True).collect()}
+    assert plain == {1: "A1", 2: "A2", 3: "A3"}
+    assert with_rule == {1: "S1", 2: "A2", 3: "A3"}
+
+    tickets = table(spark, "air_tickets", [
+        {"ticket_id": 10, "booking_id": 1, "airline": " av", "penalty": "50", "nationality": 2},
+        {"ticket_id": 11, "booking_id": 3, "airline": "AV", "doc_type": "emd"},
+        {"ticket_id": 12, "booking_id": 2, "airline": "LA", "penalty": "50"},
+    ])
+    services = table(spark, "booking_services", [{"service_id": 20, "booking_id": 9}])
+    default = {r.item_id: r.nationality for r in resolve_nationality(tickets, services, bookings).collect()}
+    assert default == {10: 1, 11: 2, 12: 1, 20: 1}
+    emd = {r.item_id: r.nationality for r in resolve_nationality(
+        tickets, services, bookings, emd_override=True, emd_airlines=["AV"], emd_value=3).collect()}
+    assert emd == {10: 3, 11: 3, 12: 1, 20: 1}
+    own = {r.item_id: r.nationality for r in resolve_nationality(tickets, services, bookings, use_own=True).collect()}
+    assert own[10] == 2
