@@ -307,3 +307,20 @@ def test_agent_and_nationality_options(spark):
     assert emd == {10: 3, 11: 3, 12: 1, 20: 1}
     own = {r.item_id: r.nationality for r in resolve_nationality(tickets, services, bookings, use_own=True).collect()}
     assert own[10] == 2
+
+
+def test_parameter_laws_on_sample_data(spark, small_dir):
+    from travelbill.plans import feed as jobs
+
+    assert jobs.gate_gds_services(spark, small_dir, enabled_gds=()).count() == 0
+    everything = jobs.filter_billable(spark, small_dir).count()
+    enrolled = jobs.filter_billable(spark, small_dir, enrolled_only=True).count()
+    assert 0 < enrolled <= everything
+    bsp = jobs.classify_items(spark, small_dir, bsp_only=True, as_of="2026-07-02 00:00:00")
+    assert {r.transaction_type for r in bsp.filter(F.col("kind") == "AIRE").collect()} == {"1"}
+    distinct_queued = spark.read.parquet(f"{small_dir}/booking_queue.parquet").select("booking_id").distinct().count()
+    assert jobs.take_batch(spark, small_dir, n=10**6).count() == distinct_queued
+    forced = {r.ticket_id: r for r in jobs.resolve_lodge_card(spark, small_dir, force_lodge=True).collect()}
+    own = {r.ticket_id: r for r in jobs.resolve_lodge_card(spark, small_dir, own_fee_method=True).collect()}
+    assert forced.keys() == own.keys()
+    assert sum(r.fee_method == "TC" for r in forced.values()) >= sum(r.fee_method == "TC" for r in own.values())
