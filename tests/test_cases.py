@@ -324,3 +324,27 @@ def test_parameter_laws_on_sample_data(spark, small_dir):
     own = {r.ticket_id: r for r in jobs.resolve_lodge_card(spark, small_dir, own_fee_method=True).collect()}
     assert forced.keys() == own.keys()
     assert sum(r.fee_method == "TC" for r in forced.values()) >= sum(r.fee_method == "TC" for r in own.values())
+
+
+def test_quote_items_describe_stays_and_rentals(spark):
+    from travelbill.operators.feed import car_items, hotel_items
+
+    queue = table(spark, "booking_queue", [{"booking_id": 1, "branch": "B", "queued_at": dt.datetime(2026, 1, 1)}])
+    bookings = table(spark, "bookings", [{"booking_id": 1, "pnr": " abc123 "}])
+    hotel = {"hotel_code": "h01", "checkin": dt.datetime(2026, 3, 1, 15), "checkout": dt.datetime(2026, 3, 4, 11),
+             "nights": None, "rooms": 2, "rate": D("300")}
+    car = {"car_type": "SUV", "pickup_at": dt.datetime(2026, 3, 1), "dropoff_at": dt.datetime(2026, 3, 5, 9),
+           "city": "Bogota", "currency": "COP", "rate": D("120")}
+    services = table(spark, "booking_services", [
+        {"service_id": 1, "booking_id": 1, "kind": " hotel", "supplier": " ", "hotel": hotel, "used": False},
+        {"service_id": 2, "booking_id": 1, "kind": "Auto ", "supplier": " hz ", "car": car, "void": None},
+        {"service_id": 3, "booking_id": 1, "kind": "HOTEL", "hotel": None},
+    ])
+    h = hotel_items(bookings, queue, services).collect()
+    assert [(r.service_id, r.nights, r.label, r.supplier, r.invoice_key, r.amount) for r in h] == [
+        (1, 3, "3 noche(s), 2 hab.", "H01", "ABC123-C", D("300.0000"))
+    ]
+    c = car_items(bookings, queue, services).collect()
+    assert [(r.service_id, r.description, r.supplier, r.amount) for r in c] == [
+        (2, "Desde Bogota hasta 2026-03-05", "HZ", D("120.0000"))
+    ]
