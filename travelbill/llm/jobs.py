@@ -6,10 +6,10 @@ texts and ids to counts and digests, so that results of runs can be compared.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from travelbill.llm import overlap, packing, token_files, urls, vectors
+from travelbill.llm import main_text, overlap, packing, pii, token_files, toxicity, urls, vectors
 from travelbill.llm.tokens import tokenizer_path
 from travelbill.session import new_run_dir
 
@@ -63,3 +63,46 @@ def token_file_documents(spark: SparkSession, folder: str) -> DataFrame:
     path = new_run_dir(spark, "token-files")
     token_files.write_token_files(table(spark, folder, "documents"), path, tokenizer_path("byte_bpe_50k.json"))
     return token_files.read_token_files(spark, path, with_ids=False)
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Places of e-mail addresses, IP addresses, card and phone numbers in each document."""
+    found = pii.find_personal_data(table(spark, folder, "documents").select("doc_id", "text"))
+    listed = lambda name: F.array_join(F.transform(name, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    of_kind = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == F.lit(kind)))
+    counts = [of_kind(kind).cast("long").alias(f"n_{kind}") for kind in pii.KINDS]
+    return found.select(
+        "doc_id", *counts, F.sha2(listed("plain_spans"), 256).alias("base_sha256"), listed("spans").alias("spans")
+    )
+
+
+# Labelled documents whose id has this remainder by its CRC-32 are never learnt from.
+FOLDS, HELD_OUT_FOLD = 4, 2
+
+
+def held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % FOLDS == HELD_OUT_FOLD
+
+
+def toxicity_grammar(spark: SparkSession, folder: str) -> toxicity.Grammar:
+    """The grammar learnt from the folder's labelled documents outside the held-out fold."""
+    labels = table(spark, folder, "labels").filter(~held_out())
+    return toxicity.learn(table(spark, folder, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learnt from labels outside the held-out fold."""
+    documents = table(spark, folder, "documents").select("doc_id", "text")
+    scored = toxicity.score(documents, toxicity_grammar(spark, folder))
+    return scored.select(
+        "doc_id",
+        F.coalesce(held_out(), F.lit(False)).alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every crawled page."""
+    found = main_text.extract_main_text(table(spark, folder, "pages").select("page_id", "url", "html"))
+    return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))

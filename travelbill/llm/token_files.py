@@ -15,16 +15,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from travelbill.llm.common import part_starts, stored
 from travelbill.llm.packing import END_ID, token_rows
 
-LONGEST_CODE = 20
+LONGEST_CODE = 18
 STEP = 256
 # Ids after which a block is closed; a longer document is a block of its own.
-BLOCK_TOKENS = 1 << 18
+BLOCK_TOKENS = 1 << 19
 
 BLOCKS = "part int, at long, n long, doc_ids array<long>, ends array<long>, bits binary, checkpoints array<long>"
 
@@ -112,6 +113,11 @@ def decode_ids(bits: bytes, n: int, checkpoints: np.ndarray, table: tuple[np.nda
     return out.T.reshape(-1)[:n]
 
 
+def all_rows(column: pa.Array) -> pa.ListArray:
+    """The whole column as one list."""
+    return pa.ListArray.from_arrays(pa.array([0, len(column)], pa.int32()), column)
+
+
 def write_token_files(
     documents: DataFrame, path: str, tokenizer: str, drops_spaces: bool = False, end: int = END_ID
 ) -> None:
@@ -131,8 +137,9 @@ def write_token_files(
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(0, np.int64)
         for batch in batches:
-            for width, raw in zip(batch.column(0).to_pylist(), batch.column(1)):
-                found = np.bincount(np.frombuffer(raw.as_buffer(), f"<u{width}"), minlength=len(totals))
+            if batch.num_rows:
+                ids = np.frombuffer(pc.binary_join(all_rows(batch.column(1)), b"")[0].as_buffer(), f"<u{batch.column(0)[0]}")
+                found = np.bincount(ids, minlength=len(totals))
                 found[: len(totals)] += totals
                 totals = found
         used = np.flatnonzero(totals)

@@ -34,6 +34,7 @@ _OTHER_SPACE = (
 # is printable, else the next character from 256 on.
 _SHOWN = [*range(33, 127), *range(161, 173), *range(174, 256)]
 _BYTES_SHOWN = {b: 256 + i for i, b in enumerate(sorted(set(range(256)) - set(_SHOWN)))}
+_BLANK = chr(_BYTES_SHOWN[32])
 
 _loaded: dict[tuple[str, bool], "WordTokenizer"] = {}
 
@@ -72,24 +73,28 @@ class WordTokenizer:
         letters = word[1:] if word[:1] == " " else word
         if letters.isalpha() and (letters.isascii() or not self.drops_spaces):
             # One piece for the merge rules: no need to look for more in it.
-            piece = letters if self.drops_spaces else word
-            ids = [t.id for t in self.merges.tokenize(piece.encode().decode("latin-1").translate(_BYTES_SHOWN))]
+            if letters.isascii():
+                piece = letters if self.drops_spaces or letters is word else _BLANK + letters
+            else:
+                piece = word.encode().decode("latin-1").translate(_BYTES_SHOWN)
+            ids = [token.id for token in self.merges.tokenize(piece)]
         else:
             ids = self.tokenizer.encode(word, add_special_tokens=False).ids
         return array(self.dtype.char, ids).tobytes()
 
     def _word(self, word: str) -> bytes:
-        found = self.known.get(word)
-        if found is None:
-            letters = word.rstrip(string.punctuation)
-            if len(letters) < len(word) and letters[-1:].isalpha():  # letters end where marks begin
-                found = self._word(letters) + self._word(word[len(letters) :])
-            else:
-                found = self._encoded(word)
-            if len(word) <= 100:
-                if len(self.known) >= TABLE_WORDS:
-                    self.known.clear()
-                self.known[word] = found
+        """Ids of a word that is not in the table yet."""
+        known = self.known
+        letters = word.rstrip(string.punctuation)
+        if len(letters) < len(word) and letters[-1:].isalpha():  # letters end where marks begin
+            marks = word[len(letters) :]
+            found = (known.get(letters) or self._word(letters)) + (known.get(marks) or self._word(marks))
+        else:
+            found = self._encoded(word)
+        if len(word) <= 100:
+            if len(known) >= TABLE_WORDS:
+                known.clear()
+            known[word] = found
         return found
 
     def _words(self, texts: pa.Array) -> pa.ListArray:
@@ -108,7 +113,8 @@ class WordTokenizer:
         text's ids stop. A null text counts as empty."""
         lists = self._words(pc.fill_null(texts, ""))
         coded = lists.flatten().dictionary_encode()
-        found = [self._word(word) for word in coded.dictionary.to_pylist()]
+        known = self.known.get
+        found = [known(word) or self._word(word) for word in coded.dictionary.to_pylist()]
         pool = np.frombuffer(b"".join(found), self.dtype)
         sizes = np.fromiter(map(len, found), np.int64, len(found)) // self.dtype.itemsize
         starts = np.cumsum(sizes) - sizes
