@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from travelbill.llm import main_text, overlap, packing, pii, token_files, toxicity, urls, vectors
+from travelbill.llm.near_duplicates import near_duplicate_classes
 from travelbill.llm.tokens import tokenizer_path
 from travelbill.session import new_run_dir
 
@@ -106,3 +107,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every crawled page."""
     found = main_text.extract_main_text(table(spark, folder, "pages").select("page_id", "url", "html"))
     return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near duplicates each document belongs to."""
+    return near_duplicate_classes(table(spark, folder, "documents")).select("doc_id", "class_id")
