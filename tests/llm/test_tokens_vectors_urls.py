@@ -170,5 +170,6 @@ def test_overlap_equals_brute_force(spark):
                             found.add(str(item))
             assert (row.n_words, row.hit_words, row.hit_items) == (len(words), sorted(hit), sorted(found))
     clean = overlap.drop_contaminated(table, tests, window=4)
+    assert all(r.hit_words == [1] for r in clean.collect())
     assert clean.columns == table.columns and {r.doc_id for r in clean.collect()} >= {0, 5, 6}
     assert overlap.find_overlaps(table.limit(0), tests.limit(0)).count() == 0

@@ -35,6 +35,7 @@ def test_learns_stems_and_scores_rows(spark):
     scored = {r.doc_id: r for r in toxicity.score(table.union(spark.createDataFrame(odd, table.schema)), grammar).collect()}
     assert all((r.toxicity >= 0.3) == bool(r.toxic) for r in scored.values())
     assert scored[1000].toxicity == scored[1001].toxicity
+    assert all(r.toxicity == 0.5 for r in toxicity.drop_toxic(table, grammar).collect())
     assert {r.doc_id for r in toxicity.drop_toxic(table, grammar).collect()} == {r[0] for r in rows if not r[2]}
     blank = toxicity.learn(table.limit(0), table.limit(0))
     assert toxicity.score(table, blank).select("toxicity").distinct().count() == 1

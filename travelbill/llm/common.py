@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,6 +27,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def keeping_columns(documents: DataFrame, made: set[str], work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``work(documents)`` with exactly the given columns, unchanged, though ``work``
+    makes columns of the names ``made`` for itself."""
+    aside = {name: f"__given_{name}" for name in documents.columns if name in made}
+    done = work(documents.withColumnsRenamed(aside)).drop(*made).withColumnsRenamed({new: name for name, new in aside.items()})
+    return done.select(*[f"`{name}`" for name in documents.columns])
+
+
 def share_file(spark: SparkSession, name: str, content: bytes) -> str:
     """Store a file in the shared folder and have Spark hand it to every executor.
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from travelbill.llm import main_text, overlap, packing, pii, token_files, toxicity, urls, vectors
+from travelbill.llm import main_text, overlap, packing, pii, repeats, token_files, toxicity, urls, vectors
 from travelbill.llm.near_duplicates import near_duplicate_classes
 from travelbill.llm.tokens import tokenizer_path
 from travelbill.session import new_run_dir
@@ -112,3 +112,15 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near duplicates each document belongs to."""
     return near_duplicate_classes(table(spark, folder, "documents")).select("doc_id", "class_id")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of each document without any passage of 400 bytes that occurs twice."""
+    found = repeats.remove_repeats(table(spark, folder, "documents"), keep_first=False)
+    return found.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from travelbill.llm.common import cut_lineage, stored
+from travelbill.llm.common import cut_lineage, keeping_columns, stored
 from travelbill.llm.overlap import words_of
 from travelbill.llm.rolling import mix, substring_hashes
 from travelbill.llm.tokens import slices
@@ -269,4 +269,6 @@ def keep_one_of_each(documents: DataFrame, similarity: float = SIMILARITY) -> Da
     so do rows without doc_id in a class that has none."""
     classes = near_duplicate_classes(documents, similarity)
     kept = classes.filter(F.col("doc_id").eqNullSafe(F.col("class_id"))).select("row").distinct()
-    return documents.withColumn("row", row_key()).join(kept, "row").dropDuplicates(["row"]).select(*documents.columns)
+    return keeping_columns(
+        documents, {"row"}, lambda d: d.withColumn("row", row_key()).join(kept, "row").dropDuplicates(["row"])
+    )

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from travelbill.llm.common import cut_lineage
+from travelbill.llm.common import cut_lineage, keeping_columns
 
 WINDOW_WORDS = 10
 # Text bytes of test items searched for at a time: the size of a broadcast.
@@ -137,5 +137,5 @@ def _searcher(searches):
 
 def drop_contaminated(documents: DataFrame, items: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """The documents that share no window with a test item, unchanged."""
-    keep = [F.col(f"`{name}`") for name in documents.columns]
-    return find_overlaps(documents, items, window).filter(F.size("hit_words") == 0).select(*keep)
+    made = {"n_words", "hit_words", "hit_items"}
+    return keeping_columns(documents, made, lambda d: find_overlaps(d, items, window).filter(F.size("hit_words") == 0))

@@ -22,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from travelbill.llm.common import keeping_columns
+
 THRESHOLD = 0.3
 # Most labelled documents learnt from, for each label.
 ROWS_PER_LABEL = 1500
@@ -206,5 +208,4 @@ def score(documents: DataFrame, grammar: Grammar) -> DataFrame:
 
 def drop_toxic(documents: DataFrame, grammar: Grammar, threshold: float = THRESHOLD) -> DataFrame:
     """The documents that score below ``threshold``, unchanged."""
-    keep = [F.col(f"`{name}`") for name in documents.columns if name != "toxicity"]
-    return score(documents.select(*keep), grammar).filter(F.col("toxicity") < threshold).select(*keep)
+    return keeping_columns(documents, {"toxicity"}, lambda d: score(d, grammar).filter(F.col("toxicity") < threshold))
