@@ -10,15 +10,18 @@ anchor has different surroundings are suffixes sorted: in suffix order, cut off
 ``length`` bytes and then by position, a suffix's previous and next smaller or
 larger positions with the same passage are its neighbours, which tells whether it
 has an earlier or a later copy. Anchors with very many surroundings would fill one
-task; for these each passage is counted by its own hash instead.
+task; their runs are cut into shorter ones, which meet by all the bytes that their
+passages share, and go through the same steps again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,23 +33,27 @@ from travelbill.llm.tokens import slices
 LENGTH = 400
 # Most different surroundings of an anchor that are sorted together.
 GROUP_RUNS = 256
+# Starts in the shorter runs of anchors with more than that. A run of one start
+# shares all its bytes, so that nothing is left over.
+SHORTER_RUNS = (32, 8, 2, 1)
 BUCKET_BYTES = 1 << 20
 SLICE = 4 << 20
 
-RUNS = "doc_id long, row long, start int, stop int, anchor long, content long"
+# lead: bytes from the first start to the anchor.
+RUNS = "doc_id long, row long, start int, stop int, lead int, anchor long, content long"
 SPANS = "row long, start int, stop int"
 
 
 def passage_runs(raw: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Runs of passages with one anchor in texts that lie in a row between ``bounds``.
 
-    Returns first start, end of the starts, the anchor's hash, and a hash of the
-    run's bytes and the anchor's place in them.
+    Returns first start, end of the starts, bytes up to the anchor, the anchor's
+    hash, and a hash of the run's bytes and the anchor's place in them.
     """
     size = max(1, length // 3)
     room = length - size + 1
     if len(raw) < length:
-        return (np.empty(0, np.int64),) * 4
+        return (np.empty(0, np.int64),) * 5
     at = np.arange(len(raw) - size + 1)
     grams = substring_hashes(raw, at, at + size)
     bits = np.uint64(int(len(raw)).bit_length())
@@ -69,9 +76,9 @@ def passage_runs(raw: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.n
     stops = np.append(starts[1:], n)
     real = anchors[starts] >= 0
     starts, stops = starts[real], stops[real]
-    places = (anchors[starts] - starts).astype(np.uint64)
-    content = mix(substring_hashes(raw, starts, stops + length - 1) ^ mix(places + np.uint64(1)))
-    return starts, stops, grams[anchors[starts]], content
+    leads = anchors[starts] - starts
+    content = mix(substring_hashes(raw, starts, stops + length - 1) ^ mix(leads.astype(np.uint64) + np.uint64(1)))
+    return starts, stops, leads, grams[anchors[starts]], content
 
 
 def copies(raw: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -101,38 +108,61 @@ def _runs(documents: DataFrame, length: int) -> DataFrame:
             for start, stop in slices(batch.column(2), SLICE):
                 texts = [text.as_py() or b"" for text in batch.column(2)[start:stop]]
                 bounds = np.cumsum([0, *map(len, texts)])
-                starts, stops, anchors, content = passage_runs(np.frombuffer(b"".join(texts), np.uint8), bounds, length)
+                starts, stops, leads, anchors, content = passage_runs(np.frombuffer(b"".join(texts), np.uint8), bounds, length)
                 owner = np.searchsorted(bounds, starts, "right") - 1
                 columns = [
                     batch.column(0)[start:stop].take(pa.array(owner)), batch.column(1)[start:stop].take(pa.array(owner)),
                     pa.array((starts - bounds[owner]).astype(np.int32)), pa.array((stops - bounds[owner]).astype(np.int32)),
-                    pa.array(anchors.view(np.int64)), pa.array(content.view(np.int64)),
+                    pa.array(leads.astype(np.int32)), pa.array(anchors.view(np.int64)), pa.array(content.view(np.int64)),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "row", "start", "stop", "anchor", "content"])
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "row", "start", "stop", "lead", "anchor", "content"])
 
     return documents.mapInArrow(find, RUNS)
 
 
 def _run_texts(documents: DataFrame, runs: DataFrame, length: int) -> DataFrame:
-    """The bytes of each run, cut out of its document."""
-    kind = "anchor long, around long, doc_id long, row long, start int, text binary"
-    fields = "anchor", "around", "doc_id", "start", "stop"
+    """Add the bytes of each run, cut out of its document."""
+    fields = [name for name in runs.columns if name != "row"]
     wanted = runs.groupBy("row").agg(F.collect_list(F.struct(*fields)).alias("runs"))
+    schema = runs.select("row", *fields).withColumn("text", F.lit(b"")).schema
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, text, own in zip(*(batch.column(i) for i in range(3))):
-                text, own = text.as_py(), own.as_py()
-                columns = {name: [run[name] for run in own] for name in fields[:-1]}
-                texts = [text[run["start"] : run["stop"] + length - 1] for run in own]
-                values = columns["anchor"], columns["around"], columns["doc_id"], [row.as_py()] * len(own), columns["start"], texts
-                kinds = *[pa.int64()] * 4, pa.int32(), pa.binary()
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(v, k) for v, k in zip(values, kinds)], names=["anchor", "around", "doc_id", "row", "start", "text"]
-                )
+                text, runs = text.as_py(), own.values
+                texts = [text[a.as_py() : b.as_py() + length - 1] for a, b in zip(runs.field("start"), runs.field("stop"))]
+                columns = [pa.array([row.as_py()] * len(runs), pa.int64()), *runs.flatten(), pa.array(texts, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, names=["row", *fields, "text"])
 
     once = documents.select("row", "text").join(wanted, "row").dropDuplicates(["row"])
-    return once.select("row", "text", "runs").mapInArrow(cut, kind)
+    return once.select("row", "text", "runs").mapInArrow(cut, schema)
+
+
+def _shorter(runs: DataFrame, width: int, length: int) -> DataFrame:
+    """Cut runs into ones of at most ``width`` starts, at the same places before the
+    anchor in all of them; what the passages of a piece share is its new anchor."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["doc_id", "row", "start", "stop", "lead", "anchor", "content", "text"]
+        for batch in batches:
+            pieces = []
+            for doc_id, row, first, stop, lead, text in zip(*(column.to_pylist() for column in batch.columns)):
+                start = first
+                while start < stop:
+                    ahead = lead - (start - first)
+                    block = ahead // width
+                    end = min(stop, start + ahead - block * width + 1)
+                    own = text[start - first : end - first + length - 1]
+                    shared = ahead - block * width
+                    anchor = xxhash.xxh3_64_intdigest(own[shared : shared + length - width + 1], block)
+                    content = xxhash.xxh3_64_intdigest(own, ahead)
+                    pieces.append((doc_id, row, start, end, ahead, anchor - (1 << 63), content - (1 << 63), own))
+                    start = end
+            kinds = pa.int64(), pa.int64(), *[pa.int32()] * 3, pa.int64(), pa.int64(), pa.binary()
+            columns = list(zip(*pieces)) or [[]] * len(names)
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
+
+    return runs.select("doc_id", "row", "start", "stop", "lead", "text").mapInArrow(cut, RUNS + ", text binary")
 
 
 def _stretches(row: np.ndarray, at: np.ndarray) -> pa.Table:
@@ -142,56 +172,50 @@ def _stretches(row: np.ndarray, at: np.ndarray) -> pa.Table:
     return pa.table({"row": row[first], "start": at[first].astype(np.int32), "stop": (at[last] + 1).astype(np.int32)})
 
 
-def repeated_spans(documents: DataFrame, length: int, keep_first: bool, group_runs: int = GROUP_RUNS) -> DataFrame:
-    """Where repeated passages start: (row, start, stop) spans of starts, for
-    ``documents`` with doc_id, row and binary text."""
-    runs = _runs(documents, length)
-    counts = stored(runs.groupBy("anchor", "content").agg(F.count("*").alias("n")), "repeat-counts")
-    around = counts.groupBy("anchor").agg(F.count("*").alias("around"), F.sum("n").alias("all")).filter("all > 1").drop("all")
-    pieces = stored(runs.join(counts.join(around, "anchor"), ["anchor", "content"]), "repeat-runs")
-    place = F.struct("doc_id", "row", "start", "stop")
-    firsts = pieces.filter("n > 1 or around > 1").groupBy("anchor", "content").agg(
-        F.min(place).alias("first"), F.first("around").alias("around")
-    )
-    whole = pieces.filter("n > 1")
-    if keep_first:
-        whole = whole.join(firsts.select("anchor", "content", "first"), ["anchor", "content"]).filter(place != F.col("first"))
-    mixed = firsts.filter("around > 1").select("anchor", "around", "first.*")
-    texts = stored(_run_texts(documents, mixed, length), "repeat-texts")
-    few, many = texts.filter(F.col("around") <= group_runs), texts.filter(F.col("around") > group_runs)
-    size = few.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-
-    def suffixes(rows: pa.Table) -> pa.Table:
+def _sorted_out(texts: DataFrame, length: int, keep_first: bool) -> DataFrame:
+    """Repeated starts of runs that share an anchor, by suffix arrays over buckets of anchors."""
+
+    def sort(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("doc_id", "ascending"), ("row", "ascending"), ("start", "ascending")])
         texts = [text.as_py() for text in rows["text"]]
         sizes = np.array([len(text) for text in texts])
-        own = np.repeat(np.arange(len(texts)), sizes - length + 1)
-        offset = np.arange(len(own)) - np.repeat(np.cumsum(sizes - length + 1) - (sizes - length + 1), sizes - length + 1)
+        starts = sizes - length + 1
+        own = np.repeat(np.arange(len(texts)), starts)
+        offset = np.arange(len(own)) - np.repeat(np.cumsum(starts) - starts, starts)
         earlier, later = copies(np.frombuffer(b"".join(texts), np.uint8), (np.cumsum(sizes) - sizes)[own] + offset, length)
         hit = earlier if keep_first else earlier | later
         return _stretches(rows["row"].to_numpy()[own[hit]], rows["start"].to_numpy()[own[hit]] + offset[hit])
 
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bucket = F.pmod(F.xxhash64("anchor"), F.lit(max(1, -(-size // BUCKET_BYTES))))
-    sorted_out = few.withColumn("bucket", bucket).groupBy("bucket").applyInArrow(suffixes, SPANS)
+    return texts.select("doc_id", "row", "start", "text", bucket.alias("bucket")).groupBy("bucket").applyInArrow(sort, SPANS)
 
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for doc_id, row, start, text in zip(*(batch.column(i) for i in range(4))):
-                raw = np.frombuffer(text.as_buffer(), np.uint8)
-                at = np.arange(len(raw) - length + 1)
-                hashes = substring_hashes(raw, at, at + length).view(np.int64)
-                values = np.full(len(at), row.as_py()), (start.as_py() + at).astype(np.int32), hashes
-                ids = pa.array([doc_id.as_py()] * len(at), pa.int64())
-                yield pa.RecordBatch.from_arrays([ids, *map(pa.array, values)], names=["doc_id", "row", "start", "passage"])
-
-    passages = many.select("doc_id", "row", "start", "text").mapInArrow(windows, "doc_id long, row long, start int, passage long")
-    first = F.min(F.struct("doc_id", "row", "start")).alias("first")
-    again = passages.groupBy("passage").agg(F.count("*").alias("n"), first).filter("n > 1")
-    counted = passages.join(again, "passage")
-    if keep_first:
-        counted = counted.filter(F.struct("doc_id", "row", "start") != F.col("first"))
-    counted = counted.select("row", "start", (F.col("start") + 1).alias("stop"))
-    return whole.select("row", "start", "stop").union(sorted_out).union(counted)
+
+def repeated_spans(documents: DataFrame, length: int, keep_first: bool, group_runs: int = GROUP_RUNS) -> DataFrame:
+    """Where repeated passages start: (row, start, stop) spans of starts, for
+    ``documents`` with doc_id, row and binary text."""
+    runs, spans = _runs(documents, length), []
+    for width in (*SHORTER_RUNS, None):
+        counts = stored(runs.groupBy("anchor", "content").agg(F.count("*").alias("n")), "repeat-counts")
+        around = counts.groupBy("anchor").agg(F.count("*").alias("around"), F.sum("n").alias("all")).filter("all > 1").drop("all")
+        pieces = stored(runs.join(counts.join(around, "anchor"), ["anchor", "content"]), "repeat-runs")
+        place = F.struct("doc_id", "row", "start")
+        whole = pieces.filter("n > 1")
+        if keep_first:
+            firsts = whole.groupBy("anchor", "content").agg(F.min(place).alias("first"))
+            whole = whole.join(firsts, ["anchor", "content"]).filter(place != F.col("first"))
+        spans.append(whole.select("row", "start", "stop"))
+
+        columns = [name for name in pieces.columns if name not in ("anchor", "content", "n", "around")]
+        one_each = F.min(F.struct(*columns)).alias("first")
+        mixed = pieces.filter("around > 1").groupBy("anchor", "content", "around").agg(one_each).select("anchor", "around", "first.*")
+        texts = stored(mixed if "text" in columns else _run_texts(documents, mixed, length), "repeat-texts")
+        spans.append(_sorted_out(texts.filter(F.col("around") <= group_runs), length, keep_first))
+        many = texts.filter(F.col("around") > group_runs)
+        if width is None or not many.limit(1).count():
+            break
+        runs = stored(_shorter(many, min(width, length), length), "repeat-shorter-runs")
+    return reduce(DataFrame.union, spans)
 
 
 def remove_repeats(
