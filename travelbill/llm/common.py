@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from travelbill.session import new_run_dir, state_dir
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, compression: str = "zstd") -> DataFrame:
     """Write ``df`` to the shared state folder and read it back.
 
     Later steps then survive lost executors without computing it again.
     """
     path = new_run_dir(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
+    df.write.option("compression", compression).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

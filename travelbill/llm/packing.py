@@ -23,11 +23,15 @@ from travelbill.llm.tokens import slices, worker_tokenizer
 
 SEQUENCE_TOKENS = 4096
 END_ID = 2
+# Workers keep their word table for later tasks; packing leaves room for other stages.
+TABLE_WORDS = 400_000
 
 TOKEN_ROWS = "doc_id long, part int, at long, n long, width int, ids binary"
 
 
-def token_rows(documents: DataFrame, tokenizer: str, drops_spaces: bool, end: int = END_ID) -> DataFrame:
+def token_rows(
+    documents: DataFrame, tokenizer: str, drops_spaces: bool, end: int = END_ID, table_words: int = TABLE_WORDS
+) -> DataFrame:
     """One row per document: its partition, the tokens before it there, and its ids.
 
     ``ids`` are little-endian unsigned integers of ``width`` bytes, closed by the
@@ -35,7 +39,7 @@ def token_rows(documents: DataFrame, tokenizer: str, drops_spaces: bool, end: in
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = worker_tokenizer(tokenizer, drops_spaces)
+        words = worker_tokenizer(tokenizer, drops_spaces, table_words)
         part, at, width = TaskContext.get().partitionId(), 0, words.dtype.itemsize
         for batch in batches:
             doc_ids, texts = batch.column(0), batch.column(1)

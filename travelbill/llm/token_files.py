@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from travelbill.llm.common import part_starts, stored
 from travelbill.llm.packing import END_ID, token_rows
+from travelbill.llm.tokens import TABLE_WORDS
 
 LONGEST_CODE = 18
 STEP = 256
@@ -77,10 +78,13 @@ def encode_ids(ids: np.ndarray, lengths: np.ndarray, codes: np.ndarray) -> tuple
     total = int(ends[-1]) if len(ends) else 0
     word, shift = starts >> 5, (64 - sizes - (starts & 31)).astype(np.uint64)
     spread = codes[ids] << shift
-    n = (total >> 5) + 2
-    # Codes never share a bit, so adding them up is the same as joining them.
-    words = np.bincount(word, (spread >> np.uint64(32)).astype(np.float64), n)
-    words[1:] += np.bincount(word, (spread & np.uint64(0xFFFFFFFF)).astype(np.float64), n)[:-1]
+    words = np.zeros((total >> 5) + 2, np.uint64)
+    if len(ids):
+        # A code begins in every word, as none is longer, and codes never share a
+        # bit, so adding them up is the same as joining them.
+        firsts = np.flatnonzero(np.diff(word, prepend=-1))
+        words[: len(firsts)] = np.add.reduceat(spread >> np.uint64(32), firsts)
+        words[1 : len(firsts) + 1] += np.add.reduceat(spread & np.uint64(0xFFFFFFFF), firsts)
     return words.astype(">u4").tobytes(), starts[::STEP]
 
 
@@ -132,7 +136,7 @@ def write_token_files(
     # The hash spreads a doc_id with many rows over several ranges.
     keys = [F.col("doc_id").asc_nulls_first(), F.xxhash64("text")]
     ordered = documents.select("doc_id", "text").repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
-    tokens = stored(token_rows(ordered, tokenizer, drops_spaces, end), "tokens")
+    tokens = stored(token_rows(ordered, tokenizer, drops_spaces, end, TABLE_WORDS), "tokens", "snappy")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(0, np.int64)

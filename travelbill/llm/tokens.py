@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 # Most words a worker remembers, about 150 bytes each. A full table starts anew.
 TABLE_WORDS = 1_500_000
 # Text bytes handled at a time, which bounds the memory of a worker.
-SLICE_BYTES = 12 << 20
+SLICE_BYTES = 20 << 20
 
 # White space other than a blank or a line end, and what Python alone counts as
 # white space: a text with any of these is encoded whole.
@@ -36,7 +36,7 @@ _SHOWN = [*range(33, 127), *range(161, 173), *range(174, 256)]
 _BYTES_SHOWN = {b: 256 + i for i, b in enumerate(sorted(set(range(256)) - set(_SHOWN)))}
 _BLANK = chr(_BYTES_SHOWN[32])
 
-_loaded: dict[tuple[str, bool], "WordTokenizer"] = {}
+_loaded: dict[tuple[str, bool, int], "WordTokenizer"] = {}
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -58,7 +58,7 @@ def slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, int]
 class WordTokenizer:
     """Encodes texts as ids. ``drops_spaces``: white space yields no ids."""
 
-    def __init__(self, path: str, drops_spaces: bool):
+    def __init__(self, path: str, drops_spaces: bool, table_words: int = TABLE_WORDS):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -68,6 +68,7 @@ class WordTokenizer:
         size = self.tokenizer.get_vocab_size(with_added_tokens=True)
         self.dtype = np.dtype("H" if size <= 1 << 16 else "I")
         self.known: dict[str, bytes] = {}
+        self.table_words = table_words
 
     def _encoded(self, word: str) -> bytes:
         letters = word[1:] if word[:1] == " " else word
@@ -92,7 +93,7 @@ class WordTokenizer:
         else:
             found = self._encoded(word)
         if len(word) <= 100:
-            if len(known) >= TABLE_WORDS:
+            if len(known) >= self.table_words:
                 known.clear()
             known[word] = found
         return found
@@ -121,16 +122,18 @@ class WordTokenizer:
         codes = coded.indices.to_numpy(zero_copy_only=False)
         counts = sizes[codes]
         stops = np.concatenate([[0], np.cumsum(counts)])
-        ids = pool[np.repeat(starts[codes] - stops[:-1], counts) + np.arange(stops[-1])]
+        places = np.repeat((starts[codes] - stops[:-1]).astype(np.int32), counts)
+        places += np.arange(stops[-1], dtype=np.int32)
+        ids = pool[places]
         offsets = lists.offsets.to_numpy()
         ends = stops[offsets[1:] - offsets[0]]
         return np.insert(ids, ends, end), ends + np.arange(1, len(ends) + 1)
 
 
-def worker_tokenizer(path: str, drops_spaces: bool) -> WordTokenizer:
+def worker_tokenizer(path: str, drops_spaces: bool, table_words: int = TABLE_WORDS) -> WordTokenizer:
     """The tokenizer of this Python worker, loaded once."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    key = path, drops_spaces
+    key = path, drops_spaces, table_words
     if key not in _loaded:
-        _loaded[key] = WordTokenizer(path, drops_spaces)
+        _loaded[key] = WordTokenizer(*key)
     return _loaded[key]
