@@ -5,12 +5,24 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from travelbill.session import new_run_dir, state_dir
 
 
+# Look-up tables that Python workers keep for later tasks of the same kind.
+worker_tables: list[dict] = []
+
+
+def free_worker_memory() -> None:
+    """Drop what earlier jobs left behind in a reused Python worker."""
+    for kept in worker_tables:
+        kept.clear()
+    pa.default_memory_pool().release_unused()
+
+
 def stored(df: DataFrame, name: str, compression: str = "zstd") -> DataFrame:
     """Write ``df`` to the shared state folder and read it back.
 

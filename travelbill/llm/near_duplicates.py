@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from travelbill.llm.common import cut_lineage, keeping_columns, stored
+from travelbill.llm.common import cut_lineage, free_worker_memory, keeping_columns, stored
 from travelbill.llm.overlap import words_of
 from travelbill.llm.rolling import mix, substring_hashes
 from travelbill.llm.tokens import slices
@@ -74,6 +74,7 @@ def _frequencies(documents: DataFrame) -> np.ndarray:
     n, parts = 1 << FREQUENCY_BITS, 64
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_worker_memory()
         totals = np.zeros(n, np.int64)
         for batch in batches:
             for start, stop in slices(batch.column(0), SLICE):
@@ -145,6 +146,7 @@ SIGNED = "doc_id long, row long, node binary, bands array<long>"
 
 def _signed(documents: DataFrame, factors) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_worker_memory()
         for batch in batches:
             for start, stop in slices(batch.column(2), SLICE):
                 found = list(shingles_of(batch.column(2)[start:stop]))
@@ -166,6 +168,7 @@ def _weighted_sets(documents: DataFrame, nodes: DataFrame) -> DataFrame:
     """Shingle hashes and counts of the given nodes, from one document of each."""
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_worker_memory()
         for batch in batches:
             for start, stop in slices(batch.column(1), SLICE):
                 found = list(shingles_of(batch.column(1)[start:stop]))

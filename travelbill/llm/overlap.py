@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from travelbill.llm.common import cut_lineage, keeping_columns
+from travelbill.llm.common import cut_lineage, free_worker_memory, keeping_columns
 
 WINDOW_WORDS = 10
 # Text bytes of test items searched for at a time: the size of a broadcast.
@@ -113,6 +113,7 @@ def find_overlaps(
 
 def _searcher(searches):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_worker_memory()
         for batch in batches:
             columns = {name: batch.column(i) for i, name in enumerate(batch.schema.names)}
             n_words, hit_words, hit_items = [], [], []

@@ -25,12 +25,14 @@ SEQUENCE_TOKENS = 4096
 END_ID = 2
 # Workers keep their word table for later tasks; packing leaves room for other stages.
 TABLE_WORDS = 400_000
+PACKING_SLICE = 8 << 20
 
 TOKEN_ROWS = "doc_id long, part int, at long, n long, width int, ids binary"
 
 
 def token_rows(
-    documents: DataFrame, tokenizer: str, drops_spaces: bool, end: int = END_ID, table_words: int = TABLE_WORDS
+    documents: DataFrame, tokenizer: str, drops_spaces: bool, end: int = END_ID, table_words: int = TABLE_WORDS,
+    slice_bytes: int = PACKING_SLICE,
 ) -> DataFrame:
     """One row per document: its partition, the tokens before it there, and its ids.
 
@@ -43,7 +45,7 @@ def token_rows(
         part, at, width = TaskContext.get().partitionId(), 0, words.dtype.itemsize
         for batch in batches:
             doc_ids, texts = batch.column(0), batch.column(1)
-            for start, stop in slices(texts):
+            for start, stop in slices(texts, slice_bytes):
                 ids, ends = words.encode(texts[start:stop], end)
                 starts = np.concatenate([[0], ends[:-1]])
                 offsets = pa.py_buffer(np.concatenate([[0], ends * width]).astype(np.int32))

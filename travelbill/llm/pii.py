@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from travelbill.llm.common import free_worker_memory
+
 KINDS = ("email", "ip", "card", "phone")
 Span = tuple[str, int, int]
 
@@ -164,6 +166,7 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     arrow = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_worker_memory()
         for batch in batches:
             names = batch.schema.names
             pairs = [find_spans(text.as_py()) for text in batch.column(names.index("text"))]
@@ -181,6 +184,7 @@ def redact(documents: DataFrame) -> DataFrame:
     """
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_worker_memory()
         for batch in batches:
             place = batch.schema.names.index("text")
             texts = []

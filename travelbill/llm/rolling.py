@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import numpy as np
 
+from travelbill.llm.common import worker_tables
+
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _powers: dict[int, np.ndarray] = {}
+worker_tables.append(_powers)
 
 
 def _power(base: int, n: int) -> np.ndarray:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from travelbill.llm.common import part_starts, stored
 from travelbill.llm.packing import END_ID, token_rows
-from travelbill.llm.tokens import TABLE_WORDS
+from travelbill.llm.tokens import SLICE_BYTES, TABLE_WORDS
 
 LONGEST_CODE = 18
 STEP = 256
@@ -136,7 +136,7 @@ def write_token_files(
     # The hash spreads a doc_id with many rows over several ranges.
     keys = [F.col("doc_id").asc_nulls_first(), F.xxhash64("text")]
     ordered = documents.select("doc_id", "text").repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
-    tokens = stored(token_rows(ordered, tokenizer, drops_spaces, end, TABLE_WORDS), "tokens", "snappy")
+    tokens = stored(token_rows(ordered, tokenizer, drops_spaces, end, TABLE_WORDS, SLICE_BYTES), "tokens", "snappy")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(0, np.int64)

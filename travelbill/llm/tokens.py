@@ -18,6 +18,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from travelbill.llm.common import worker_tables
+
 # Most words a worker remembers, about 150 bytes each. A full table starts anew.
 TABLE_WORDS = 1_500_000
 # Text bytes handled at a time, which bounds the memory of a worker.
@@ -37,6 +39,7 @@ _BYTES_SHOWN = {b: 256 + i for i, b in enumerate(sorted(set(range(256)) - set(_S
 _BLANK = chr(_BYTES_SHOWN[32])
 
 _loaded: dict[tuple[str, bool, int], "WordTokenizer"] = {}
+worker_tables.append(_loaded)
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:

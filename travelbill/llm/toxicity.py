@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from travelbill.llm.common import keeping_columns
+from travelbill.llm.common import free_worker_memory, keeping_columns
 
 THRESHOLD = 0.3
 # Most labelled documents learnt from, for each label.
@@ -174,6 +174,7 @@ def learn(documents: DataFrame, labels: DataFrame, rows_per_label: int = ROWS_PE
     matcher = grammar.matcher()
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_worker_memory()
         for batch in batches:
             found = [features(text.as_py(), matcher) for text in batch.column(0)]
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.float64())), batch.column(1)], names=["x", "label"])
@@ -195,6 +196,7 @@ def score(documents: DataFrame, grammar: Grammar) -> DataFrame:
     place = found.columns.index("toxicity")
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_worker_memory()
         matcher = shared.value.matcher()
         for batch in batches:
             names = batch.schema.names
