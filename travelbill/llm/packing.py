@@ -24,8 +24,8 @@ from travelbill.llm.tokens import slices, worker_tokenizer
 SEQUENCE_TOKENS = 4096
 END_ID = 2
 # Workers keep their word table for later tasks; packing leaves room for other stages.
-TABLE_WORDS = 400_000
-PACKING_SLICE = 8 << 20
+TABLE_WORDS = 1_000_000
+PACKING_SLICE = 12 << 20
 
 TOKEN_ROWS = "doc_id long, part int, at long, n long, width int, ids binary"
 
