@@ -34,3 +34,16 @@ def test_share_and_percentages_are_exact(spark, generated):
         assert row.p == (v * r / 100).quantize(TWO, rounding=ROUND_HALF_UP)
         assert row.t == (v * r / 100).quantize(TWO, rounding=ROUND_DOWN)
         assert row.m == v.quantize(TWO, rounding=ROUND_HALF_UP)
+
+
+def test_share_rounds_only_once(spark):
+    from decimal import Decimal
+
+    from pyspark.sql import functions as F
+
+    from travelbill.functions.money import share
+
+    rows = [("1", "1000", "20000001"), ("1", "1000", "20000000"), ("-1", "1000", "20000000"), ("10", "-1", "3"), ("0", "5", "7")]
+    amounts = spark.createDataFrame([tuple(map(Decimal, r)) for r in rows], "v decimal(19,4), n decimal(19,4), d decimal(19,4)")
+    got = [r[0] for r in amounts.select(share(F.col("v"), F.col("n"), F.col("d"))).collect()]
+    assert got == [Decimal(x) for x in ("0.0000", "0.0001", "-0.0001", "-3.3333", "0.0000")]

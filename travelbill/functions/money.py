@@ -53,10 +53,15 @@ def percent_of(value: Column, rate: Column, scale: int = 2, truncate: bool = Fal
 
 def share(value: Column, numerator: Column, denominator: Column) -> Column:
     """``value * numerator / denominator``, exact, rounded half away from zero to 4 decimals."""
-    exact = (
-        value.cast(_RATIO_OPERAND) * numerator.cast(_RATIO_OPERAND)
-    ) / denominator.cast(_RATIO_OPERAND)
-    return F.round(exact, 4).cast(MONEY)
+    value, numerator, denominator = (
+        (c.cast(_RATIO_OPERAND) * 10000).cast("decimal(16,0)") for c in (value, numerator, denominator)
+    )
+    # Whole ten-thousandths, rounded once: floor(|x| + 1/2) with the sign put back.
+    product, parts = value * numerator, F.abs(denominator) * 2
+    doubled = F.abs(product) * 2 + F.abs(denominator)
+    units = ((doubled - doubled % parts) / parts).cast("decimal(19,0)")
+    size = (units * F.lit(0.0001).cast("decimal(4,4)")).cast(MONEY)
+    return F.when((product < 0) != (denominator < 0), -size).otherwise(size).cast(MONEY)
 
 
 def cash_part(value: Column, fare: Column, fare_cash: Column, vat_cash: Column) -> Column:

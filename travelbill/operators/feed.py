@@ -212,8 +212,8 @@ def filter_billable(
 ) -> DataFrame:
     """Tickets and services that may be billed: not used, not void, client allowed.
 
-    The client test applies to tickets always, and to services only when
-    ``enrolled_only`` asks for enrolled clients.
+    Tickets of clients that opted out never pass. ``enrolled_only`` keeps only
+    items of enrolled clients, services among them whether opted out or not.
     """
     allowed = allowed_bookings(bookings.select("booking_id", "client_code"), clients, enrolled_only)
     live_tickets = tickets.filter(not_true("used") & not_true("void"))
@@ -225,7 +225,9 @@ def filter_billable(
     air = live_tickets.select(F.lit(AIR).alias("kind"), F.col("ticket_id").alias("item_id"), "booking_id")
     srv = services.filter(not_true("used") & not_true("void"))
     if enrolled_only:
-        srv = srv.join(allowed.select("booking_id"), "booking_id", "left_semi")
+        enrolled = clients.filter(is_true("enrolled")).select(norm_code("client_code").alias("client_key"))
+        keyed = bookings.select("booking_id", norm_code("client_code").alias("client_key"))
+        srv = srv.join(keyed.join(enrolled, "client_key", "left_semi").select("booking_id"), "booking_id", "left_semi")
     srv = srv.select(F.lit(SERVICE).alias("kind"), F.col("service_id").alias("item_id"), "booking_id")
     return air.unionByName(srv)
 

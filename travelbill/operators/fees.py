@@ -22,7 +22,8 @@ from travelbill.sources.schema import MONEY, PCT
 
 # Largest rule or tier table broadcast to every task; above it the join
 # shuffles on its equality keys instead.
-BROADCAST_MAX_ROWS = 100_000
+# Keys that the tickets of one billing concept are dealt over.
+CONCEPT_SALTS = 16
 
 DOMESTIC_ADMIN_FEE = "CAN"
 INTERNATIONAL_ADMIN_FEE = "CAI"
@@ -40,24 +41,6 @@ CLIENT_BAND_PRICES = {
 }
 
 
-_SIZE_CHECKS: dict[tuple[int, int], bool] = {}
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, bool]:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
-
-    The count runs on the (small) table itself, at most ``max_rows + 1`` rows
-    deep, and is remembered per plan for the session; a larger table is
-    returned unchanged so the planner shuffles it instead.
-    """
-    key = (df.semanticHash(), max_rows)
-    small = _SIZE_CHECKS.get(key)
-    if small is None:
-        small = df.limit(max_rows + 1).count() <= max_rows
-        _SIZE_CHECKS[key] = small
-    return (F.broadcast(df), True) if small else (df, False)
-
-
 # ---------------------------------------------------------------- booking fees
 
 
@@ -286,23 +269,19 @@ def matched_rules(facts: DataFrame, rules: DataFrame) -> DataFrame:
     """
     attrs = _rule_attributes(rules)
     items = facts.filter(F.col("concept").isNotNull())
-    small, broadcasted = broadcast_if_small(attrs)
-    if broadcasted:
-        joined = items.join(small, items["concept"] == small["r_concept"], "inner").filter(
-            _open_or_equal(F.col("r_client"), F.col("client")) & _rule_predicate()
-        )
-    else:
-        specific = attrs.filter(F.col("r_client").isNotNull())
-        generic = attrs.filter(F.col("r_client").isNull())
-        by_client = items.join(
-            specific,
-            (items["concept"] == specific["r_concept"]) & (items["client"] == specific["r_client"]),
-            "inner",
-        ).filter(_rule_predicate())
-        by_concept = items.join(generic, items["concept"] == generic["r_concept"], "inner").filter(
-            _rule_predicate()
-        )
-        joined = by_client.unionByName(by_concept)
+    specific = attrs.filter(F.col("r_client").isNotNull())
+    by_client = items.join(
+        specific, (items["concept"] == specific["r_concept"]) & (items["client"] == specific["r_client"]), "inner"
+    ).filter(_rule_predicate())
+    # Most tickets share a few concepts, so each concept is dealt over several keys.
+    generic = attrs.filter(F.col("r_client").isNull()).withColumn(
+        "r_salt", F.explode(F.sequence(F.lit(0), F.lit(CONCEPT_SALTS - 1)))
+    )
+    salt = F.pmod(F.xxhash64(items["ticket_id"]), F.lit(CONCEPT_SALTS))
+    by_concept = items.join(
+        generic, (items["concept"] == generic["r_concept"]) & (salt == generic["r_salt"]), "inner"
+    ).filter(_rule_predicate())
+    joined = by_client.unionByName(by_concept, allowMissingColumns=True)
     return joined.select(*facts.columns, "rule_id").dropDuplicates(["ticket_id", "rule_id"])
 
 
@@ -333,7 +312,7 @@ def applicable_rule_lines(matched: DataFrame, rules: DataFrame) -> DataFrame:
         norm_code("branch").alias("l_branch"),
         norm_code("implant").alias("l_implant"),
     )
-    small, _ = broadcast_if_small(lines)
+    small = lines
     joined = matched.join(small, "rule_id", "inner")
     applies = (
         is_true("active")
@@ -381,7 +360,7 @@ def priced_rule_lines(applicable: DataFrame, rules: DataFrame, decimals: int = 2
         "base",
         "tiers",
     )
-    small, _ = broadcast_if_small(lines)
+    small = lines
     joined = applicable.join(small, "line_id", "inner")
     base_value = pct_base(F.col("base"))
     pct_price = money_round(
@@ -418,21 +397,36 @@ def price_rule_lines(
 def tier_price(tickets: DataFrame, rules: DataFrame) -> DataFrame:
     """Tier price of every tiered rule line for every ticket fare.
 
-    The result has one row per (ticket, tiered line) by definition. The tiered
-    lines are master data; their count is checked before they are broadcast.
-    Above the limit the product is refused rather than shuffled, because every
-    ticket pairs with every line.
+    The result has one row per (ticket, tiered line) by definition, which is for
+    looking at a few tickets; :func:`price_rule_lines` prices the lines that match.
     """
-    tiered = rules.filter(F.lower(F.trim("price_kind")) == "tiered").select("line_id", "tiers")
-    small, broadcasted = broadcast_if_small(tiered)
-    if not broadcasted:
-        raise ValueError(f"more than {BROADCAST_MAX_ROWS} tiered rule lines")
+    small = rules.filter(F.lower(F.trim("price_kind")) == "tiered").select("line_id", "tiers")
     fares = tickets.select("ticket_id", zero_if_null("fare").alias("fare0"))
     return fares.crossJoin(small).select(
         "ticket_id", "line_id", tier_amount(F.col("tiers"), F.col("fare0")).alias("price")
     )
 
 
+def in_ticket_currency(amount: Column, price_currency: Column, ticket_currency: Column, fx_rate: Column) -> Column:
+    """A price in the ticket's currency, at ``fx_rate`` local units per dollar."""
+    usable = F.coalesce(fx_rate > 0, F.lit(False))
+    differs = price_currency.isNotNull() & (price_currency != ticket_currency)
+    return (
+        F.when(differs & (price_currency == "USD") & usable, F.round(amount * fx_rate, 4))
+        .when(
+            differs & (ticket_currency == "USD") & usable,
+            F.round(amount.cast("decimal(16,4)") / fx_rate.cast("decimal(16,4)"), 4),
+        )
+        .otherwise(amount)
+        .cast(MONEY)
+    )
+
+
+def paid_in_cash() -> Column:
+    """Whether a ticket's rule fees go to cash: it paid some cash, or has no card."""
+    return ((zero_if_null("fare_cash") + zero_if_null("vat_cash")) > 0) | ~is_set("pay1_card_code")
+
+
 def convert_currency(pairs: DataFrame, facts: DataFrame, rules: DataFrame, bookings: DataFrame) -> DataFrame:
     """Fixed rule prices converted into the ticket's currency.
 
@@ -443,19 +437,10 @@ def convert_currency(pairs: DataFrame, facts: DataFrame, rules: DataFrame, booki
     lines = rules.filter(F.lower(F.trim("price_kind")) == "fixed").select(
         "line_id", F.col("amount").cast(MONEY).alias("l_amount"), norm_code("price_currency").alias("l_currency")
     )
-    small, _ = broadcast_if_small(lines)
+    small = lines
     rates = bookings.select("booking_id", F.col("fx_rate").cast(MONEY).alias("fx_rate"))
     joined = pairs.join(facts, "ticket_id", "inner").join(small, "line_id", "inner").join(rates, "booking_id", "left")
-    usable = F.coalesce(F.col("fx_rate") > 0, F.lit(False))
-    differs = F.col("l_currency").isNotNull() & (F.col("l_currency") != F.col("currency_key"))
-    to_local = differs & (F.col("l_currency") == "USD") & usable
-    to_usd = differs & (F.col("currency_key") == "USD") & usable
-    converted = (
-        F.when(to_local, F.round(F.col("l_amount") * F.col("fx_rate"), 4))
-        .when(to_usd, F.round(F.col("l_amount").cast("decimal(16,4)") / F.col("fx_rate").cast("decimal(16,4)"), 4))
-        .otherwise(F.col("l_amount"))
-        .cast(MONEY)
-    )
+    converted = in_ticket_currency(F.col("l_amount"), F.col("l_currency"), F.col("currency_key"), F.col("fx_rate"))
     return joined.select(
         "ticket_id",
         "line_id",
@@ -482,7 +467,7 @@ def allocate_rule_fee(
     branch's (each when enabled), else the booking's.
     """
     centres = offices.select(norm_code("code").alias("office_key"), norm_text("cost_center").alias("cc"))
-    small, _ = broadcast_if_small(centres)
+    small = centres
     booking_cols = bookings.select("booking_id", norm_text("cost_center").alias("booking_cc"))
     joined = (
         priced.filter(F.col("price") > 0)
@@ -491,8 +476,7 @@ def allocate_rule_fee(
         .join(small.select(F.col("office_key").alias("implant_key"), F.col("cc").alias("implant_cc")), "implant_key", "left")
         .join(small.select(F.col("office_key").alias("branch_key"), F.col("cc").alias("branch_cc")), "branch_key", "left")
     )
-    paid_cash = (zero_if_null("fare_cash") + zero_if_null("vat_cash")) > 0
-    to_cash = paid_cash | ~is_set("pay1_card_code")
+    to_cash = paid_in_cash()
     cash = F.when(to_cash, F.col("price")).otherwise(F.lit(0)).cast(MONEY)
     centre_choices = []
     if implant_cost_center:
@@ -519,7 +503,7 @@ def dedupe_fees(priced: DataFrame, rules: DataFrame) -> DataFrame:
     the key.
     """
     rule_of_line = rules.select("line_id", "rule_id")
-    small, _ = broadcast_if_small(rule_of_line)
+    small = rule_of_line
     return (
         priced.filter(F.col("price") > 0)
         .join(small, "line_id", "inner")
@@ -578,10 +562,20 @@ def generate_fees(
     )
     facts = ticket_rule_facts(tickets.drop("booking_nationality", "client_key"), bookings)
     priced = priced_rule_lines(applicable_rule_lines(matched_rules(facts, rules), rules), rules, decimals, truncate)
+    currencies = rules.select(
+        "line_id", F.lower(F.trim("price_kind")).alias("kind"), norm_code("price_currency").alias("l_currency")
+    )
+    rates = bookings.select("booking_id", F.col("fx_rate").cast(MONEY).alias("l_fx_rate"))
+    converted = in_ticket_currency(F.col("price"), F.col("l_currency"), F.col("currency_key"), F.col("l_fx_rate"))
     collapsed = (
         priced.filter(F.col("price") > 0)
+        .join(currencies, "line_id")
+        .join(rates, "booking_id", "left")
+        # Percentages are of the ticket's own amounts and need no conversion.
+        .withColumn("price", F.when(F.col("kind") == "pct", F.col("price")).otherwise(converted))
+        .withColumn("to_cash", paid_in_cash())
         .groupBy("ticket_id", "rule_id", "price")
-        .agg(F.min("line_id").alias("line_id"), F.min("method_key").alias("method_key"))
+        .agg(F.min("line_id").alias("line_id"), F.max("to_cash").alias("to_cash"))
     )
     rule_rows = collapsed.select(
         F.col("ticket_id").alias("parent_ticket_id"),
@@ -590,7 +584,7 @@ def generate_fees(
         F.col("rule_id").cast("string").alias("concept"),
         F.col("price").alias("amount"),
         F.lit(0).cast(MONEY).alias("vat"),
-        F.when(F.col("method_key") == "TC", F.lit(2)).otherwise(F.lit(1)).alias("method_id"),
+        F.when(F.col("to_cash"), F.lit(1)).otherwise(F.lit(2)).alias("method_id"),
         F.concat(F.lit("Cargo por regla "), F.col("rule_id").cast("string")).alias("description"),
     )
     return booking.unionByName(admin_rows).unionByName(rule_rows)

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from travelbill.functions.codes import is_true, norm_code
-from travelbill.operators.fees import broadcast_if_small
 from travelbill.sources.schema import MONEY
 
 # Order in which violations are reported; the first one found rejects.
@@ -28,7 +27,6 @@ RULE_ORDER = (
     "vat_tolerance",
     "empty_invoice",
 )
-UNLIMITED_TICKETS = 9999
 VIOLATION_COLUMNS = ("invoice_key", "rule", "message")
 
 MESSAGES = {
@@ -67,7 +65,7 @@ def check_duplicate_number(numbered: DataFrame, issued: DataFrame) -> DataFrame:
     ``last_no``); it is office master data, one range per series holder,
     broadcast after its size is checked.
     """
-    ranges, _ = broadcast_if_small(issued.select("source", "series", "first_no", "last_no"))
+    ranges = issued.select("source", "series", "first_no", "last_no")
     taken = numbered.join(ranges, ["source", "series"], "inner").filter(
         F.col("number").between(F.col("first_no"), F.col("last_no"))
     ).select("invoice_key").distinct()
@@ -120,11 +118,11 @@ def check_parent_service(items: DataFrame, needs_parent: Sequence[str]) -> DataF
     return violation(orphans.select("invoice_key").distinct(), "missing_parent_service")
 
 
-def check_item_counts(headers: DataFrame, items: DataFrame, ticket_cap: int = UNLIMITED_TICKETS) -> DataFrame:
+def check_item_counts(headers: DataFrame, items: DataFrame, ticket_cap: int | None = None) -> DataFrame:
     """Empty invoices, and manual invoices with more routed tickets than the cap.
 
     ``headers`` has ``invoice_key`` and ``manual``; ``items`` has
-    ``invoice_key``, ``kind`` and ``route``. A cap of 9999 means no cap.
+    ``invoice_key``, ``kind`` and ``route``. Without a cap only empty invoices count.
     """
     counts = items.groupBy("invoice_key").agg(
         F.count(F.lit(1)).alias("n_items"),
@@ -134,7 +132,7 @@ def check_item_counts(headers: DataFrame, items: DataFrame, ticket_cap: int = UN
     )
     joined = headers.select("invoice_key", "manual").join(counts, "invoice_key", "left")
     empty = violation(joined.filter(F.coalesce("n_items", F.lit(0)) == 0), "empty_invoice")
-    if ticket_cap >= UNLIMITED_TICKETS:
+    if ticket_cap is None:
         return empty
     over = joined.filter(is_true("manual") & (F.coalesce("n_routed", F.lit(0)) > ticket_cap))
     return over.transform(lambda df: violation(df, "ticket_cap")).unionByName(empty)

@@ -177,7 +177,7 @@ def check_parent_service(spark: SparkSession, base_dir: str) -> DataFrame:
     return validate.check_parent_service(items, NEEDS_PARENT)
 
 
-def check_item_counts(spark: SparkSession, base_dir: str, ticket_cap: int = validate.UNLIMITED_TICKETS) -> DataFrame:
+def check_item_counts(spark: SparkSession, base_dir: str, ticket_cap: int | None = None) -> DataFrame:
     """Invoices of queued locators that would be empty (no billable item)."""
     t = Tables(spark, base_dir)
     feed = billable_item_feed(
