@@ -226,11 +226,11 @@ def test_authorisation_choice(spark):
 
 
 def test_settings_rows_are_typed_and_seeded_without_overwriting(spark):
-    rows = spark.createDataFrame([(901, "30"), (902, "suc01, SUC02"), (445, "S"), (33, "x")], "id int, value string")
+    rows = spark.createDataFrame([(901, "30"), (902, "suc01, SUC02"), (445, "S"), (33, "x")], "setting_id long, value string")
     settings = load_settings(rows)
     assert settings.wait_seconds == 30 and settings.branches == ("SUC01", "SUC02") and settings.group_by_client
     assert settings.decimals == 2 and settings.enabled
-    seeded = {r.id: r.value for r in seed_missing(rows, seed_rows(spark)).collect()}
+    seeded = {r.setting_id: r.value for r in seed_missing(rows, seed_rows(spark)).collect()}
     assert seeded[901] == "30" and seeded[900] == "S" and seeded[903] == ""
 
 

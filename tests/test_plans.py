@@ -12,11 +12,11 @@ import io
 
 import pytest
 
-from travelbill.plans import charges, feed, fees, issue
+from travelbill.plans import charges, feed, fees, issue, reports
 
 LAZY_JOBS = [
     (module, name)
-    for module in (feed, charges, fees, issue)
+    for module in (feed, charges, fees, issue, reports)
     for name, fn in inspect.getmembers(module, inspect.isfunction)
     if fn.__module__ == module.__name__ and not name.startswith("_") and name != "as_of_column"
 ]

@@ -23,7 +23,7 @@ from travelbill.functions.money import (
 )
 from travelbill.functions.ranking import id_bucket, prefix_bucket, rank_within, rank_within_ranges
 from travelbill.functions.routes import route_legs, route_points, route_touches, trip_type
-from travelbill.functions.tickets import format_day, link_key, mask_card, normalize_ticket_number
+from travelbill.functions.tickets import format_day, mask_card, normalize_ticket_number
 
 __all__ = [
     "cash_part",
@@ -33,7 +33,6 @@ __all__ = [
     "is_blank",
     "is_set",
     "is_true",
-    "link_key",
     "mask_card",
     "money",
     "money_round",

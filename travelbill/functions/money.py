@@ -31,12 +31,6 @@ def zero_if_null(c: Column | str) -> Column:
     return F.coalesce(col(c).cast(MONEY), F.lit(0).cast(MONEY))
 
 
-def pct(c: Column | str | int | float) -> Column:
-    if isinstance(c, (int, float)):
-        return F.lit(c).cast(PCT)
-    return col(c).cast(PCT)
-
-
 def money_round(c: Column, scale: int = 2, truncate: bool = False) -> Column:
     """Round half away from zero to ``scale`` decimals, or cut toward zero."""
     if truncate:
@@ -64,6 +58,17 @@ def share(value: Column, numerator: Column, denominator: Column) -> Column:
     return F.when((product < 0) != (denominator < 0), -size).otherwise(size).cast(MONEY)
 
 
+def quotient(value: Column, divisor: Column) -> Column:
+    """``value / divisor``, exact, rounded half away from zero to 2 decimals; null for a null or zero divisor."""
+    value, divisor = ((c.cast(MONEY) * 10000).cast("decimal(19,0)") for c in (value, divisor))
+    divisor = F.when(divisor != 0, divisor)
+    parts = F.abs(divisor) * 2
+    doubled = F.abs(value) * 200 + F.abs(divisor)
+    cents = ((doubled - doubled % parts) / parts).cast("decimal(21,0)")
+    size = (cents * F.lit(0.01).cast("decimal(3,2)")).cast(MONEY)
+    return F.when((value < 0) != (divisor < 0), -size).otherwise(size).cast(MONEY)
+
+
 def cash_part(value: Column, fare: Column, fare_cash: Column, vat_cash: Column) -> Column:
     """Cash part of an amount by the ticket's cash fare ratio.
 

@@ -40,8 +40,3 @@ def mask_card(number: Column | str, card_type: Column | str, shown_type: str | N
 def format_day(c: Column | str, style: str = "yyyy/MM/dd") -> Column:
     """Date text in one of the reservation styles (``yyyy/MM/dd``, ``yyyy-MM-dd HH:mm:ss``)."""
     return F.date_format(col(c), style)
-
-
-def link_key(*cols: Column | str) -> Column:
-    """Deterministic key tying an item to its fees and fields (SHA-256 hex)."""
-    return F.sha2(F.concat_ws("|", *[col(c).cast("string") for c in cols]), 256)

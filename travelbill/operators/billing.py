@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from travelbill.functions.codes import is_set, is_true, norm_code, norm_text, not_true
+from travelbill.functions.codes import is_set, is_true, norm_code, norm_text
 from travelbill.functions.money import zero_if_null
 from travelbill.operators import charges, fees, issue, payments, validate
 from travelbill.operators.feed import (
@@ -35,7 +35,7 @@ from travelbill.operators.feed import (
     unbillable_queued_bookings,
 )
 from travelbill.operators.grouping import group_by_booking, group_by_client
-from travelbill.sources.loaders import line_kind, method_id, signed
+from travelbill.sources.loaders import method_id
 from travelbill.sources.schema import MONEY
 from travelbill.sources.settings import Settings
 from travelbill.sources.tables import Tables
@@ -59,7 +59,8 @@ class BillingResult:
 def item_key(kind: Column, item_id: Column, parent: Column | None = None) -> Column:
     """Identity of an invoice item: kind, id and (for fees) the parent ticket."""
     parts = [kind, item_id.cast("string")]
-    parts.append(parent.cast("string") if parent is not None else F.lit(""))
+    # concat_ws skips nulls, which would give an item without a parent two keys.
+    parts.append(F.coalesce(parent.cast("string"), F.lit("")) if parent is not None else F.lit(""))
     return F.concat_ws(":", *parts)
 
 
@@ -153,15 +154,17 @@ def _service_items(services: DataFrame, s: Settings) -> DataFrame:
         service_amount().alias("source_amount"),
         F.lit(0).cast(MONEY).alias("vat"),
         F.when(is_set("pay_card_code"), F.lit(2)).otherwise(F.lit(1)).alias("method_id"),
-        F.lit(True).alias("has_parent"),
+        is_true("has_ticket").alias("has_parent"),
     )
 
 
 def _fee_items(tickets: DataFrame, t: Tables, s: Settings) -> DataFrame:
-    tariff = fees.AdminFeeTariff(global_on=s.admin_fee_on)
+    tariff = fees.AdminFeeTariff(
+        s.fee_one_way, s.fee_return, s.fee_to_300, s.fee_to_500, s.fee_to_800, s.fee_above, global_on=s.admin_fee_on
+    )
     generated = fees.generate_fees(
         tickets, t.bookings, t.booking_fees, t.flight_segments, t.client_accounts, t.fee_rules,
-        tariff, s.decimals, s.truncate,
+        tariff, s.decimals, s.truncate, s.fallback_vat_rate,
     )
     kind = F.lit(None).cast("string")
     for source, code in FEE_KINDS.items():
@@ -217,40 +220,11 @@ def _ticket_lines(tickets: DataFrame, t: Tables) -> DataFrame:
 
 
 def _service_lines(services: DataFrame, t: Tables) -> DataFrame:
-    line_type = F.trim("line_type")
-    own = t.source_charges.filter(F.col("service_id").isNotNull())
-    source = own.join(services.select("service_id"), "service_id", "left_semi").select(
-        item_key(F.lit(SERVICE), F.col("service_id")).alias("item_key"),
-        F.lit("source").alias("source"),
-        F.col("line_id").alias("line_ref"),
-        F.upper(F.trim("code")).alias("code"),
-        line_kind(line_type).alias("kind"),
-        signed(F.col("amount"), line_type).alias("amount"),
-        F.when(line_type.isin("3", "4"), F.upper(F.trim("parent_code"))).alias("parent_code"),
-    )
-    lacking = services.join(own.select("service_id"), "service_id", "left_anti")
-    fixed = lacking.select(
+    lines = charges.service_charge_lines(services, t.source_charges, t.charge_schedule, t.client_accounts)
+    return lines.select(
         item_key(F.lit(SERVICE), F.col("service_id")).alias("item_key"),
-        F.inline(
-            F.filter(
-                F.array(
-                    F.struct(F.lit("TAR").alias("code"), F.lit("C").alias("kind"), zero_if_null("fare").alias("amount")),
-                    F.struct(F.lit("OTR").alias("code"), F.lit("C").alias("kind"), zero_if_null("other_tax").alias("amount")),
-                    F.struct(F.lit("IVA").alias("code"), F.lit("I").alias("kind"), zero_if_null("vat").alias("amount")),
-                ),
-                lambda line: (line["code"] == "TAR") | (line["amount"] > 0),
-            )
-        ),
-    ).select(
-        "item_key",
-        F.lit("fixed").alias("source"),
-        F.lit(None).cast("long").alias("line_ref"),
-        "code",
-        "kind",
-        F.col("amount").cast(MONEY).alias("amount"),
-        F.when(F.col("kind") == "I", F.lit("TAR")).alias("parent_code"),
+        "source", "line_ref", "code", "kind", "amount", "parent_code",
     )
-    return source.unionByName(fixed)
 
 
 def _fee_lines(fee_items: DataFrame) -> DataFrame:
@@ -278,17 +252,19 @@ def _fee_lines(fee_items: DataFrame) -> DataFrame:
 
 
 def _ticket_payments(tickets: DataFrame, t: Tables) -> DataFrame:
-    return payments.item_payments(tickets.select(*t.air_tickets.columns), t.source_payments).select(
+    # Items whose payments all have unknown methods get derived ones, so that none goes unpaid.
+    known = t.source_payments.filter(method_id(F.col("method")).isNotNull())
+    return payments.item_payments(tickets.select(*t.air_tickets.columns), known).select(
         item_key(F.lit(AIR), F.col("ticket_id")).alias("item_key"), "source", "payment_ref", "method_id", "amount"
     )
 
 
 def _service_payments(services: DataFrame, t: Tables) -> DataFrame:
-    own = t.source_payments.filter(F.col("service_id").isNotNull())
+    own = t.source_payments.withColumn("method_id", method_id(F.col("method"))).filter(
+        F.col("service_id").isNotNull() & F.col("method_id").isNotNull()
+    )
     source = (
         own.join(services.select("service_id"), "service_id", "left_semi")
-        .withColumn("method_id", method_id(F.col("method")))
-        .filter(F.col("method_id").isNotNull())
         .select(
             item_key(F.lit(SERVICE), F.col("service_id")).alias("item_key"),
             F.lit("source").alias("source"),
@@ -361,9 +337,9 @@ def _headers(items: DataFrame, lines: DataFrame, t: Tables, s: Settings) -> Data
     )
 
 
-def known_suppliers(services: DataFrame) -> DataFrame:
-    """Supplier directory carried by the data: the hotel codes of stay details."""
-    return services.filter(F.col("hotel").isNotNull()).select(F.col("hotel.hotel_code").alias("supplier"))
+# Service concepts that only make sense next to a ticket of the same booking:
+# travel insurance.
+NEEDS_PARENT = ("SEG",)
 
 
 def bill(
@@ -373,7 +349,7 @@ def bill(
     queue: DataFrame | None = None,
     billed_items: DataFrame | None = None,
     offices: DataFrame | None = None,
-    needs_parent: tuple[str, ...] = (),
+    needs_parent: tuple[str, ...] = NEEDS_PARENT,
     suppliers: DataFrame | None = None,
     checkpoint: bool = True,
 ) -> BillingResult:
@@ -381,16 +357,25 @@ def bill(
 
     ``billed_items`` (``kind``, ``item_id``) lists items billed by earlier runs,
     which are skipped; ``offices`` may carry advanced ``last_number`` counters.
-    ``suppliers`` is the supplier directory services are checked against; the
-    check is skipped without one.
+    ``suppliers`` is the supplier directory (``supplier``) that services are
+    checked against, the supplier table unless given. Quote mode bills car and
+    hotel services only.
     """
+    if suppliers is None:
+        suppliers = t.suppliers.select(F.col("supplier_code").alias("supplier"))
     queue = t.booking_queue if queue is None else queue
     offices = t.offices if offices is None else offices
     scoped = filter_scope(queue, list(s.branches), list(s.implants))
+    if not s.enabled:
+        scoped = scoped.filter(F.lit(False))
     tickets = billable_tickets(t.bookings, scoped, t.air_tickets, t.flight_segments, t.client_accounts, s.enrolled_only)
     services = quote_services(t.bookings, scoped, t.booking_services) if s.quote_mode else billable_services(
         t.bookings, scoped, t.booking_services
     )
+    if s.quote_mode:
+        tickets = tickets.filter(F.lit(False))
+    ticketed = tickets.select("booking_id", F.lit(True).alias("has_ticket")).distinct()
+    services = services.join(ticketed, "booking_id", "left")
     if billed_items is not None:
         done_air = billed_items.filter(F.col("kind") == AIR).select(F.col("item_id").alias("ticket_id"))
         done_srv = billed_items.filter(F.col("kind") == SERVICE).select(F.col("item_id").alias("service_id"))
@@ -429,11 +414,8 @@ def bill(
         )
         .unionByName(validate.check_parent_service(items, needs_parent))
         .unionByName(validate.check_item_counts(headers, items, s.ticket_cap))
+        .unionByName(validate.check_suppliers(items.filter(F.col("kind") == SERVICE), suppliers))
     )
-    if suppliers is not None:
-        violations = violations.unionByName(
-            validate.check_suppliers(items.filter(F.col("kind") == SERVICE), suppliers)
-        )
     routed = validate.route_outcomes(headers, violations)
     accepted = routed.filter(F.col("status") == "accepted")
     numbered = issue.number_invoices(accepted.select("invoice_key", "booking_id"), t.bookings, offices)
@@ -493,29 +475,13 @@ def attempt_log(queue: DataFrame, t: Tables, items: DataFrame, headers: DataFram
     )
 
 
-def settle_queue(queue: DataFrame, log: DataFrame, tickets: DataFrame) -> DataFrame:
-    """Queue rows with the settlement decision of their booking.
+def settle_queue(queue: DataFrame, log: DataFrame) -> DataFrame:
+    """Queue rows that stay: those of bookings without any attempt.
 
-    A booking leaves the queue when it was invoiced, when an attempt failed
-    (failures are not retried), or when it has no unused ticket left. Rows of
-    bookings without any attempt stay queued.
+    An invoiced booking leaves the queue, and so does a failed one or one with
+    nothing left to bill, as failures are not retried.
     """
-    per_booking = log.groupBy("booking_id").agg(
-        F.max(~F.col("error")).alias("invoiced"), F.max(F.col("error")).alias("failed")
-    )
-    unused = tickets.filter(not_true("used") & not_true("void")).select("booking_id").distinct().withColumn(
-        "has_unused", F.lit(True)
-    )
-    joined = queue.join(per_booking, "booking_id", "left").join(unused, "booking_id", "left")
-    outcome = (
-        F.when(is_true("invoiced"), F.lit("invoiced"))
-        .when(is_true("failed"), F.lit("failed"))
-        .when(F.col("invoiced").isNotNull() & ~is_true("has_unused"), F.lit("no_unused_ticket"))
-    )
-    return joined.select(
-        "booking_id", "branch", "implant", "file_name", "queued_at",
-        outcome.isNotNull().alias("settled"), outcome.alias("outcome"),
-    )
+    return queue.join(log.select("booking_id"), "booking_id", "left_anti")
 
 
 def assemble_invoices(headers: DataFrame, items: DataFrame, lines: DataFrame, paid: DataFrame,
@@ -624,25 +590,6 @@ def invoice_response(headers: DataFrame, offices: DataFrame, as_of: Column) -> D
     )
 
 
-def invoice_type(items: DataFrame, default_type: str = "FA") -> DataFrame:
-    """Invoice type from the last ticket, else the last administrative fee, else the last service.
-
-    A blank type, or a delivery note (``RM``), falls back to ``default_type``.
-    Items carry ``invoice_type``; "last" is the highest item id.
-    """
-    typed = items.withColumn("t", norm_code("invoice_type"))
-    per_kind = typed.groupBy("invoice_key").agg(
-        F.max_by("t", F.when(F.col("kind") == AIR, F.col("item_id"))).alias("air_type"),
-        F.max_by("t", F.when(F.col("kind") == "TAO", F.col("item_id"))).alias("fee_type"),
-        F.max_by("t", F.when(F.col("kind") == SERVICE, F.col("item_id"))).alias("service_type"),
-    )
-    chosen = F.coalesce("air_type", "fee_type", "service_type")
-    return per_kind.select(
-        "invoice_key",
-        F.when(chosen.isNull() | (chosen == "RM"), F.lit(default_type)).otherwise(chosen).alias("invoice_type"),
-    )
-
-
 def normalize_header(headers: DataFrame, clients: DataFrame, accounting_date: Column, default_type: str = "FA") -> DataFrame:
     """Zero keys become null, a blank invoice type the default, due date the accounting date.
 
@@ -685,7 +632,9 @@ def fiscal_number(headers: DataFrame, clients: DataFrame, enabled: bool = True,
     if prefix is not None:
         value = F.concat(F.lit(prefix[:7]), F.col("number_text"))
     else:
-        value = F.concat(F.coalesce("fiscal_category", F.lit("B01")), F.lpad(F.col("number").cast("string"), 8, "0"))
+        # Offices count on their own, so their series keeps equal numbers apart.
+        office_series = F.concat_ws("", F.coalesce("fiscal_category", F.lit("B01")), "source", "series")
+        value = F.concat_ws("-", office_series, F.lpad(F.col("number").cast("string"), 8, "0"))
     return joined.select("invoice_key", value.alias("fiscal_number"))
 
 
@@ -705,32 +654,6 @@ def quote_status(quotes: DataFrame, billed: DataFrame) -> DataFrame:
     return joined.select("quote_id", "total", amount.alias("billed_amount"), state.alias("state"))
 
 
-def link_documents(invoices: DataFrame) -> DataFrame:
-    """Link rows from comma lists of rebilled invoices and of settled quotes.
-
-    ``invoices`` has ``invoice_key`` and optional ``rebilled`` and ``quotes``
-    text columns.
-    """
-    def links(column: str, kind: str) -> DataFrame:
-        return invoices.select(
-            "invoice_key", F.explode(F.split(F.coalesce(F.col(column), F.lit("")), ",")).alias("linked")
-        ).select("invoice_key", F.lit(kind).alias("link_kind"), F.trim("linked").alias("linked")).filter(
-            F.col("linked") != ""
-        )
-
-    return links("rebilled", "rebilled_invoice").unionByName(links("quotes", "quote"))
-
-
-def mark_related(target: DataFrame, updates: DataFrame, key: str, columns: tuple[str, ...]) -> DataFrame:
-    """A new snapshot of ``target`` with ``columns`` taken from ``updates`` where the key matches."""
-    renamed = updates.select(key, *[F.col(c).alias(f"_new_{c}") for c in columns])
-    joined = target.join(renamed, key, "left")
-    return joined.select(
-        *[F.coalesce(F.col(f"_new_{c}"), F.col(c)).alias(c) if c in columns else F.col(c) for c in target.columns]
-    )
-
-
-
 def office_billing_summary(headers: DataFrame) -> DataFrame:
     """Per numbering office and booking day: invoices attempted, accepted and rejected, and amounts billed."""
     accepted = F.col("status") == "accepted"

@@ -8,10 +8,10 @@ the client's own discounts and fiscal category.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from travelbill.functions.codes import norm_code
+from travelbill.functions.codes import is_true, norm_code, normalize_kind
 from travelbill.functions.money import cash_part, percent_of, zero_if_null
 from travelbill.operators.feed import ticket_amounts
 from travelbill.sources.loaders import line_kind, signed
@@ -331,3 +331,107 @@ def charge_schedule_lookup(pairs: DataFrame, schedule: DataFrame) -> DataFrame:
         .unionByName(client_rows.select(*cols))
     )
     return union.filter(F.col("charge_code").isNotNull()).distinct()
+
+
+# Concept of reservation services that name none.
+DEFAULT_CONCEPT = "ASI"
+SERVICE_LINE = "struct<source: string, line_ref: bigint, code: string, kind: string, amount: decimal(19,4), parent_code: string>"
+
+
+def _schedule_per_pair(pairs: DataFrame, schedule: DataFrame) -> DataFrame:
+    """The schedule rows of each (concept, client) pair in one array, which the schedule's size bounds."""
+    rows = charge_schedule_lookup(pairs, schedule).join(
+        normalized_schedule(schedule).select("schedule_id", "default_amount", "auto_calculate"), "schedule_id"
+    )
+    row = F.struct(
+        "schedule_id", "charge_code", "charge_type", "tax_code", "tax_type", "rate", "default_amount", "auto_calculate"
+    )
+    return rows.groupBy("concept", "client_code").agg(F.collect_list(row).alias("schedule"))
+
+
+def _service_line(source: str, ref: Column, code: Column, kind: Column, amount: Column, parent: Column) -> Column:
+    return F.struct(F.lit(source), ref, code, kind, amount.cast(MONEY), parent).cast(SERVICE_LINE)
+
+
+def service_charge_lines(
+    services: DataFrame, source_charges: DataFrame, schedule: DataFrame, clients: DataFrame
+) -> DataFrame:
+    """Invoice lines of each service: its source lines if it has any, else fixed and scheduled ones.
+
+    ``services`` carry their booking's ``client_code``. Fixed lines are the fare,
+    other taxes and VAT. The charge schedule of the service's concept and client
+    adds its charges at their default amount and its taxes, computed from the
+    charges they belong to when the schedule says so; it never repeats a fixed
+    code. ``parent_code`` names the charge a tax or withholding belongs to.
+    """
+    line_type = F.trim("line_type")
+    own = source_charges.filter(F.col("service_id").isNotNull())
+    source = own.join(services.select("service_id"), "service_id", "left_semi").select(
+        "service_id",
+        F.lit("source").alias("source"),
+        F.col("line_id").alias("line_ref"),
+        F.upper(F.trim("code")).alias("code"),
+        line_kind(line_type).alias("kind"),
+        signed(F.col("amount"), line_type).alias("amount"),
+        F.when(line_type.isin("3", "4"), F.upper(F.trim("parent_code"))).alias("parent_code"),
+    )
+
+    unset = F.when(normalize_kind("kind") == "SRV", F.lit(DEFAULT_CONCEPT))
+    lacking = services.join(own.select("service_id"), "service_id", "left_anti").select(
+        "service_id", "fare", "other_tax", "vat",
+        F.coalesce(norm_code("concept"), unset).alias("concept"), norm_code("client_code").alias("client_code"),
+    )
+    categories = clients.select(
+        norm_code("client_code").alias("client_code"), norm_code("fiscal_category").alias("fiscal_category")
+    ).filter(F.col("client_code").isNotNull()).groupBy("client_code").agg(F.min("fiscal_category").alias("fiscal_category"))
+    pairs = lacking.select("concept", "client_code").distinct().join(categories, "client_code", "left")
+    scheduled = _schedule_per_pair(pairs, schedule).select(
+        F.col("concept").alias("s_concept"), F.col("client_code").alias("s_client"), "schedule"
+    )
+    rows = lacking.join(
+        scheduled,
+        F.col("concept").eqNullSafe(F.col("s_concept")) & F.col("client_code").eqNullSafe(F.col("s_client")),
+        "left",
+    )
+
+    none = F.lit(None).cast("string")
+    fixed = F.filter(
+        F.array(
+            *[
+                _service_line("fixed", F.lit(0), F.lit(code), F.lit(kind), zero_if_null(value), F.lit(parent))
+                for code, kind, value, parent in (
+                    ("TAR", "C", "fare", None), ("OTR", "C", "other_tax", None), ("IVA", "I", "vat", "TAR"),
+                )
+            ]
+        ),
+        lambda line: (line["code"] == "TAR") | (line["amount"] >= 0),
+    )
+    entries = F.coalesce("schedule", F.array())
+    charges = F.transform(
+        F.filter(entries, lambda e: e["tax_code"].isNull() & ~e["charge_code"].isin(*FIXED_CODES)),
+        lambda e: _service_line(
+            "schedule", e["schedule_id"], e["charge_code"], e["charge_type"],
+            F.when(e["charge_type"].isin("D", "R"), -zero_if_null(e["default_amount"])).otherwise(zero_if_null(e["default_amount"])),
+            none,
+        ),
+    )
+
+    def base(entry: Column) -> Column:
+        """What the lines of the charge that a tax belongs to come to."""
+        parents = F.filter("charged", lambda line: (line["kind"] == "C") & (line["code"] == entry["charge_code"]))
+        return F.aggregate(parents, F.lit(0).cast(MONEY), lambda total, line: (total + line["amount"]).cast(MONEY))
+
+    taxes = F.transform(
+        F.filter(entries, lambda e: e["tax_code"].isNotNull() & ~e["tax_code"].isin(*FIXED_CODES)),
+        lambda e: _service_line(
+            "schedule", e["schedule_id"], e["tax_code"], e["tax_type"],
+            F.when(
+                (e["tax_type"] == "I") & is_true(e["auto_calculate"]), percent_of(base(e), F.coalesce(e["rate"], F.lit(0)))
+            ).otherwise(F.lit(0)),
+            e["charge_code"],
+        ),
+    )
+    derived = rows.withColumn("charged", F.concat(fixed, charges)).select(
+        "service_id", F.inline(F.concat("charged", taxes))
+    )
+    return source.unionByName(derived)

@@ -869,8 +869,3 @@ OUTPUT_ORDER = {
     "charges": ("booking_id", "ticket_id", "service_id", "seq", "line_id"),
     "payments": ("booking_id", "ticket_id", "service_id", "seq", "payment_id"),
 }
-
-
-def order_outputs(df: DataFrame, kind: str) -> DataFrame:
-    """``df`` sorted for presentation (only at the very end; sorting is a global shuffle)."""
-    return df.orderBy(*[c for c in OUTPUT_ORDER[kind] if c in df.columns])

@@ -1,9 +1,8 @@
 """Fee generation: booking fees, the administrative fee and rule fees.
 
 Rule fees come from a rule table matched against every ticket on eight
-attributes, any of which a rule may leave open. The rule table is master data
-of bounded size; it is broadcast only after its row count has been checked,
-and otherwise joined on its equality keys.
+attributes, any of which a rule may leave open; it is joined on its equality
+keys, and Spark chooses whether to broadcast it.
 """
 
 from __future__ import annotations
@@ -14,14 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from travelbill.functions.codes import is_set, is_true, norm_code, norm_text
-from travelbill.functions.money import money_round, percent_of, zero_if_null
+from travelbill.functions.money import money_round, percent_of, quotient, zero_if_null
 from travelbill.functions.routes import trip_type
 from travelbill.functions.tickets import normalize_ticket_number
 from travelbill.operators.feed import client_master
 from travelbill.sources.schema import MONEY, PCT
 
-# Largest rule or tier table broadcast to every task; above it the join
-# shuffles on its equality keys instead.
 # Keys that the tickets of one billing concept are dealt over.
 CONCEPT_SALTS = 16
 
@@ -228,6 +225,7 @@ def ticket_rule_facts(tickets: DataFrame, bookings: DataFrame) -> DataFrame:
         "pay1_card_code",
         "fare_cash",
         "vat_cash",
+        "other_cash",
     )
 
 
@@ -513,6 +511,63 @@ def dedupe_fees(priced: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
+LOCAL_CURRENCY = "COP"
+
+
+def rates_in_force(fx_rates: DataFrame, as_of: Column) -> DataFrame:
+    """Latest usable rate of each currency (``currency``, ``rate``) up to ``as_of``; corrections win."""
+    usable = fx_rates.filter((F.col("rate") != 0) & (F.col("day") <= F.to_date(as_of)))
+    return usable.groupBy(F.upper(F.trim("currency")).alias("currency")).agg(
+        F.max_by(F.col("rate").cast(MONEY), F.struct("day", "rate_id")).alias("rate")
+    ).filter(F.col("currency") != LOCAL_CURRENCY)
+
+
+def billed_rule_fees(
+    tickets: DataFrame, bookings: DataFrame, rules: DataFrame, fx_rates: DataFrame, as_of: Column
+) -> DataFrame:
+    """Rule fees of ``tickets`` in each ticket's currency, on the side that paid the ticket.
+
+    A price in another currency goes through the local one at the rates in force
+    on ``as_of``; dollar tickets are billed at their booking's own rate where it
+    has one. Without a rate the price stays null. Equal fees of one ticket are
+    one fee, under the lowest line id.
+    """
+    facts = ticket_rule_facts(tickets, bookings)
+    priced = priced_rule_lines(applicable_rule_lines(matched_rules(facts, rules), rules), rules)
+    currencies = rules.select("line_id", norm_code("price_currency").alias("price_currency"))
+    rates = rates_in_force(fx_rates, as_of)
+    own_rates = bookings.select("booking_id", F.col("fx_rate").cast(MONEY).alias("booking_rate"))
+    joined = (
+        priced.join(currencies, "line_id")
+        .join(rates.select(F.col("currency").alias("price_currency"), F.col("rate").alias("from_rate")), "price_currency", "left")
+        .join(rates.select(F.col("currency").alias("currency_key"), F.col("rate").alias("to_rate")), "currency_key", "left")
+        .join(own_rates, "booking_id", "left")
+    )
+    one = F.lit(1).cast(MONEY)
+    from_rate = F.when(F.col("price_currency") == LOCAL_CURRENCY, one).otherwise(F.col("from_rate"))
+    own_rate = F.when((F.col("currency_key") == "USD") & (F.col("booking_rate") != 0), F.col("booking_rate"))
+    to_rate = F.when(F.col("currency_key") == LOCAL_CURRENCY, one).otherwise(F.coalesce(own_rate, "to_rate"))
+    local = F.round(F.col("price") * from_rate, 2).cast(MONEY)
+    differs = F.col("price_currency").isNotNull() & ~F.col("price_currency").eqNullSafe(F.col("currency_key"))
+    cash_paid = zero_if_null("fare_cash") + zero_if_null("vat_cash") + zero_if_null("other_cash")
+    fees = joined.select(
+        "ticket_id",
+        "line_id",
+        F.col("currency_key").alias("currency"),
+        F.when(differs, quotient(local, to_rate)).otherwise(F.col("price")).cast(MONEY).alias("price"),
+        "base_value",
+        "rate",
+        (cash_paid != 0).alias("by_cash"),
+    )
+    cash = F.when(F.col("by_cash") | F.col("price").isNull(), F.col("price")).otherwise(F.lit(0)).cast(MONEY)
+    return (
+        fees.groupBy("ticket_id", "currency", "price", "base_value", "rate", "by_cash")
+        .agg(F.min("line_id").alias("line_id"))
+        .withColumn("cash", cash)
+        .select("ticket_id", "line_id", "currency", "price", "cash", (F.col("price") - F.col("cash")).cast(MONEY).alias("card"))
+    )
+
+
 GENERATED_FEE_COLUMNS = (
     "parent_ticket_id", "fee_source", "fee_ref", "concept", "amount", "vat", "method_id", "description",
 )
@@ -528,6 +583,7 @@ def generate_fees(
     tariff: AdminFeeTariff = AdminFeeTariff(),
     decimals: int = 2,
     truncate: bool = False,
+    vat_rate: float = 19,
 ) -> DataFrame:
     """Generated fee items of billable tickets, each tied to its parent ticket.
 
@@ -556,7 +612,7 @@ def generate_fees(
         F.lit(None).cast("long").alias("fee_ref"),
         F.when(domestic, F.lit(DOMESTIC_ADMIN_FEE)).otherwise(F.lit(INTERNATIONAL_ADMIN_FEE)).alias("concept"),
         F.col("price").alias("amount"),
-        percent_of(F.col("price"), F.when(domestic, F.lit(19)).otherwise(F.lit(19)).cast(PCT)).alias("vat"),
+        percent_of(F.col("price"), F.lit(vat_rate)).alias("vat"),
         F.when(F.col("fee_method_key") == "TC", F.lit(2)).otherwise(F.lit(1)).alias("method_id"),
         F.concat(F.lit("Tarifa administrativa "), F.col("band")).alias("description"),
     )

@@ -117,3 +117,33 @@ def rebalance_payments(lines: DataFrame, payments: DataFrame, key: str = "ticket
     return joined.select(
         *[adjusted.cast(MONEY).alias("amount") if c == "amount" else F.col(c) for c in payments.columns]
     )
+
+
+def reconcile_invoices(tickets: DataFrame, lines: DataFrame, payments: DataFrame) -> DataFrame:
+    """Charged and paid amounts of each invoice and currency, with the gap between them.
+
+    ``tickets`` has ``ticket_id``, ``invoice_key`` and ``currency``; ``lines`` and
+    ``payments`` are those of the tickets, before any rebalancing. Amounts are
+    summed per ticket first, so a large invoice costs no more than its tickets.
+    """
+    charged = lines.groupBy("ticket_id").agg(F.sum("amount").alias("charged"))
+    paid = payments.groupBy("ticket_id").agg(
+        F.sum(F.when(F.col("method_id") == CASH, F.col("amount"))).alias("paid_cash"),
+        F.sum(F.when(F.col("method_id") == CARD, F.col("amount"))).alias("paid_card"),
+        F.lit(True).alias("has_payment"),
+    )
+    sums = {c: F.coalesce(F.sum(c), F.lit(0)).cast(MONEY) for c in ("charged", "paid_cash", "paid_card")}
+    return (
+        tickets.join(charged, "ticket_id", "left")
+        .join(paid, "ticket_id", "left")
+        .groupBy("invoice_key", F.upper(F.trim("currency")).alias("currency"))
+        .agg(
+            F.count(F.lit(1)).alias("tickets"),
+            *[total.alias(c) for c, total in sums.items()],
+            F.count_if(F.col("has_payment").isNull()).alias("unpaid_tickets"),
+        )
+        .select(
+            "invoice_key", "currency", "tickets", *sums,
+            (F.col("charged") - F.col("paid_cash") - F.col("paid_card")).cast(MONEY).alias("gap"), "unpaid_tickets",
+        )
+    )

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from travelbill.functions.codes import is_true, norm_code, normalize_kind
 from travelbill.operators import billing, charges, issue, validate
 from travelbill.operators.feed import (
-    SERVICE,
     billable_item_feed,
     billable_services,
     billable_tickets,
@@ -26,7 +25,7 @@ from travelbill.operators.feed import (
 from travelbill.plans.feed import as_of_column
 from travelbill.session import new_run_dir
 from travelbill.sources.schema import MONEY, PCT
-from travelbill.sources.settings import Settings
+from travelbill.sources.settings import Settings, load_settings, settings_in_force
 from travelbill.sources.tables import Tables
 
 
@@ -40,15 +39,27 @@ def bill_batch(spark: SparkSession, base_dir: str, as_of: dt.datetime | str | No
     return run(spark, base_dir, as_of).headers
 
 
+def stored_settings(spark: SparkSession, base_dir: str) -> Settings:
+    """The deployment's own settings, for :func:`run`."""
+    return load_settings(settings_rows(spark, base_dir))
+
+
+def settings_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Parameter rows in force: the stored ones and the defaults of missing run parameters."""
+    return settings_in_force(Tables(spark, base_dir).settings)
+
+
 def create_invoices(spark: SparkSession, base_dir: str, as_of: dt.datetime | str | None = None) -> DataFrame:
-    """Result of creating each invoice: accepted with its number, or rejected with a message."""
+    """Store the accepted invoices of a run and give each invoice's result: its number, or why it was rejected."""
     result = run(spark, base_dir, as_of)
+    _store(spark, result)
     return billing.invoice_response(result.headers, Tables(spark, base_dir).offices, as_of_column(as_of))
 
 
 def invoice_response(spark: SparkSession, base_dir: str, as_of: dt.datetime | str | None = None) -> DataFrame:
     """Result message of each invoice with the authorisation-expiry warning."""
-    return create_invoices(spark, base_dir, as_of)
+    headers = run(spark, base_dir, as_of).headers
+    return billing.invoice_response(headers, Tables(spark, base_dir).offices, as_of_column(as_of))
 
 
 def assemble_invoices(spark: SparkSession, base_dir: str, as_of: dt.datetime | str | None = None) -> DataFrame:
@@ -64,7 +75,11 @@ def write_invoices(spark: SparkSession, base_dir: str, as_of: dt.datetime | str
     accepted invoices are stored, so a rejected invoice leaves nothing. The
     stored documents are returned.
     """
-    result = run(spark, base_dir, as_of)
+    return spark.read.parquet(f"{_store(spark, run(spark, base_dir, as_of))}/documents")
+
+
+def _store(spark: SparkSession, result: billing.BillingResult) -> str:
+    """Write a run's accepted invoices and its log to a new folder; returns the folder."""
     out = new_run_dir(spark, "invoices")
     accepted = result.headers.filter(F.col("status") == "accepted")
     keys = accepted.select("invoice_key")
@@ -77,7 +92,7 @@ def write_invoices(spark: SparkSession, base_dir: str, as_of: dt.datetime | str
     result.payments.join(item_keys, "item_key", "left_semi").write.mode("overwrite").parquet(f"{out}/payments")
     accepted.write.mode("overwrite").parquet(f"{out}/headers")
     result.log.write.mode("overwrite").parquet(f"{out}/log")
-    return spark.read.parquet(f"{out}/documents")
+    return out
 
 
 def office_billing_summary(spark: SparkSession, base_dir: str, as_of: dt.datetime | str | None = None) -> DataFrame:
@@ -95,10 +110,10 @@ def attempt_log(spark: SparkSession, base_dir: str, as_of: dt.datetime | str | N
 
 
 def settle_queue(spark: SparkSession, base_dir: str, as_of: dt.datetime | str | None = None) -> DataFrame:
-    """Queue rows with the settlement decision of their booking after the run."""
+    """Queue rows that are left after the run."""
     t = Tables(spark, base_dir)
     result = run(spark, base_dir, as_of)
-    return billing.settle_queue(t.booking_queue, result.log, t.air_tickets)
+    return billing.settle_queue(t.booking_queue, result.log)
 
 
 def print_outbox(spark: SparkSession, base_dir: str, as_of: dt.datetime | str | None = None) -> DataFrame:
@@ -125,20 +140,6 @@ def normalize_header(spark: SparkSession, base_dir: str, as_of: dt.datetime | st
     return billing.normalize_header(run(spark, base_dir, as_of).headers, t.client_accounts, as_of_column(as_of))
 
 
-def invoice_type(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Invoice type of each invoice from its last ticket, admin fee or service."""
-    t = Tables(spark, base_dir)
-    feed = billable_item_feed(
-        t.bookings, t.booking_queue, t.air_tickets, t.flight_segments, t.booking_services, t.client_accounts
-    )
-    quotes = t.bookings.select("booking_id", "is_quote")
-    typed = feed.join(quotes, "booking_id", "left").withColumn(
-        "invoice_type",
-        F.when((F.col("kind") == SERVICE) & is_true("is_quote"), F.lit("RM")).otherwise(F.lit("FA")),
-    )
-    return billing.invoice_type(typed)
-
-
 def route_outcomes(spark: SparkSession, base_dir: str, as_of: dt.datetime | str | None = None) -> DataFrame:
     """Accepted or rejected, with the first violation, for every invoice of the run."""
     return run(spark, base_dir, as_of).headers.select("invoice_key", "status", "rule", "message")
@@ -156,15 +157,10 @@ def check_duplicate_number(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def check_suppliers(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Service invoices naming a supplier missing from the hotel supplier directory."""
+    """Service invoices naming a supplier missing from the supplier table."""
     t = Tables(spark, base_dir)
     services = billable_services(t.bookings, t.booking_queue, t.booking_services)
-    return validate.check_suppliers(services.select("invoice_key", "supplier"), billing.known_suppliers(t.booking_services))
-
-
-# Service concepts that only make sense next to a ticket of the same booking:
-# travel insurance.
-NEEDS_PARENT = ("SEG",)
+    return validate.check_suppliers(services.select("invoice_key", "supplier"), t.suppliers.select(F.col("supplier_code").alias("supplier")))
 
 
 def check_parent_service(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -174,7 +170,7 @@ def check_parent_service(spark: SparkSession, base_dir: str) -> DataFrame:
     tickets = billable_tickets(t.bookings, t.booking_queue, t.air_tickets, t.flight_segments, t.client_accounts)
     with_ticket = tickets.select("booking_id").distinct().withColumn("has_parent", F.lit(True))
     items = services.join(with_ticket, "booking_id", "left").select("invoice_key", "concept", "has_parent")
-    return validate.check_parent_service(items, NEEDS_PARENT)
+    return validate.check_parent_service(items, billing.NEEDS_PARENT)
 
 
 def check_item_counts(spark: SparkSession, base_dir: str, ticket_cap: int | None = None) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from travelbill.operators import charges, payments
+from travelbill.operators.feed import billable_tickets
 from travelbill.sources import loaders
 from travelbill.sources.tables import Tables
 
@@ -108,3 +109,22 @@ def charge_schedule_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct charge and tax schedule per (concept, client)."""
     t = Tables(spark, base_dir)
     return charges.charge_schedule_lookup(_pairs(t), t.charge_schedule)
+
+
+def service_charge_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Invoice charge lines of every service."""
+    t = Tables(spark, base_dir)
+    services = t.booking_services.join(t.bookings.select("booking_id", "client_code"), "booking_id", "left")
+    lines = charges.service_charge_lines(services, t.source_charges, t.charge_schedule, t.client_accounts)
+    return lines.select("service_id", "source", "line_ref", "code", "kind", "amount")
+
+
+def invoice_payment_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each pending air invoice charges against what its payments cover, per currency."""
+    t = Tables(spark, base_dir)
+    tickets = billable_tickets(t.bookings, t.booking_queue, t.air_tickets, t.flight_segments, t.client_accounts)
+    return payments.reconcile_invoices(
+        tickets.select("ticket_id", "invoice_key", "currency"),
+        charges.item_charges(tickets, t.source_charges),
+        payments.item_payments(tickets, t.source_payments),
+    )

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from travelbill.operators import fees
 from travelbill.operators.feed import billable_tickets
+from travelbill.plans.feed import as_of_column
 from travelbill.sources.tables import Tables
 
 
@@ -108,6 +111,12 @@ def generate_fees(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def billed_rule_fees(spark: SparkSession, base_dir: str, as_of: dt.datetime | str = "2026-07-01 00:00:00") -> DataFrame:
+    """Rule fees of billable tickets in the ticket's currency, on its cash or card side."""
+    t = Tables(spark, base_dir)
+    tickets = _billable(t).select(*t.air_tickets.columns)
+    return fees.billed_rule_fees(tickets, t.bookings, t.fee_rules, t.fx_rates, as_of_column(as_of))
+
 
 def fee_revenue_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Generated fees of billable tickets per source and concept, with amounts."""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from travelbill.functions.codes import norm_code
+from travelbill.session import new_run_dir
 from travelbill.sources.tables import read_table
 
 CODE_COLUMNS = (
@@ -42,12 +43,11 @@ def split_bookings(bookings: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def read_bookings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Billable bookings of a data folder, read with the declared schema."""
-    kept, _ = split_bookings(read_table(spark, base_dir, "bookings"))
-    return kept
-
+    """Billable bookings of a data folder, read with the declared schema.
 
-def read_bookings_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Bookings of a data folder that cannot be billed, with the reason."""
-    _, quarantine = split_bookings(read_table(spark, base_dir, "bookings"))
-    return quarantine
+    The others are written, with the reason, to a new ``quarantine`` folder under
+    the shared state root.
+    """
+    kept, quarantine = split_bookings(read_table(spark, base_dir, "bookings"))
+    quarantine.write.parquet(f"{new_run_dir(spark, 'quarantine')}/bookings")
+    return kept

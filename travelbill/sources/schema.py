@@ -106,6 +106,12 @@ _DDL = {
         charge_type STRING, charge_order INT, tax_code STRING,
         tax_type STRING, tax_order INT, default_amount DECIMAL(19,4),
         auto_calculate BOOLEAN, rate DECIMAL(8,4)""",
+    "suppliers": """
+        supplier_code STRING, name STRING, tax_id STRING, city STRING""",
+    "fx_rates": """
+        rate_id BIGINT, currency STRING, day DATE, rate DECIMAL(19,4)""",
+    "settings": """
+        setting_id BIGINT, value STRING""",
 }
 
 TABLES = tuple(_DDL)

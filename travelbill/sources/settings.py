@@ -7,7 +7,8 @@ thing a billing run collects to the driver: one row of a few dozen values.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from decimal import Decimal, InvalidOperation
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +27,6 @@ PARAMS = {
     "wait_seconds": Param(901, "int", 5),
     "branches": Param(902, "list", ()),
     "implants": Param(903, "list", ()),
-    "scope_before_cap": Param(426, "flag", False),
     "enrolled_only": Param(525, "flag", False),
     "quote_mode": Param(526, "flag", False),
     "group_by_client": Param(445, "flag", False),
@@ -37,23 +37,22 @@ PARAMS = {
     "emd_value": Param(453, "int", 2),
     "use_ticket_nationality": Param(582, "flag", False),
     "issuing_office_rule": Param(373, "flag", False),
-    "bsp_only": Param(327, "flag", False),
-    "shown_card_type": Param(573, "text", None),
     "force_lodge": Param(608, "flag", False),
     "own_fee_method": Param(609, "flag", False),
     "default_service_concept": Param(496, "text", "ASI"),
     "decimals": Param(33, "int", 2),
-    "auto_calculate": Param(326, "flag", False),
     "truncate": Param(521, "flag", False),
     "admin_fee_on": Param(192, "flag", False),
     "fallback_vat_rate": Param(389, "int", 19),
-    "branch_cost_center": Param(134, "flag", True),
-    "implant_cost_center": Param(137, "flag", True),
-    "fiscal_numbers": Param(232, "flag", False),
-    "print_automatic": Param(394, "flag", False),
-    "print_manual": Param(395, "flag", False),
-    "einvoice": Param(306, "flag", False),
     "ticket_cap": Param(444, "int", 9999),
+    # Agency-wide administrative fees: domestic one way and return, then
+    # international by fare band.
+    "fee_one_way": Param(61, "money", None),
+    "fee_return": Param(62, "money", None),
+    "fee_to_300": Param(67, "money", None),
+    "fee_to_500": Param(68, "money", None),
+    "fee_to_800": Param(69, "money", None),
+    "fee_above": Param(70, "money", None),
 }
 
 # Rows every installation starts with: job enabled, 5 seconds between polls,
@@ -69,7 +68,6 @@ class Settings:
     wait_seconds: int = 5
     branches: tuple = ()
     implants: tuple = ()
-    scope_before_cap: bool = False
     enrolled_only: bool = False
     quote_mode: bool = False
     group_by_client: bool = False
@@ -80,25 +78,20 @@ class Settings:
     emd_value: int = 2
     use_ticket_nationality: bool = False
     issuing_office_rule: bool = False
-    bsp_only: bool = False
-    shown_card_type: str | None = None
     force_lodge: bool = False
     own_fee_method: bool = False
     default_service_concept: str = "ASI"
     decimals: int = 2
-    auto_calculate: bool = False
     truncate: bool = False
     admin_fee_on: bool = False
     fallback_vat_rate: int = 19
-    branch_cost_center: bool = True
-    implant_cost_center: bool = True
-    fiscal_numbers: bool = False
-    print_automatic: bool = False
-    print_manual: bool = False
-    einvoice: bool = False
     ticket_cap: int = 9999
-    vat_tolerance: float = 2.0
-    extra: dict = field(default_factory=dict, compare=False)
+    fee_one_way: Decimal | None = None
+    fee_return: Decimal | None = None
+    fee_to_300: Decimal | None = None
+    fee_to_500: Decimal | None = None
+    fee_to_800: Decimal | None = None
+    fee_above: Decimal | None = None
 
     @classmethod
     def from_values(cls, values: dict[int, str | None]) -> "Settings":
@@ -121,6 +114,11 @@ def _parse(raw: str | None, param: Param):
             return int(text)
         except ValueError:
             return param.default
+    if param.kind == "money":
+        try:
+            return Decimal(text)
+        except InvalidOperation:
+            return param.default
     if param.kind == "list":
         return tuple(part.strip().upper() for part in text.split(",") if part.strip())
     return text or param.default
@@ -129,11 +127,11 @@ def _parse(raw: str | None, param: Param):
 def settings_frame(rows: DataFrame) -> DataFrame:
     """One row with one text column per known parameter (``p<id>``), null when absent.
 
-    ``rows`` has columns ``id`` and ``value``; when an id repeats the
+    ``rows`` has columns ``setting_id`` and ``value``; when an id repeats the
     greatest value wins, so the result does not depend on row order.
     """
     ids = sorted({p.ident for p in PARAMS.values()})
-    known = rows.select(F.col("id").cast("int").alias("id"), F.col("value").cast("string").alias("value")).filter(
+    known = rows.select(F.col("setting_id").cast("int").alias("id"), F.col("value").cast("string").alias("value")).filter(
         F.col("id").isin(*ids)
     )
     return known.groupBy().pivot("id", ids).agg(F.max("value")).select(
@@ -148,15 +146,25 @@ def load_settings(rows: DataFrame) -> Settings:
     return Settings.from_values(values)
 
 
-def seed_missing(target: DataFrame, defaults: DataFrame, key: str = "id") -> DataFrame:
+def seed_missing(target: DataFrame, defaults: DataFrame, key: str = "setting_id") -> DataFrame:
     """``target`` plus the ``defaults`` rows whose key it lacks; existing rows are never changed."""
     missing = defaults.join(target.select(key), key, "left_anti")
     return target.unionByName(missing.select(*target.columns))
 
 
 def seed_rows(spark) -> DataFrame:
-    """The default parameter rows as a DataFrame (``id``, ``value``)."""
-    return spark.createDataFrame(list(SEED_ROWS), "id int, value string")
+    """The default parameter rows as a DataFrame (``setting_id``, ``value``)."""
+    return spark.createDataFrame(list(SEED_ROWS), "setting_id long, value string")
+
+
+def settings_in_force(rows: DataFrame) -> DataFrame:
+    """Every stored parameter row with its value trimmed, plus the default rows that are missing.
+
+    ``is_default`` marks the added ones. A stored row counts even when its value is empty.
+    """
+    stored = rows.select("setting_id", F.trim("value").alias("value"), F.lit(False).alias("is_default"))
+    return seed_missing(stored, seed_rows(rows.sparkSession).withColumn("is_default", F.lit(True)))
 
 
-__all__ = ["PARAMS", "SEED_ROWS", "Settings", "load_settings", "seed_missing", "seed_rows", "settings_frame"]
+__all__ = ["PARAMS", "SEED_ROWS", "Settings", "load_settings", "seed_missing", "seed_rows", "settings_frame",
+           "settings_in_force"]

@@ -78,3 +78,15 @@ class Tables:
     @cached_property
     def charge_schedule(self) -> DataFrame:
         return read_table(self.spark, self.base_dir, "charge_schedule")
+
+    @cached_property
+    def suppliers(self) -> DataFrame:
+        return read_table(self.spark, self.base_dir, "suppliers")
+
+    @cached_property
+    def fx_rates(self) -> DataFrame:
+        return read_table(self.spark, self.base_dir, "fx_rates")
+
+    @cached_property
+    def settings(self) -> DataFrame:
+        return read_table(self.spark, self.base_dir, "settings")
