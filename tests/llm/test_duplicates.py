@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from travelbill.llm import near_duplicates, repeats
@@ -70,3 +72,32 @@ def test_near_duplicate_classes(spark):
     assert all(r.row == "x" and r.text == texts[r.doc_id] for r in kept.collect())
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(got.values()))
     assert near_duplicates.near_duplicate_classes(table(spark, texts).limit(0)).count() == 0
+
+
+def weighted_classes(texts, similarity=near_duplicates.SIMILARITY):
+    """Classes by comparing all texts with each other."""
+    found = list(near_duplicates.shingles_of(pa.array(texts)))
+    low = np.uint64((1 << near_duplicates.FREQUENCY_BITS) - 1)
+    held = np.concatenate([np.unique(s[1] & low) for s in found]).astype(int)
+    factors = near_duplicates.rarity(np.bincount(held, minlength=int(low) + 1), len(texts))
+    sets = [(h, near_duplicates.weights(h, n, factors)) for _, h, n in found]
+    classes = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if classes[i] != classes[j] and near_duplicates.weighted_jaccard(sets[i], sets[j]) >= similarity:
+                low, high = sorted((classes[i], classes[j]))
+                classes = [low if c == high else c for c in classes]
+    return classes
+
+
+def test_near_copies_among_texts_with_the_same_boilerplate(spark):
+    rng = random.Random(9)
+    say = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    boilerplate = say(180)
+    texts = [boilerplate + say(30) for _ in range(150)]
+    texts += [t[:190] + say(20) for t in texts[:60]]
+    texts = [" ".join(t) for t in texts]
+    want = weighted_classes(texts)
+    assert len(set(want)) == 150
+    got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(table(spark, texts)).collect()}
+    assert [got[i] for i in range(len(texts))] == want

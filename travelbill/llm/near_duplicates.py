@@ -6,7 +6,9 @@ weighted Jaccard similarity says; texts that agree on a whole band of draws meet
 in a bucket. Copies are folded into one text first. In a bucket every text is
 compared with a hub, the text that meets the most others, and not with all:
 what is linked to the hub is one class already. Buckets that still hold several
-classes get further hubs until a round links nothing new.
+classes get further hubs until a round links nothing new. Hubs alone miss links
+between texts that are not like any hub. So all texts of buckets that still hold
+several classes then meet by their rarest shingles, which finds every such link.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
@@ -34,6 +37,10 @@ FREQUENCY_BITS = 18
 # How much more the rarest shingle weighs than one in every text. A large group of
 # near copies makes what they share frequent, which must not drown it.
 RARE_BONUS = 0.1
+# Shingles of more texts than this are ordered by how many have them.
+COMMON_TEXTS = 20
+# Sums of weights may differ by this share with the order they are added in.
+ROUNDING = 1e-4
 FAN_IN = 64
 SLICE = 4 << 20
 
@@ -200,6 +207,81 @@ def _verified(pairs: DataFrame, sets: DataFrame, factors, similarity: float) ->
     return pairs.select(*columns).mapInArrow(compare, "node binary, hub binary")
 
 
+def _exploded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each shingle of each (node, hashes)."""
+    for batch in batches:
+        for start, stop in slices(batch.column(1), SLICE):
+            hashes = batch.column(1)[start:stop]
+            sizes = pc.binary_length(hashes).to_numpy() // 4
+            found = np.frombuffer(b"".join(hashes.to_pylist()), np.int32)
+            nodes = batch.column(0)[start:stop].take(pa.array(np.repeat(np.arange(stop - start), sizes)))
+            yield pa.RecordBatch.from_arrays([nodes, pa.array(found)], names=["node", "shingle"])
+
+
+def rare_first(hashes: np.ndarray, own: np.ndarray, common: np.ndarray, texts: np.ndarray, similarity: float) -> tuple[np.ndarray, ...]:
+    """The shingles of which a text shares at least one with every text so similar.
+
+    All texts order their shingles alike: those not in ``common`` first, then by the
+    number of texts that have them. Returns the shingles' places and the weight from
+    each one on. What comes later weighs too little to be all that two texts share.
+    """
+    held = np.zeros(len(hashes), np.int64)
+    held[np.searchsorted(hashes, common)] = texts
+    order = np.lexsort((hashes, held))
+    rest = np.cumsum(own[order][::-1], dtype=np.float64)[::-1]
+    n = np.count_nonzero(rest * (1 + ROUNDING) >= similarity * rest[0])
+    return order[:n], rest[:n]
+
+
+def _candidates(members: DataFrame, sets: DataFrame, factors, similarity: float) -> DataFrame:
+    """All (node, hub) pairs of different classes that can be similar enough.
+
+    ``members`` has node and class. Two texts meet at the first shingle they share.
+    They are a pair if the weight of what follows in both suffices, so texts that
+    share no more than a common passage are none. Classes meet before their texts
+    do, as texts of one class need no comparison.
+    """
+    sets = cut_lineage(sets.join(members, "node"))
+    shingles = sets.select("node", "hashes").mapInArrow(_exploded, "node binary, shingle int")
+    common = cut_lineage(shingles.groupBy("shingle").agg(F.count("*").alias("texts")).filter(F.col("texts") > COMMON_TEXTS))
+    held = shingles.join(common, "shingle").groupBy("node").agg(F.collect_list("shingle").alias("common"), F.collect_list("texts").alias("texts"))
+    share = similarity / (1 + similarity)  # of the weight of both texts that they must have in common
+
+    def order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, places, spares, totals, firsts = [], [], [], [], []
+            for i, (hashes, counts, common, texts) in enumerate(zip(*batch.columns[2:])):
+                hashes = np.frombuffer(hashes.as_buffer(), np.uint32)
+                own = weights(hashes.astype(np.uint64), np.frombuffer(counts.as_buffer(), np.uint16), factors.value)
+                known = [np.array(v.values if v.is_valid else [], np.int64) for v in (common, texts)]
+                at, rest = rare_first(hashes, own, known[0].astype(np.int32).view(np.uint32), known[1], similarity)
+                rows.append(np.full(len(at), i))
+                places.append(hashes[at].view(np.int32))
+                spares.append(rest * (1 + ROUNDING) - share * rest[0])
+                totals.append(np.full(len(at), share * rest[0]))
+                firsts.append(spares[-1] >= totals[-1])
+            if rows:
+                taken = pa.array(np.concatenate(rows))
+                made = [pa.array(np.concatenate(c)) for c in (places, spares, totals, firsts)]
+                names = ["node", "class", "shingle", "spare", "need", "smaller"]
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(taken), batch.column(1).take(taken), *made], names=names)
+
+    schema = "node binary, class binary, shingle int, spare double, need double, smaller boolean"
+    columns = ["node", "class", "hashes", "counts", "common", "texts"]
+    texts = cut_lineage(sets.join(held, "node", "left").select(*columns).mapInArrow(order, schema))
+    groups = texts.groupBy("shingle", "class").agg(F.max("spare").alias("spare"), F.min("need").alias("need"), F.max("smaller").alias("smaller"))
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.withColumnsRenamed({c: f"{name}_{c}" for c in ("node", "class", "spare", "need")}).drop("smaller")
+
+    # The lighter text of a pair has the shared shingle among its very first.
+    enough = (F.col("a_spare") >= F.col("b_need")) & (F.col("b_spare") >= F.col("a_need"))
+    met = side(groups.filter("smaller"), "a").join(side(groups, "b"), "shingle").filter(enough & (F.col("a_class") != F.col("b_class")))
+    met = met.select("shingle", "a_class", "b_class")
+    pairs = met.join(side(texts.filter("smaller"), "a"), ["shingle", "a_class"]).join(side(texts, "b"), ["shingle", "b_class"]).filter(enough)
+    return pairs.select(F.least("a_node", "b_node").alias("node"), F.greatest("a_node", "b_node").alias("hub")).distinct()
+
+
 def connected(links: DataFrame) -> DataFrame:
     """Classes of linked nodes as (node, class), the class being its smallest node.
 
@@ -255,6 +337,15 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY)
         done = classes.select(F.col("node").alias("done"), F.col("class").alias("done_class"))
         left = left.join(done, "done", "left").filter(F.col("class") != F.coalesce("done_class", "done"))
         open_buckets = cut_lineage(left.select("bucket", "node", "degree", "class"))
+    # Texts that left a bucket can still be like others in it, so all of them count here.
+    members = met.select("bucket", "node")
+    members = members.join(classes, "node", "left") if classes is not None else members.withColumn("class", F.lit(None).cast("binary"))
+    members = members.withColumn("class", F.coalesce("class", "node"))
+    mixed = members.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).filter("low < high")
+    members = cut_lineage(members.join(mixed, "bucket", "left_semi").select("node", "class").distinct())
+    new = cut_lineage(_verified(_candidates(members, sets, factors, similarity), sets, factors, similarity))
+    if new.limit(1).count():
+        classes = connected(new if links is None else links.union(new))
     named = nodes.select("node", "doc_id")
     if classes is not None:
         named = named.join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
