@@ -101,3 +101,19 @@ def test_near_copies_among_texts_with_the_same_boilerplate(spark):
     assert len(set(want)) == 150
     got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(table(spark, texts)).collect()}
     assert [got[i] for i in range(len(texts))] == want
+
+
+def test_chains_of_edited_versions_stay_whole(spark):
+    rng = random.Random(10)
+    say = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    texts = []
+    for _ in range(12):
+        version = say(200)
+        for _ in range(30):
+            texts.append(" ".join(version))
+            at = rng.randrange(185)
+            version = version[:at] + say(13) + version[at + 13 :]
+    want = weighted_classes(texts)
+    assert len(set(want)) == 12
+    got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(table(spark, texts)).collect()}
+    assert [got[i] for i in range(len(texts))] == want

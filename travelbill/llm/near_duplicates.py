@@ -285,14 +285,15 @@ def _candidates(members: DataFrame, sets: DataFrame, factors, similarity: float)
 def connected(links: DataFrame) -> DataFrame:
     """Classes of linked nodes as (node, class), the class being its smallest node.
 
-    Every round takes the smallest class among a node's neighbours and then that
-    class's own class, so long chains shrink by halves.
+    Every round moves a whole class to the smallest class next to any of its nodes
+    and then to that class's own class, so long chains shrink by halves.
     """
     edges = cut_lineage(links.select("node", "hub").union(links.select("hub", "node")).distinct())
     classes = cut_lineage(edges.groupBy("node").agg(F.least(F.min("hub"), F.first("node")).alias("class")))
     while True:
         near = edges.join(classes.select(F.col("node").alias("hub"), "class"), "hub").groupBy("node").agg(F.min("class").alias("near"))
-        lower = classes.join(near, "node").select("node", "class", F.least("class", "near").alias("new"))
+        lowest = classes.join(near, "node").groupBy("class").agg(F.least("class", F.min("near")).alias("new"))
+        lower = classes.join(lowest, "class")
         above = classes.select(F.col("node").alias("new"), F.col("class").alias("top"))
         moved = cut_lineage(lower.join(above, "new", "left").select("node", "class", F.least("new", "top").alias("new")))
         changed = moved.filter(F.col("new") != F.col("class")).limit(1).count()
