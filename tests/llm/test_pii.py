@@ -56,6 +56,22 @@ def test_disguises_map_back_to_the_source():
     assert found("x" * 300_000 + "5" * 200_000) == []
 
 
+def test_mixed_disguises_and_other_languages():
+    for address in (
+        "ann [at] mail dot org", "ann@mail dot org", "ann at mail (dot) org", "ann (at) mail.org", "ann@mail dot co dot uk",
+        "ann at mail punkt de", "ann [ät] mail punkt de", "ann arobase mail point fr", "ann@mail point fr", "ann arroba mail punto es",
+    ):
+        assert found(f"x: {address}, y") == [("email", address)]
+    for number in (
+        "plus vier neun drei null eins zwei fünf sechs sieben acht",
+        "plus trois trois un deux quatre cinq six sept huit neuf zéro",
+        "más tres cuatro uno dos cinco seis siete ocho nueve cero",
+    ):
+        assert found(f"x: {number}, y") == [("phone", number)]
+    assert found("look at this point in time, at mail.org") == []
+    assert found("mails from ann@mail.org point to it") == [("email", "ann@mail.org")]
+
+
 def test_rows_and_redaction(spark):
     texts = ["mail a@b.cd, +49 (30) 1234-567!", None, "", "4111 1111 1111 1111", "ann [at] b.cd"]
     rows = spark.createDataFrame([(i, t, "s") for i, t in enumerate(texts)] * 2, "doc_id long, text string, spans string")

@@ -69,20 +69,32 @@ def plain_spans(text: str) -> list[Span]:
 _LOOKALIKES = dict(
     zip("аеорсухіјѕԁһԛԝАВЕКМНОРСТУХІЈЅαοινρΑΒΕΖΗΙΚΜΝΟΡΤΥΧ", "aeopcyxijsdhqwABEKMHOPCTYXIJSaoivpABEZHIKMNOPTYX", strict=True)
 ) | {chr(0xFEE0 + c): chr(c) for c in range(33, 127)}
-_DIGITS = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6", "seven": "7", "eight": "8", "nine": "9"}
+# Spelled digits in English, German, French and Spanish.
+_DIGITS = {
+    word: str(digit)
+    for digit, words in enumerate((
+        "zero oh null zéro cero", "one eins un une uno una", "two zwei zwo deux dos", "three drei trois tres",
+        "four vier quatre cuatro", "five fünf fuenf cinq cinco", "six sechs seis", "seven sieben sept siete",
+        "eight acht huit ocho", "nine neun neuf nueve",
+    ))
+    for word in words.split()
+}
 
 _DIGIT_WORD = "(?:" + "|".join(_DIGITS) + ")"
-_SPELLED = re.compile(rf"\b(?:plus[ -]+)?{_DIGIT_WORD}(?:[ -]+{_DIGIT_WORD})+\b", re.I)
-_DIGIT_OR_PLUS = re.compile(rf"plus|{_DIGIT_WORD}", re.I)
+_SPELLED = re.compile(rf"\b(?:(?:plus|más|mas)[ -]+)?{_DIGIT_WORD}(?:[ -]+{_DIGIT_WORD})+\b", re.I)
+_WORD = re.compile(r"\w+")
+_AT, _DOT = "at|ät|arobase|arobas|arroba", "dot|punkt|point|punto"
 _OPEN, _SHUT = r"\s{0,3}[\[({<]\s{0,3}", r"\s{0,3}[\])}>]\s{0,3}"
-_BRACKETED = re.compile(rf"{_OPEN}(at|dot|@|\.){_SHUT}", re.I)
-# Bare words count only together: "name at host dot com".
-_WORDS = re.compile(r"(?<=[a-z0-9])( at )[a-z0-9-]+(?:(?: dot |\.)[a-z0-9-]+)*( dot )[a-z0-9-]+", re.I)
-_BARE = re.compile(" (at|dot) ", re.I)
-_SIGNS = {"at": "@", "@": "@", "dot": ".", ".": "."}
+_BRACKETED = re.compile(rf"{_OPEN}(?:({_AT}|@)|(?:{_DOT}|\.)){_SHUT}", re.I)
+# Bare words count only in an address with another sign: "name at host dot com".
+_ANY_AT = rf"(?:{_OPEN}(?:{_AT}|@){_SHUT}| (?:{_AT}) |@)"
+_ANY_DOT = rf"(?:{_OPEN}(?:{_DOT}|\.){_SHUT}| (?:{_DOT}) |\.)"
+_ADDRESS = re.compile(rf"(?<=[a-z0-9])({_ANY_AT})[a-z0-9-]+((?:{_ANY_DOT}[a-z0-9-]+)+)", re.I)
+_BARE = re.compile(rf" (?:({_AT})|(?:{_DOT})) ", re.I)
+_HIDDEN_DOT = re.compile(rf"{_OPEN}(?:{_DOT}|\.){_SHUT}| (?:{_DOT}) ", re.I)
 
 _DISGUISED = re.compile(
-    rf"[{re.escape(''.join(_LOOKALIKES))}]|[\[({{<]\s{{0,3}}(?:at|dot|@|\.)\s{{0,3}}[\])}}>]| dot |\b{_DIGIT_WORD}[ -]+{_DIGIT_WORD}[ -]", re.I
+    rf"[{re.escape(''.join(_LOOKALIKES))}]|[\[({{<]\s{{0,3}}(?:{_AT}|{_DOT}|@|\.)\s{{0,3}}[\])}}>]| (?:{_DOT}) |\b{_DIGIT_WORD}[ -]+{_DIGIT_WORD}[ -]", re.I
 )
 
 Edit = tuple[int, int, str]
@@ -97,15 +109,19 @@ def _lookalikes(text: str) -> Iterator[Edit]:
 def _spelled_digits(text: str) -> Iterator[Edit]:
     for run in _SPELLED.finditer(text):
         end = run.start()
-        for word in _DIGIT_OR_PLUS.finditer(text, *run.span()):
+        for word in _WORD.finditer(text, *run.span()):
             yield end, word.end(), _DIGITS.get(word[0].lower(), "+")
             end = word.end()
 
 
 def _signs(text: str) -> Iterator[Edit]:
-    edits = {found.span(): _SIGNS[found[1].lower()] for found in _BRACKETED.finditer(text)}
-    for run in _WORDS.finditer(text):
-        edits |= {found.span(): _SIGNS[found[1].lower()] for found in _BARE.finditer(text, run.start(), run.end())}
+    edits = {found.span(): "@" if found[1] else "." for found in _BRACKETED.finditer(text)}
+    for run in _ADDRESS.finditer(text):
+        first = _HIDDEN_DOT.search(run[2])
+        # "look at mail.org" is no address, nor is "at this point in"; a plain address ends where it ends.
+        if not first or (run[1] == "@" and run[2][0] == ".") or (run[1].lower() == " at " and first[0].lower() == " point "):
+            continue
+        edits |= {found.span(): "@" if found[1] else "." for found in _BARE.finditer(text, run.start(), run.end())}
     end = 0
     for (start, stop), sign in sorted(edits.items()):
         if start >= end:
