@@ -25,6 +25,8 @@ TEXTS = [
     "tab\tnext\u00a0wide\u3000space",
     "Über Straße éa e\u0301a 123 4.5 <|endoftext|>",
     "x\x1cy \n z",
+    "one <|endoftext|> two",
+    "<|endoftext|>",
     "long " * 9000,
     "The cat sat.\nThe cat  sat on it's mat!",
 ]
@@ -36,7 +38,6 @@ def docs(spark, texts=TEXTS):
 
 def plain_ids(name, text):
     tokenizer = Tokenizer.from_file(tokenizer_path(name))
-    tokenizer.encode_special_tokens = True
     return tokenizer.encode(text or "", add_special_tokens=False).ids + [2]
 
 

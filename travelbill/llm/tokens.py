@@ -10,6 +10,7 @@ ids of encoding each text whole, several times faster.
 from __future__ import annotations
 
 import os
+import re
 import string
 from array import array
 from collections.abc import Iterator
@@ -65,7 +66,10 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        # Added tokens count wherever they stand, so a text with one is encoded whole.
+        added = "|".join(re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values() if t.content)
+        self.added = re.compile(added or "(?!)", re.I)
+        self.whole = f"{_OTHER_SPACE}|(?i:{added})" if added else _OTHER_SPACE
         self.merges = self.tokenizer.model
         self.drops_spaces = drops_spaces
         size = self.tokenizer.get_vocab_size(with_added_tokens=True)
@@ -90,6 +94,8 @@ class WordTokenizer:
         """Ids of a word that is not in the table yet."""
         known = self.known
         letters = word.rstrip(string.punctuation)
+        if self.added.search(word):
+            return array(self.dtype.char, self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
         if len(letters) < len(word) and letters[-1:].isalpha():  # letters end where marks begin
             marks = word[len(letters) :]
             found = (known.get(letters) or self._word(letters)) + (known.get(marks) or self._word(marks))
@@ -104,13 +110,13 @@ class WordTokenizer:
     def _words(self, texts: pa.Array) -> pa.ListArray:
         mark = next(c for c in map(chr, range(0xFDD0, 0xFDF0)) if not pc.any(pc.match_substring(texts, c)).as_py())
         if self.drops_spaces:
-            texts = pc.ascii_lower(texts)  # as the tokenizer would
-            cut = pc.replace_substring(pc.replace_substring(texts, "\n", mark), " ", mark)
+            lower = pc.ascii_lower(texts)  # as the tokenizer would
+            cut = pc.replace_substring(pc.replace_substring(lower, "\n", mark), " ", mark)
         elif pc.any(pc.match_substring_regex(texts, "[ \n][ \n]")).as_py():
             cut = pc.replace_substring_regex(texts, "([^ \n])([ \n])", rf"\1{mark}\2")
         else:
             cut = pc.replace_substring(pc.replace_substring(texts, " ", mark + " "), "\n", mark + "\n")
-        return pc.split_pattern(pc.if_else(pc.match_substring_regex(texts, _OTHER_SPACE), texts, cut), mark)
+        return pc.split_pattern(pc.if_else(pc.match_substring_regex(texts, self.whole), texts, cut), mark)
 
     def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, each closed by the end id, and where each
