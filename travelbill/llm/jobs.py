@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from travelbill.llm import main_text, overlap, packing, pii, repeats, token_files, toxicity, urls, vectors
+from travelbill.llm import byte_pairs, main_text, overlap, packing, pii, repeats, token_files, toxicity, urls, vectors
 from travelbill.llm.near_duplicates import near_duplicate_classes
 from travelbill.llm.tokens import tokenizer_path
 from travelbill.session import new_run_dir
@@ -124,3 +124,16 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def byte_pair_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Byte-pair ids of every document, and what they decode to."""
+    ranks = tokenizer_path("byte_bpe_50k.tiktoken")
+    encoded = byte_pairs.encode_texts(table(spark, folder, "documents").select("doc_id", "text"), ranks)
+    decoded = byte_pairs.decode_ids(encoded.select("doc_id", "ids"), ranks)
+    return decoded.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
