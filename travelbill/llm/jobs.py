@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from travelbill.llm import byte_pairs, main_text, overlap, packing, pii, repeats, token_files, toxicity, urls, vectors
 from travelbill.llm.near_duplicates import near_duplicate_classes
 from travelbill.llm.tokens import tokenizer_path
+from travelbill.llm.turns import digests, repair
+from travelbill.llm.whitening import fit_whitening, whiten
 from travelbill.session import new_run_dir
 
 # Verdicts for hosts and paths of the crawl; the longest rule that fits wins.
@@ -137,3 +139,46 @@ def byte_pair_ids(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def repaired_conversations(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults, cheapest edits and a digest of the repaired turns of ``conversations``
+    (conv_id); those without any row in ``turns`` have zeros and nothing repaired."""
+    summary, repaired = repair(turns)
+    found = (
+        conversations.select("conv_id").distinct()
+        .join(summary, "conv_id", "left").join(digests(repaired), "conv_id", "left")
+    )
+    nothing = F.sha2(F.lit("").cast("binary"), 256)
+    counts = [F.coalesce(name, F.lit(0)).alias(name) for name in ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")]
+    return found.select(
+        "conv_id", *counts, F.coalesce("audit", F.lit("")).alias("audit"), F.coalesce("repaired_sha256", nothing).alias("repaired_sha256")
+    )
+
+
+# Components become whole numbers of this many to one, moved up so that most are positive.
+GRID, SHIFT, GRID_LIMIT = 64, 1_000_000, 1 << 60
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on up to 16 whitened components: one row for each."""
+    given = table(spark, folder, "embeddings").select("vec_id", "embedding")
+    finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < F.lit(float("inf"))))
+    whole = lambda x: F.greatest(F.lit(-GRID_LIMIT), F.least(F.lit(GRID_LIMIT), F.floor(GRID * x.cast("double")))) + SHIFT
+    vectors = given.filter(finite).select("vec_id", F.transform("embedding", whole).alias("vector"))
+    fitted = fit_whitening(vectors, 16)
+    columns = (
+        "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+    )
+    if fitted is None:
+        return spark.createDataFrame([], columns)
+    shares = F.array(*[F.lit(float(v / fitted.total_variance)) for v in fitted.variances])
+    return whiten(vectors, fitted).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(fitted.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        shares[F.col("at")].alias("explained"),
+        F.lit(fitted.identity_error).alias("identity_error"),
+    )
