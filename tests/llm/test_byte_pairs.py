@@ -6,6 +6,7 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -22,7 +23,7 @@ CASES = [*RUNS, *SPACES, *WORDS]
 def both(request):
     ranks = byte_pairs.read_ranks(tokenizer_path(request.param))
     library = tiktoken.Encoding("test", pat_str=byte_pairs.PIECES.pattern, mergeable_ranks=ranks, special_tokens={})
-    return byte_pairs.TextEncoder(byte_pairs.BytePairs(ranks)), library
+    return byte_pairs.ByteWords(byte_pairs.BytePairs(ranks)), library
 
 
 def test_ids_equal_the_library_and_decode_back(both, monkeypatch):
@@ -32,7 +33,7 @@ def test_ids_equal_the_library_and_decode_back(both, monkeypatch):
     letters = ["ab", "thein ", "aeiou \n", "abcdefghijklmnopqrstuvwxyz", "éèü ", "=-_*'s "]
     drawn = ["".join(draw.choices(some, k=draw.randint(1, 200))) for some in letters for _ in range(60)]
     for text in [*CASES, *drawn, " ".join(drawn)]:
-        ids = np.frombuffer(ours.encode(text), "<u4")
+        ids = np.frombuffer(ours.packed(pa.array([text]))[0].as_py(), "<u4")
         assert ids.tolist() == library.encode_ordinary(text)
         assert ours.pairs.decode(ids) == text.encode()
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import base64
 import re
-import string
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -24,24 +24,22 @@ import regex
 from pyspark.sql import DataFrame
 
 from travelbill.llm.common import worker_tables
-from travelbill.llm.tokens import slices
+from travelbill.llm.tokens import OTHER_SPACE, WordTokenizer, slices
 
 # The pieces of a text that are encoded separately, as the public rank files ask for.
 PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 # A piece always ends between a letter and a blank, so long texts may be cut there.
 CUT = regex.compile(r"\p{L}(?= \p{L})")
 CUT_CHARS = 1 << 20
-INNER_BLANK = re.compile(r"\s (?:\s|\Z)")
-
-# Words, pieces and parts of pieces that a worker remembers, at some 200 bytes each;
-# of words and pieces up to twice as many.
-KNOWN_WORDS = 700_000
-KNOWN_PIECES = 100_000
-KNOWN_HALVES = 300_000
-KNOWN_SEAMS = 300_000
+
+# Words and parts of words that a worker remembers, at some 150 bytes each.
+KNOWN_WORDS = 500_000
+KNOWN_HALVES = 200_000
+KNOWN_SEAMS = 200_000
 HALF_BYTES = 8
 
 LEAF_IDS = 4096
+SLICE_BYTES = 10 << 20
 UNRANKED = 1 << 32
 
 
@@ -136,88 +134,69 @@ class BytePairs:
         return self.decode(ids[:half]) + self.decode(ids[half:])
 
 
-class Known(dict):
-    """Packed ids of the strings met lately: little-endian 32-bit numbers."""
-
-    def __init__(self, most: int, encode: Callable[[str], bytes]):
-        self.most = most
-        self.encode = encode
-        self.older: dict[str, bytes] = {}
-
-    def __missing__(self, text: str) -> bytes:
-        ids = self.older.get(text)
-        if ids is None:
-            ids = self.encode(text)
-            if len(text) > 100:
-                return ids
-        if len(self) >= self.most:
-            self.older = dict(self)
-            self.clear()
-        self[text] = ids
-        return ids
-
+class ByteWords(WordTokenizer):
+    """Encodes slices of texts by ranks: each distinct word of a slice only once."""
 
-class TextEncoder:
-    """Encodes whole texts: each distinct word, with the blank before it, only once."""
+    added = re.compile("(?!)")
+    whole = OTHER_SPACE
+    drops_spaces = False
+    table_words = KNOWN_WORDS
 
     def __init__(self, pairs: BytePairs):
         self.pairs = pairs
-        self.packed = [rank.to_bytes(4, "little") for rank in range(max(pairs.tokens) + 1)]
-        self.pieces = Known(KNOWN_PIECES, self.piece)
-        self.words = Known(KNOWN_WORDS, self.word)
-
-    def piece(self, piece: str) -> bytes:
-        return b"".join([self.packed[i] for i in self.pairs.encode_piece(piece.encode())])
-
-    def word(self, word: str) -> bytes:
-        """Ids of a word after a blank. What ends in marks shares the ids of its letters."""
-        letters = word.rstrip(string.punctuation)
-        if letters == word or not letters:
-            return self.piece(" " + word) if word.isalpha() else self.whole(" " + word)
-        return self.words[letters] + self.pieces[word[len(letters) :]]
-
-    def whole(self, text: str) -> bytes:
-        return b"".join(map(self.pieces.__getitem__, PIECES.findall(text)))
-
-    def encode(self, text: str) -> bytes:
-        """A blank always starts a new piece, but within longer white space. Only
-        stretches of about a million characters are cut at a time."""
-        done = []
+        self.dtype = np.dtype("H" if max(pairs.tokens) < 1 << 16 else "I")
+        self.known: dict[str, bytes] = {}
+
+    def _encoded(self, word: str) -> bytes:
+        """Ids of a word, or of a whole text that isn't safely cut into words."""
+        encode = self.pairs.encode_piece
+        if word.removeprefix(" ").isalpha():
+            return array(self.dtype.char, encode(word.encode())).tobytes()
+        ids = array(self.dtype.char)
         start = 0
-        while start < len(text):
-            cut = CUT.search(text, start + CUT_CHARS) if len(text) - start > CUT_CHARS else None
-            stop = cut.end() if cut else len(text)
-            stretch = text[start:stop]
-            if INNER_BLANK.search(stretch):
-                done.append(self.whole(stretch))
-            else:
-                first, *words = stretch.split(" ")
-                done += [self.whole(first), *map(self.words.__getitem__, words)]
+        while start < len(word):
+            cut = CUT.search(word, start + CUT_CHARS) if len(word) - start > CUT_CHARS else None
+            stop = cut.end() if cut else len(word)
+            for piece in PIECES.findall(word[start:stop]):
+                ids.extend(encode(piece.encode()))
             start = stop
-        return b"".join(done)
+        return ids.tobytes()
 
+    def packed(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text as one binary value of little-endian 32-bit numbers."""
+        ids, stops = self.encode(texts, 0)
+        ids = np.delete(ids, stops - 1).astype("<u4")  # without the ids that close the texts
+        offsets = np.concatenate([[0], stops - np.arange(1, len(stops) + 1)]) * 4
+        return pa.Array.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
 
-_loaded: dict[str, TextEncoder] = {}
+    def unpacked(self, ids: pa.Array) -> pa.Array:
+        """The bytes that each row of packed ids stands for."""
+        self.known.clear()  # leaves the memory to the texts
+        decode = self.pairs.decode
+        return pa.array([decode(np.frombuffer(row or b"", "<u4")) for row in ids.to_pylist()], pa.large_binary())
+
+
+_loaded: dict[str, ByteWords] = {}
 worker_tables.append(_loaded)
 
 
-def _encoder(path: str) -> TextEncoder:
+def _words(path: str) -> ByteWords:
     """The encoder of this Python worker, loaded once."""
     if path not in _loaded:
-        _loaded[path] = TextEncoder(BytePairs(read_ranks(path)))
+        _loaded[path] = ByteWords(BytePairs(read_ranks(path)))
     return _loaded[path]
 
 
-def _with_column(rows: DataFrame, source: str, out: str, work) -> DataFrame:
-    """``rows`` with the binary column ``out`` made from the values of ``source``."""
+def _with_column(rows: DataFrame, source: str, out: str, work: Callable[[pa.Array], pa.Array]) -> DataFrame:
+    """``rows`` with the binary column ``out``, made from slices of ``source``."""
     others = [name for name in rows.columns if name != out]
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             column = batch.column(batch.num_columns - 1)
-            for start, stop in slices(column):
+            for start, stop in slices(column, SLICE_BYTES):
                 part = batch.slice(start, stop - start)
-                made = pa.array(map(work, column.slice(start, stop - start).to_pylist()), pa.binary())
+                made = work(column.slice(start, stop - start)).cast(pa.binary())
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], made], names=[*others, out])
 
     schema = rows.select(*[f"`{name}`" for name in others]).schema.add(out, "binary")
@@ -232,7 +211,7 @@ def encode_texts(documents: DataFrame, ranks_path: str) -> DataFrame:
     as empty and have no ids. Other columns stay as they are, repeated rows too; a
     given column ``ids`` is replaced.
     """
-    return _with_column(documents, "text", "ids", lambda text: _encoder(ranks_path).encode(text or ""))
+    return _with_column(documents, "text", "ids", lambda texts: _words(ranks_path).packed(texts))
 
 
 def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
@@ -240,8 +219,4 @@ def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
 
     Null ids count as empty. An id that the ranks lack fails the job.
     """
-
-    def decoded(ids: bytes | None) -> bytes:
-        return _encoder(ranks_path).pairs.decode(np.frombuffer(ids or b"", "<u4"))
-
-    return _with_column(encoded, "ids", "decoded", decoded)
+    return _with_column(encoded, "ids", "decoded", lambda ids: _words(ranks_path).unpacked(ids))

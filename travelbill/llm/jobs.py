@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from travelbill.llm import byte_pairs, main_text, overlap, packing, pii, repeats, token_files, toxicity, urls, vectors
+from travelbill.llm.common import stored
 from travelbill.llm.near_duplicates import near_duplicate_classes
 from travelbill.llm.tokens import tokenizer_path
 from travelbill.llm.turns import digests, repair
@@ -132,7 +133,7 @@ def byte_pair_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Byte-pair ids of every document, and what they decode to."""
     ranks = tokenizer_path("byte_bpe_50k.tiktoken")
     encoded = byte_pairs.encode_texts(table(spark, folder, "documents").select("doc_id", "text"), ranks)
-    decoded = byte_pairs.decode_ids(encoded.select("doc_id", "ids"), ranks)
+    decoded = byte_pairs.decode_ids(stored(encoded.select("doc_id", "ids"), "byte-pair-ids"), ranks)
     return decoded.select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),

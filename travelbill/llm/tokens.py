@@ -28,7 +28,7 @@ SLICE_BYTES = 20 << 20
 
 # White space other than a blank or a line end, and what Python alone counts as
 # white space: a text with any of these is encoded whole.
-_OTHER_SPACE = (
+OTHER_SPACE = (
     r"[\t\r\x{0b}\x{0c}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
     r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 )
@@ -69,7 +69,7 @@ class WordTokenizer:
         # Added tokens count wherever they stand, so a text with one is encoded whole.
         added = "|".join(re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values() if t.content)
         self.added = re.compile(added or "(?!)", re.I)
-        self.whole = f"{_OTHER_SPACE}|(?i:{added})" if added else _OTHER_SPACE
+        self.whole = f"{OTHER_SPACE}|(?i:{added})" if added else OTHER_SPACE
         self.merges = self.tokenizer.model
         self.drops_spaces = drops_spaces
         size = self.tokenizer.get_vocab_size(with_added_tokens=True)
