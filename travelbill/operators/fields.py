@@ -147,3 +147,57 @@ def item_variables(
         .select("kind", "item_id", "field", "value")
         .distinct()
     )
+
+
+FORMULA_COLUMNS = "formula_id long, gds int, field string, formula string"
+NAMED_VALUE = r"Z!VAR_([^!]+)!"
+
+
+def formula_values(bookings: DataFrame, values: DataFrame, formulas: DataFrame) -> DataFrame:
+    """Fields computed by ``formulas`` (see ``FORMULA_COLUMNS``) for each booking they apply to.
+
+    Formulas are data: each is cut into texts and names once, and bookings meet the
+    formulas of their reservation system (or of any, ``gds`` 0) in a join, so any number
+    of them runs in the same plan. ``&`` and ``+`` only join the parts. A name stands for
+    the booking's value in ``values``, whatever its case, or for nothing.
+    """
+    plain = F.regexp_replace("formula", "[&+]", "")
+    parsed = formulas.select(
+        "formula_id", F.col("gds").alias("for_gds"), F.lower(F.trim("field")).alias("field"),
+        F.split(plain, NAMED_VALUE).alias("texts"),
+        F.transform(F.regexp_extract_all(plain, F.lit(NAMED_VALUE), F.lit(1)), F.lower).alias("names"),
+    )
+    known = values.groupBy("booking_id").agg(
+        F.map_from_entries(F.collect_list(F.struct(F.lower("field"), "value"))).alias("known")
+    )
+    systems = F.array_distinct(F.array(F.lit(ANY_GDS), F.coalesce("gds", F.lit(ANY_GDS))))
+    asked = bookings.select("booking_id", F.explode(systems).alias("for_gds")).join(parsed, "for_gds")
+    named = F.transform("names", lambda name: F.coalesce(F.try_element_at("known", name), F.lit("")))
+    parts = F.zip_with("texts", named, lambda text, value: F.concat(text, F.coalesce(value, F.lit(""))))
+    return asked.join(known, "booking_id", "left").withColumn("known", F.coalesce("known", F.create_map().cast("map<string, string>"))).select(
+        "booking_id", "field", "formula_id", F.rtrim(F.array_join(parts, "")).alias("value")
+    ).filter(F.trim("value") != "")
+
+
+def invoice_fields(items: DataFrame, bookings: DataFrame, formulas: DataFrame) -> DataFrame:
+    """The custom fields of each invoice: ``invoice_key``, ``field`` and ``value``.
+
+    ``items`` pair invoice keys with their bookings. A computed value beats one read
+    from the booking's text, and the highest formula id beats others. Among an
+    invoice's bookings the first one with a value gives it.
+    """
+    pairs = items.select("invoice_key", "booking_id").distinct()
+    billed = bookings.join(pairs, "booking_id", "left_semi")
+    read = custom_field_values(billed)
+    found = formula_values(billed, read, formulas).unionByName(
+        read.select("booking_id", F.lower(F.trim("field")).alias("field"), F.lit(None).cast("long").alias("formula_id"), F.rtrim("value").alias("value"))
+    )
+    # Nulls, the values read, are the lowest.
+    chosen = found.groupBy("booking_id", "field").agg(
+        F.max(F.struct(F.col("formula_id").isNotNull().alias("computed"), "formula_id", "value")).alias("best")
+    )
+    return (
+        pairs.join(chosen, "booking_id")
+        .groupBy("invoice_key", "field")
+        .agg(F.min_by("best.value", "booking_id").alias("value"))
+    )

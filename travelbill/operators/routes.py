@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from travelbill.functions.codes import is_blank
@@ -134,3 +134,40 @@ def carrier_strings(tickets: DataFrame, bookings: DataFrame, segments: DataFrame
         .join(fallback, "booking_id", "left")
         .select("ticket_id", "booking_id", F.substring(chosen, 1, CARRIERS_LENGTH).alias("carriers"))
     )
+
+
+def uncovered_segments(segments: DataFrame, ticket_routes: DataFrame) -> DataFrame:
+    """What is left of each booking's itinerary once the tickets with a route of their own are taken out.
+
+    ``ticket_routes`` has ``booking_id`` and ``legs``, an array of ``ORG-DST`` texts in
+    order. A ticket covers every run of neighbouring segments that equals all its legs.
+    Segments are the distinct rows of a booking, in order of flight; those left form
+    the route of the tickets without one. A booking's itinerary is held as one array,
+    as its route is one text.
+    """
+    airport = {name: F.upper(F.trim(name)) for name in ("origin", "destination")}
+    order = ["seq", "departs_at", "arrives_at", "origin", "destination"]
+    flown = segments.withColumns(airport).distinct().groupBy("booking_id").agg(
+        F.array_sort(F.collect_list(F.struct(*order))).alias("flown")
+    )
+    leg = lambda s: F.concat(s["origin"], F.lit("-"), s["destination"])
+    itineraries = flown.select("booking_id", F.transform("flown", leg).alias("itinerary"))
+    routes = ticket_routes.filter(F.size("legs") > 0).groupBy("booking_id").agg(F.collect_set("legs").alias("routes"))
+
+    def covered_by(legs: Column) -> Column:
+        """Positions of the itinerary that a run equal to ``legs`` covers."""
+        starts = F.filter(
+            F.sequence(F.lit(1), F.greatest(F.size("itinerary") - F.size(legs) + 1, F.lit(1))),
+            lambda i: F.slice("itinerary", i, F.size(legs)) == legs,
+        )
+        return F.flatten(F.transform(starts, lambda i: F.sequence(i, i + F.size(legs) - 1)))
+
+    covered = F.flatten(F.transform(F.coalesce("routes", F.array()), covered_by))
+    left = F.filter("itinerary", lambda _, i: ~F.array_contains("covered", i + 1))
+    return (
+        itineraries.join(routes, "booking_id", "left")
+        .withColumn("covered", covered)
+        .select("booking_id", left.alias("left"))
+        .filter(F.size("left") > 0)
+        .select("booking_id", F.size("left").cast("long").alias("segments"), F.array_join("left", "/").alias("route"))
+    )

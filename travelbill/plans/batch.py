@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from travelbill.functions.codes import is_true, norm_code, normalize_kind
-from travelbill.operators import billing, charges, issue, validate
+from travelbill.operators import billing, charges, issue, numbering, validate
 from travelbill.operators.feed import (
     billable_item_feed,
     billable_services,
@@ -214,6 +214,11 @@ def check_vat_tolerance(spark: SparkSession, base_dir: str, tolerance: float = 2
     return validate.check_vat_tolerance(headers, joined, tolerance)
 
 
+def invoice_replacements(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The invoice that finally stands for each replaced one."""
+    return numbering.final_replacements(Tables(spark, base_dir).issued_invoices)
+
+
 # ---------------------------------------------------------------- quote mode
 
 

@@ -112,6 +112,10 @@ _DDL = {
         rate_id BIGINT, currency STRING, day DATE, rate DECIMAL(19,4)""",
     "settings": """
         setting_id BIGINT, value STRING""",
+    "issued_invoices": """
+        invoice_id BIGINT, source STRING, series STRING, number BIGINT,
+        issued_at TIMESTAMP_NTZ, client_code STRING, total DECIMAL(19,4),
+        replaced_by BIGINT""",
 }
 
 TABLES = tuple(_DDL)
@@ -128,6 +132,7 @@ GROWING = frozenset(
         "source_charges",
         "source_payments",
         "booking_fees",
+        "issued_invoices",
     }
 )
 

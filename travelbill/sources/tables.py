@@ -90,3 +90,7 @@ class Tables:
     @cached_property
     def settings(self) -> DataFrame:
         return read_table(self.spark, self.base_dir, "settings")
+
+    @cached_property
+    def issued_invoices(self) -> DataFrame:
+        return read_table(self.spark, self.base_dir, "issued_invoices")
