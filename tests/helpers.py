@@ -58,3 +58,19 @@ def assert_same_as_sql(df, sql: str, base_dir: str):
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
     for a, e in zip(actual, expected):
         assert a == e, f"row {a} != {e}"
+
+
+def next_free_numbers(tables, office_id: int, count: int) -> list[int]:
+    """The numbers that follow an office's last one and that no issued invoice of its series uses."""
+    office = next(r for r in tables.offices.collect() if r.office_id == office_id)
+    used = {
+        r.number
+        for r in tables.issued_invoices.collect()
+        if (r.source.strip().upper(), r.series.strip().upper()) == (office.source.strip().upper(), office.series.strip().upper())
+    }
+    free, number = [], office.last_number
+    while len(free) < count:
+        number += 1
+        if number not in used:
+            free.append(number)
+    return free

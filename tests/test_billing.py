@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from tests.helpers import next_free_numbers
 from travelbill.operators import billing, charges
 from travelbill.plans import batch
 from travelbill.sources.settings import Settings
@@ -29,13 +30,12 @@ def test_every_invoice_is_accepted_or_rejected(result):
     assert len({h.invoice_key for h in headers}) == len(headers)
 
 
-def test_numbers_are_unique_and_gap_free(spark, small_dir, result):
-    offices = {r.office_id: r.last_number for r in Tables(spark, small_dir).offices.collect()}
+def test_numbers_are_the_next_free_ones(spark, small_dir, result):
     per_office: dict[int, list[int]] = {}
     for h in result.headers.filter(F.col("status") == "accepted").collect():
         per_office.setdefault(h.office_id, []).append(h.number)
     for office, numbers in per_office.items():
-        assert sorted(numbers) == list(range(offices[office] + 1, offices[office] + 1 + len(numbers)))
+        assert sorted(numbers) == next_free_numbers(Tables(spark, small_dir), office, len(numbers))
 
 
 def test_each_source_item_is_billed_once(result):
@@ -77,8 +77,10 @@ def test_result_does_not_depend_on_partitioning(spark, small_dir, result):
     assert again == before
 
 
-def test_documents_nest_items_under_invoices(result):
-    docs = billing.assemble_invoices(result.headers, result.items, result.lines, result.payments)
+def test_documents_nest_items_under_invoices(spark, small_dir):
+    docs = batch.assemble_invoices(spark, small_dir, AS_OF)
+    ticket = docs.select("fields", F.explode("items").alias("item")).filter("item.kind = 'AIRE' and fields is not null").first()
+    assert ticket.item.passenger.last_name and ticket.item.segments[0].origin and ticket.fields
     row = docs.filter(F.size("items") > 0).first()
     assert row is not None
     assert row["item_count"] == len(row["items"])

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from travelbill.plans import batch, feed, fees, issue
+from travelbill.sources.tables import Tables
 
 AS_OF = dt.datetime(2026, 7, 2)
 
@@ -98,17 +99,25 @@ def test_dedupe_keeps_one_fee_per_ticket_rule_and_price(spark, small_dir):
 
 def test_convert_currency(spark, small_dir):
     rows = fees.convert_currency(spark, small_dir).collect()
-    assert rows
+    t = Tables(spark, small_dir)
+    sold = {r.ticket_id: (r.booked_at, r.fx_rate) for r in t.air_tickets.join(t.bookings, "booking_id").select("ticket_id", "booked_at", "fx_rate").collect()}
+    rates = t.fx_rates.collect()
+    cent = lambda x: x.quantize(Decimal("0.01"), ROUND_HALF_UP)
+
+    def rate(currency, when):
+        if currency == "COP":
+            return Decimal(1)
+        quoted = [(r.day, r.rate_id, r.rate) for r in rates if r.currency.strip().upper() == currency and when and r.day <= when.date()]
+        return max(quoted)[2] if quoted else None
+
+    assert any(r.converted != r.amount for r in rows)
     for r in rows:
-        usable = r.fx_rate is not None and r.fx_rate > 0
-        if r.price_currency is None or r.price_currency == r.ticket_currency or not usable:
-            assert r.converted == r.amount
-        elif r.price_currency == "USD":
-            assert r.converted == (r.amount * r.fx_rate).quantize(Decimal("0.0001"))
-        elif r.ticket_currency == "USD":
-            assert abs(r.converted - r.amount / r.fx_rate) < Decimal("0.0001")
-        else:
+        when, own = sold[r.ticket_id]
+        if r.price_currency in (None, r.ticket_currency):
             assert r.converted == r.amount
+            continue
+        first, then = rate(r.price_currency, when), (r.ticket_currency == "USD" and own) or rate(r.ticket_currency, when)
+        assert r.converted == (cent(cent(r.amount * first) / then) if first and then else None)
 
 
 def test_stored_invoices_round_trip(spark, small_dir):

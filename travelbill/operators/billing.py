@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from travelbill.functions.codes import is_set, is_true, norm_code, norm_text
 from travelbill.functions.money import zero_if_null
 from travelbill.operators import charges, fees, issue, payments, validate
+from travelbill.operators.exchange import LOCAL_CURRENCY
 from travelbill.operators.feed import (
     AIR,
     SERVICE,
@@ -35,6 +36,7 @@ from travelbill.operators.feed import (
     unbillable_queued_bookings,
 )
 from travelbill.operators.grouping import group_by_booking, group_by_client
+from travelbill.operators.numbering import numbers_in_use
 from travelbill.sources.loaders import method_id
 from travelbill.sources.schema import MONEY
 from travelbill.sources.settings import Settings
@@ -64,6 +66,13 @@ def item_key(kind: Column, item_id: Column, parent: Column | None = None) -> Col
     return F.concat_ws(":", *parts)
 
 
+def _key_in_currency(currency: Column) -> Column:
+    """Invoice key of an item: those in a foreign currency are invoiced apart, so that
+    no total adds two currencies."""
+    foreign = F.coalesce(currency != LOCAL_CURRENCY, F.lit(False))
+    return F.when(foreign, F.concat("invoice_key", F.lit("-"), currency)).otherwise(F.col("invoice_key"))
+
+
 def _checkpoint(df: DataFrame) -> DataFrame:
     """Cut lineage: materialise ``df`` in the shared checkpoint folder."""
     return df.checkpoint(eager=True)
@@ -93,8 +102,10 @@ def _ticket_items(tickets: DataFrame, t: Tables, s: Settings) -> DataFrame:
         described = described.join(resolved, "ticket_id", "left").withColumn(
             "booking_nationality", F.coalesce("resolved_nationality", "booking_nationality")
         )
-    return described.select(
-        "invoice_key",
+    currencies = tickets.select("ticket_id", norm_code("currency").alias("item_currency"))
+    return described.join(currencies, "ticket_id", "left").select(
+        _key_in_currency(F.col("item_currency")).alias("invoice_key"),
+        F.col("item_currency").alias("currency"),
         F.lit(AIR).alias("kind"),
         F.col("ticket_id").alias("item_id"),
         F.lit(None).cast("long").alias("parent_ticket_id"),
@@ -141,8 +152,10 @@ def quote_services(bookings: DataFrame, queue: DataFrame, services: DataFrame) -
 
 
 def _service_items(services: DataFrame, s: Settings) -> DataFrame:
+    currency = norm_code("currency")
     return services.select(
-        "invoice_key",
+        _key_in_currency(currency).alias("invoice_key"),
+        currency.alias("currency"),
         F.lit(SERVICE).alias("kind"),
         F.col("service_id").alias("item_id"),
         F.lit(None).cast("long").alias("parent_ticket_id"),
@@ -158,18 +171,19 @@ def _service_items(services: DataFrame, s: Settings) -> DataFrame:
     )
 
 
-def _fee_items(tickets: DataFrame, t: Tables, s: Settings) -> DataFrame:
+def _fee_items(tickets: DataFrame, ticket_items: DataFrame, t: Tables, s: Settings, as_of: Column) -> DataFrame:
+    """Fees on the invoices, and in the currency, of the tickets they belong to."""
     tariff = fees.AdminFeeTariff(
         s.fee_one_way, s.fee_return, s.fee_to_300, s.fee_to_500, s.fee_to_800, s.fee_above, global_on=s.admin_fee_on
     )
     generated = fees.generate_fees(
         tickets, t.bookings, t.booking_fees, t.flight_segments, t.client_accounts, t.fee_rules,
-        tariff, s.decimals, s.truncate, s.fallback_vat_rate,
+        t.fx_rates, as_of, tariff, s.decimals, s.truncate, s.fallback_vat_rate,
     )
     kind = F.lit(None).cast("string")
     for source, code in FEE_KINDS.items():
         kind = F.when(F.col("fee_source") == source, F.lit(code)).otherwise(kind)
-    parents = tickets.select(F.col("ticket_id").alias("parent_ticket_id"), "invoice_key", "booking_id")
+    parents = ticket_items.select(F.col("item_id").alias("parent_ticket_id"), "invoice_key", "currency", "booking_id")
     lodge = resolve_lodge_card(
         tickets.select(*t.air_tickets.columns), t.bookings, t.client_accounts, s.force_lodge, s.own_fee_method
     ).select(
@@ -182,6 +196,7 @@ def _fee_items(tickets: DataFrame, t: Tables, s: Settings) -> DataFrame:
     )
     return generated.join(parents, "parent_ticket_id", "left").select(
         "invoice_key",
+        "currency",
         kind.alias("kind"),
         F.coalesce("fee_ref", "parent_ticket_id").alias("item_id"),
         "parent_ticket_id",
@@ -299,6 +314,7 @@ def _headers(items: DataFrame, lines: DataFrame, t: Tables, s: Settings) -> Data
     source_items = items.filter(F.col("kind").isin(AIR, SERVICE))
     firsts = source_items.groupBy("invoice_key").agg(
         F.min("booking_id").alias("booking_id"),
+        F.first("currency", ignorenulls=True).alias("currency"),
         F.sum("source_amount").cast(MONEY).alias("source_total"),
     )
     item_counts = items.groupBy("invoice_key").agg(F.count(F.lit(1)).alias("items"))
@@ -330,7 +346,7 @@ def _headers(items: DataFrame, lines: DataFrame, t: Tables, s: Settings) -> Data
         .select(
             "invoice_key", "booking_id", "pnr", "client_code", "branch", "implant", "agent", "seller", "booked_at",
             "branch_id", "implant_id", "business_unit", "sale_type", "fx_rate",
-            "source_total", F.coalesce("billed_total", F.lit(0).cast(MONEY)).alias("billed_total"),
+            "currency", "source_total", F.coalesce("billed_total", F.lit(0).cast(MONEY)).alias("billed_total"),
             F.col("items").cast("long").alias("item_count"),
             F.lit(False).alias("manual"),
         )
@@ -385,8 +401,9 @@ def bill(
         tickets = _checkpoint(tickets)
         services = _checkpoint(services)
 
-    fee_items = _fee_items(tickets, t, s)
-    items = _ticket_items(tickets, t, s).unionByName(_service_items(services, s)).unionByName(fee_items)
+    ticket_items = _ticket_items(tickets, t, s)
+    fee_items = _fee_items(tickets, ticket_items, t, s, as_of)
+    items = ticket_items.unionByName(_service_items(services, s)).unionByName(fee_items)
     items = items.withColumn("item_key", item_key(F.col("kind"), F.col("item_id"), F.col("parent_ticket_id")))
     if checkpoint:
         items = _checkpoint(items)
@@ -418,9 +435,11 @@ def bill(
     )
     routed = validate.route_outcomes(headers, violations)
     accepted = routed.filter(F.col("status") == "accepted")
-    numbered = issue.number_invoices(accepted.select("invoice_key", "booking_id"), t.bookings, offices)
-    numbered = numbered.select("invoice_key", "office_id", "source", "series", "number", "number_text")
-    final = routed.join(numbered, "invoice_key", "left")
+    numbered = issue.free_numbers(
+        issue.number_invoices(accepted.select("invoice_key", "booking_id"), t.bookings, offices),
+        offices, numbers_in_use(t.issued_invoices),
+    ).select("invoice_key", "office_id", "source", "series", "number", "number_text")
+    final = validate.reject_unnumbered(routed.join(numbered, "invoice_key", "left"))
     if checkpoint:
         final = _checkpoint(final)
     log = attempt_log(scoped, t, items, final, as_of)
@@ -484,9 +503,12 @@ def settle_queue(queue: DataFrame, log: DataFrame) -> DataFrame:
     return queue.join(log.select("booking_id"), "booking_id", "left_anti")
 
 
-def assemble_invoices(headers: DataFrame, items: DataFrame, lines: DataFrame, paid: DataFrame,
-                      segments: DataFrame | None = None, tickets: DataFrame | None = None) -> DataFrame:
-    """One nested document per invoice: header, items, their charges with taxes, payments.
+def assemble_invoices(
+    headers: DataFrame, items: DataFrame, lines: DataFrame, paid: DataFrame,
+    segments: DataFrame, tickets: DataFrame, fields: DataFrame,
+) -> DataFrame:
+    """One nested document per invoice: header, custom fields, items, their charges with
+    taxes, their payments, and the passenger and flight segments of each ticket.
 
     Taxes and withholdings nest under the item's charge line whose code is
     their parent code (the first such line); taxes without one are kept in
@@ -517,8 +539,16 @@ def assemble_invoices(headers: DataFrame, items: DataFrame, lines: DataFrame, pa
     pays = paid.groupBy("item_key").agg(
         F.array_sort(F.collect_list(F.struct("payment_ref", "source", "method_id", "amount"))).alias("payments")
     )
+    flown = segments.join(items.filter(F.col("kind") == AIR).select("booking_id"), "booking_id", "left_semi").distinct()
+    flights = flown.groupBy("booking_id").agg(
+        F.array_sort(F.collect_list(F.struct("seq", "departs_at", "arrives_at", "origin", "destination", "carrier", "flight", "cabin"))).alias("segments")
+    ).withColumn("kind", F.lit(AIR))
+    passengers = tickets.select(
+        F.col("ticket_id").alias("item_id"), F.lit(AIR).alias("kind"), F.struct("first_name", "last_name").alias("passenger")
+    )
     item_docs = (
-        items.join(charges_nested, "item_key", "left")
+        items.join(flights, ["booking_id", "kind"], "left").join(passengers, ["item_id", "kind"], "left")
+        .join(charges_nested, "item_key", "left")
         .join(unattached, "item_key", "left")
         .join(pays, "item_key", "left")
     )
@@ -528,6 +558,8 @@ def assemble_invoices(headers: DataFrame, items: DataFrame, lines: DataFrame, pa
         F.coalesce("charges", F.array()).alias("charges"),
         F.coalesce("unattached_taxes", F.array()).alias("unattached_taxes"),
         F.coalesce("payments", F.array()).alias("payments"),
+        "passenger",
+        F.coalesce("segments", F.array()).alias("segments"),
     )
     order = F.lit(9)
     for kind, rank in ITEM_ORDER.items():
@@ -535,7 +567,8 @@ def assemble_invoices(headers: DataFrame, items: DataFrame, lines: DataFrame, pa
     per_invoice = item_docs.withColumn("item_order", order).groupBy("invoice_key").agg(
         F.array_sort(F.collect_list(item_struct)).alias("items")
     )
-    return headers.join(per_invoice, "invoice_key", "left")
+    named = fields.groupBy("invoice_key").agg(F.map_from_entries(F.collect_list(F.struct("field", "value"))).alias("fields"))
+    return headers.join(per_invoice, "invoice_key", "left").join(named, "invoice_key", "left")
 
 
 def print_outbox(headers: DataFrame, automatic: bool = True, manual: bool = False) -> DataFrame:
@@ -655,9 +688,9 @@ def quote_status(quotes: DataFrame, billed: DataFrame) -> DataFrame:
 
 
 def office_billing_summary(headers: DataFrame) -> DataFrame:
-    """Per numbering office and booking day: invoices attempted, accepted and rejected, and amounts billed."""
+    """Per numbering office, booking day and currency: invoices attempted, accepted and rejected, and amounts billed."""
     accepted = F.col("status") == "accepted"
-    return headers.groupBy("office_id", F.to_date("booked_at").alias("booked_on")).agg(
+    return headers.groupBy("office_id", F.to_date("booked_at").alias("booked_on"), "currency").agg(
         F.count(F.lit(1)).alias("invoices"),
         F.count_if(accepted).alias("accepted"),
         F.count_if(~accepted).alias("rejected"),

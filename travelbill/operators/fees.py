@@ -16,6 +16,7 @@ from travelbill.functions.codes import is_set, is_true, norm_code, norm_text
 from travelbill.functions.money import money_round, percent_of, quotient, zero_if_null
 from travelbill.functions.routes import trip_type
 from travelbill.functions.tickets import normalize_ticket_number
+from travelbill.operators.exchange import LOCAL_CURRENCY, in_local, with_rate
 from travelbill.operators.feed import client_master
 from travelbill.sources.schema import MONEY, PCT
 
@@ -247,15 +248,11 @@ def _open_or_equal(rule_value: Column, item_value: Column) -> Column:
     return rule_value.isNull() | (rule_value == item_value)
 
 
-def _rule_predicate() -> Column:
-    return (
-        F.col("r_service_type").isNull()
-        & (F.col("r_nationality").isin(0, 3) | (F.col("r_nationality") == F.col("booking_nationality")))
-        & _open_or_equal(F.col("r_airline"), F.col("airline_key"))
-        & _open_or_equal(F.col("r_tour"), F.col("tour"))
-        & _open_or_equal(F.col("r_method"), F.col("method_key"))
-        & _open_or_equal(F.col("r_currency"), F.col("currency_key"))
-    )
+# What a rule may ask of a ticket besides its concept: rule column, ticket column.
+_ASKED = (
+    ("r_client", "client"), ("r_nationality", "booking_nationality"), ("r_airline", "airline_key"),
+    ("r_tour", "tour"), ("r_method", "method_key"), ("r_currency", "currency_key"),
+)
 
 
 def matched_rules(facts: DataFrame, rules: DataFrame) -> DataFrame:
@@ -264,22 +261,33 @@ def matched_rules(facts: DataFrame, rules: DataFrame) -> DataFrame:
     ``facts`` come from :func:`ticket_rule_facts`; their columns are carried
     along so later steps need not join them again. A rule matches when its
     concept equals the ticket's and each other attribute is open or equal.
+
+    Rules are indexed by what they leave open. A ticket meets the few patterns of
+    open attributes that its concept's rules have, and within each pattern only the
+    rules that ask for exactly its values, by equality. So the rows joined grow with
+    the matches and not with the rules.
     """
-    attrs = _rule_attributes(rules)
-    items = facts.filter(F.col("concept").isNotNull())
-    specific = attrs.filter(F.col("r_client").isNotNull())
-    by_client = items.join(
-        specific, (items["concept"] == specific["r_concept"]) & (items["client"] == specific["r_client"]), "inner"
-    ).filter(_rule_predicate())
-    # Most tickets share a few concepts, so each concept is dealt over several keys.
-    generic = attrs.filter(F.col("r_client").isNull()).withColumn(
-        "r_salt", F.explode(F.sequence(F.lit(0), F.lit(CONCEPT_SALTS - 1)))
-    )
-    salt = F.pmod(F.xxhash64(items["ticket_id"]), F.lit(CONCEPT_SALTS))
-    by_concept = items.join(
-        generic, (items["concept"] == generic["r_concept"]) & (salt == generic["r_salt"]), "inner"
-    ).filter(_rule_predicate())
-    joined = by_client.unionByName(by_concept, allowMissingColumns=True)
+    attrs = _rule_attributes(rules).filter(F.col("r_service_type").isNull() & F.col("r_nationality").isNotNull()).withColumn(
+        "r_nationality", F.when(~F.col("r_nationality").isin(0, 3), F.col("r_nationality"))
+    )
+    open_ = F.array(*[F.col(rule).isNull() for rule, _ in _ASKED])
+    wanted = F.array(*[F.coalesce(F.col(rule).cast("string"), F.lit("")) for rule, _ in _ASKED])
+    indexed = attrs.select("rule_id", "r_concept", open_.alias("pattern"), wanted.alias("wanted")).distinct()
+    patterns = indexed.groupBy("r_concept").agg(F.collect_set("pattern").alias("patterns"))
+
+    # A ticket without a value meets no rule that asks for one: no rule asks for a blank.
+    own = F.array(*[F.coalesce(F.col(item).cast("string"), F.lit(" ")) for _, item in _ASKED])
+    items = (
+        facts.filter(F.col("concept").isNotNull())
+        .join(patterns, facts["concept"] == patterns["r_concept"], "inner")
+        .select(*[facts[name] for name in facts.columns], F.explode("patterns").alias("pattern"))
+        .withColumn("wanted", F.zip_with("pattern", own, lambda any_, value: F.when(any_, F.lit("")).otherwise(value)))
+        # Most tickets share a few concepts, so each open pattern is dealt over several keys.
+        .withColumn("salt", F.pmod(F.xxhash64("ticket_id"), F.lit(CONCEPT_SALTS)))
+    )
+    dealt = indexed.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(CONCEPT_SALTS - 1).cast("long"))))
+    keyed = dealt.withColumnRenamed("r_concept", "concept")
+    joined = items.join(keyed, ["concept", "pattern", "wanted", "salt"], "inner")
     return joined.select(*facts.columns, "rule_id").dropDuplicates(["ticket_id", "rule_id"])
 
 
@@ -405,48 +413,38 @@ def tier_price(tickets: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-def in_ticket_currency(amount: Column, price_currency: Column, ticket_currency: Column, fx_rate: Column) -> Column:
-    """A price in the ticket's currency, at ``fx_rate`` local units per dollar."""
-    usable = F.coalesce(fx_rate > 0, F.lit(False))
-    differs = price_currency.isNotNull() & (price_currency != ticket_currency)
-    return (
-        F.when(differs & (price_currency == "USD") & usable, F.round(amount * fx_rate, 4))
-        .when(
-            differs & (ticket_currency == "USD") & usable,
-            F.round(amount.cast("decimal(16,4)") / fx_rate.cast("decimal(16,4)"), 4),
-        )
-        .otherwise(amount)
-        .cast(MONEY)
-    )
-
-
 def paid_in_cash() -> Column:
     """Whether a ticket's rule fees go to cash: it paid some cash, or has no card."""
     return ((zero_if_null("fare_cash") + zero_if_null("vat_cash")) > 0) | ~is_set("pay1_card_code")
 
 
-def convert_currency(pairs: DataFrame, facts: DataFrame, rules: DataFrame, bookings: DataFrame) -> DataFrame:
-    """Fixed rule prices converted into the ticket's currency.
+def convert_currency(pairs: DataFrame, facts: DataFrame, rules: DataFrame, bookings: DataFrame, fx_rates: DataFrame) -> DataFrame:
+    """Fixed rule prices in the ticket's currency, at the rates of the booking's day.
 
-    A price in dollars on a local-currency ticket is multiplied by the
-    booking's exchange rate (local per dollar); a local price on a dollar
-    ticket is divided by it. Same currency, or no usable rate: unchanged.
+    A price in another currency goes through the local one: multiplied by its own
+    rate, then divided by that of the ticket's currency, where a dollar ticket keeps
+    the rate its booking was sold at. Without a needed rate ``converted`` is null.
     """
     lines = rules.filter(F.lower(F.trim("price_kind")) == "fixed").select(
         "line_id", F.col("amount").cast(MONEY).alias("l_amount"), norm_code("price_currency").alias("l_currency")
     )
-    small = lines
-    rates = bookings.select("booking_id", F.col("fx_rate").cast(MONEY).alias("fx_rate"))
-    joined = pairs.join(facts, "ticket_id", "inner").join(small, "line_id", "inner").join(rates, "booking_id", "left")
-    converted = in_ticket_currency(F.col("l_amount"), F.col("l_currency"), F.col("currency_key"), F.col("fx_rate"))
-    return joined.select(
+    sold = bookings.select("booking_id", "booked_at", F.col("fx_rate").cast(MONEY).alias("own_rate"))
+    joined = pairs.join(facts, "ticket_id", "inner").join(lines, "line_id", "inner").join(sold, "booking_id", "left")
+    priced = with_rate(joined, fx_rates, "l_currency", F.col("booked_at"), "from_rate")
+    both = with_rate(priced, fx_rates, "currency_key", F.col("booked_at"), "day_rate")
+    own_rate = F.when((F.col("currency_key") == "USD") & (F.col("own_rate") != 0), F.col("own_rate"))
+    to_rate = F.coalesce(own_rate, F.col("day_rate"))
+    differs = F.col("l_currency").isNotNull() & ~F.col("l_currency").eqNullSafe(F.col("currency_key"))
+    converted = F.when(differs, quotient(in_local(F.col("l_amount"), F.col("from_rate")), to_rate)).otherwise(F.col("l_amount"))
+    return both.select(
         "ticket_id",
         "line_id",
         F.col("l_currency").alias("price_currency"),
         F.col("currency_key").alias("ticket_currency"),
-        "fx_rate",
+        F.when(differs, F.col("from_rate")).alias("from_rate"),
+        F.when(differs, to_rate).alias("to_rate"),
         F.col("l_amount").alias("amount"),
-        converted.alias("converted"),
+        converted.cast(MONEY).alias("converted"),
     )
 
 
@@ -511,9 +509,6 @@ def dedupe_fees(priced: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-LOCAL_CURRENCY = "COP"
-
-
 def rates_in_force(fx_rates: DataFrame, as_of: Column) -> DataFrame:
     """Latest usable rate of each currency (``currency``, ``rate``) up to ``as_of``; corrections win."""
     usable = fx_rates.filter((F.col("rate") != 0) & (F.col("day") <= F.to_date(as_of)))
@@ -523,7 +518,8 @@ def rates_in_force(fx_rates: DataFrame, as_of: Column) -> DataFrame:
 
 
 def billed_rule_fees(
-    tickets: DataFrame, bookings: DataFrame, rules: DataFrame, fx_rates: DataFrame, as_of: Column
+    tickets: DataFrame, bookings: DataFrame, rules: DataFrame, fx_rates: DataFrame, as_of: Column,
+    decimals: int = 2, truncate: bool = False,
 ) -> DataFrame:
     """Rule fees of ``tickets`` in each ticket's currency, on the side that paid the ticket.
 
@@ -533,7 +529,7 @@ def billed_rule_fees(
     one fee, under the lowest line id.
     """
     facts = ticket_rule_facts(tickets, bookings)
-    priced = priced_rule_lines(applicable_rule_lines(matched_rules(facts, rules), rules), rules)
+    priced = priced_rule_lines(applicable_rule_lines(matched_rules(facts, rules), rules), rules, decimals, truncate)
     currencies = rules.select("line_id", norm_code("price_currency").alias("price_currency"))
     rates = rates_in_force(fx_rates, as_of)
     own_rates = bookings.select("booking_id", F.col("fx_rate").cast(MONEY).alias("booking_rate"))
@@ -580,6 +576,8 @@ def generate_fees(
     segments: DataFrame,
     clients: DataFrame,
     rules: DataFrame,
+    fx_rates: DataFrame,
+    as_of: Column,
     tariff: AdminFeeTariff = AdminFeeTariff(),
     decimals: int = 2,
     truncate: bool = False,
@@ -588,8 +586,7 @@ def generate_fees(
     """Generated fee items of billable tickets, each tied to its parent ticket.
 
     Booking fees the reservation carries, the administrative fee (with VAT),
-    and every applicable rule fee with a positive price, identical rule fees of
-    one ticket collapsed.
+    and every rule fee with a positive price, as :func:`billed_rule_fees` bills it.
     """
     booking = ticket_fees(booking_fees, tickets).select(
         F.col("ticket_id").alias("parent_ticket_id"),
@@ -616,31 +613,15 @@ def generate_fees(
         F.when(F.col("fee_method_key") == "TC", F.lit(2)).otherwise(F.lit(1)).alias("method_id"),
         F.concat(F.lit("Tarifa administrativa "), F.col("band")).alias("description"),
     )
-    facts = ticket_rule_facts(tickets.drop("booking_nationality", "client_key"), bookings)
-    priced = priced_rule_lines(applicable_rule_lines(matched_rules(facts, rules), rules), rules, decimals, truncate)
-    currencies = rules.select(
-        "line_id", F.lower(F.trim("price_kind")).alias("kind"), norm_code("price_currency").alias("l_currency")
-    )
-    rates = bookings.select("booking_id", F.col("fx_rate").cast(MONEY).alias("l_fx_rate"))
-    converted = in_ticket_currency(F.col("price"), F.col("l_currency"), F.col("currency_key"), F.col("l_fx_rate"))
-    collapsed = (
-        priced.filter(F.col("price") > 0)
-        .join(currencies, "line_id")
-        .join(rates, "booking_id", "left")
-        # Percentages are of the ticket's own amounts and need no conversion.
-        .withColumn("price", F.when(F.col("kind") == "pct", F.col("price")).otherwise(converted))
-        .withColumn("to_cash", paid_in_cash())
-        .groupBy("ticket_id", "rule_id", "price")
-        .agg(F.min("line_id").alias("line_id"), F.max("to_cash").alias("to_cash"))
-    )
-    rule_rows = collapsed.select(
+    billed = billed_rule_fees(tickets.drop("booking_nationality", "client_key"), bookings, rules, fx_rates, as_of, decimals, truncate)
+    rule_rows = billed.filter(F.col("price") > 0).join(rules.select("line_id", "rule_id"), "line_id").select(
         F.col("ticket_id").alias("parent_ticket_id"),
         F.lit("rule").alias("fee_source"),
         F.col("line_id").alias("fee_ref"),
         F.col("rule_id").cast("string").alias("concept"),
         F.col("price").alias("amount"),
         F.lit(0).cast(MONEY).alias("vat"),
-        F.when(F.col("to_cash"), F.lit(1)).otherwise(F.lit(2)).alias("method_id"),
+        F.when(F.col("cash") != 0, F.lit(1)).otherwise(F.lit(2)).alias("method_id"),
         F.concat(F.lit("Cargo por regla "), F.col("rule_id").cast("string")).alias("description"),
     )
     return booking.unionByName(admin_rows).unionByName(rule_rows)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from travelbill.functions.codes import is_true, norm_code, norm_text
@@ -156,6 +156,54 @@ def number_invoices(invoices: DataFrame, bookings: DataFrame, offices: DataFrame
     )
 
 
+RANK_BLOCK = 4096  # numbers of one series that meet their free interval together
+
+
+def free_numbers(numbered: DataFrame, offices: DataFrame, used: DataFrame) -> DataFrame:
+    """The gap-free ``numbered`` invoices moved to numbers that are still free.
+
+    The numbers in ``used`` cut those after an office's last one into free intervals.
+    An invoice's place in its series tells which interval it falls in, and where. Where
+    the office's authorisation names a last number, invoices beyond it get none.
+    """
+    counters = offices.select(
+        "office_id", F.upper(F.trim("source")).alias("source"), F.upper(F.trim("series")).alias("series"),
+        F.coalesce("last_number", F.lit(0)).cast("long").alias("last_number"), "auth_last_no",
+    )
+    taken = counters.join(used, ["source", "series"]).filter(F.col("number") > F.col("last_number")).select(
+        "office_id", "last_number", "number"
+    )
+    order = Window.partitionBy("office_id").orderBy("number")
+    # Before the k-th number taken lie (number - last - k) free ones; after it all are k higher.
+    holes = taken.withColumn("skipped", F.row_number().over(order)).select(
+        "office_id", "skipped", (F.col("number") - F.col("last_number") - F.col("skipped")).alias("free_before"),
+        F.lead("number").over(order).alias("next"), "number",
+    )
+    intervals = holes.filter(F.col("next").isNull() | (F.col("next") > F.col("number") + 1)).withColumn(
+        "free_until", F.when(F.col("next").isNotNull(), F.col("free_before") + F.col("next") - F.col("number") - 1)
+    )
+    closed = intervals.filter("free_until is not null").select(
+        "office_id", "skipped", "free_before", "free_until",
+        F.explode(F.sequence(F.floor((F.col("free_before") + 1) / RANK_BLOCK), F.floor(F.col("free_until") / RANK_BLOCK))).alias("block"),
+    )
+    last = intervals.filter("free_until is null").select("office_id", F.col("skipped").alias("all_taken"), F.col("free_before").alias("last_free"))
+    ranked = numbered.join(counters.select("office_id", "last_number", "auth_last_no"), "office_id", "left").withColumn(
+        "place", F.col("number") - F.coalesce("last_number", F.lit(0))
+    ).withColumn("block", F.floor(F.col("place") / RANK_BLOCK))
+    inside = [
+        ranked["office_id"] == closed["office_id"], ranked["block"] == closed["block"],
+        ranked["place"] > closed["free_before"], ranked["place"] <= closed["free_until"],
+    ]
+    placed = ranked.join(closed, inside, "left").select(ranked["*"], closed["skipped"]).join(last, "office_id", "left")
+    beyond = F.when(F.col("place") > F.col("last_free"), F.col("all_taken"))
+    number = (F.col("number") + F.coalesce("skipped", beyond, F.lit(0))).cast("long")
+    allowed = F.when(~F.coalesce((F.col("auth_last_no") > 0) & (number > F.col("auth_last_no")), F.lit(False)), number)
+    return placed.select(
+        "invoice_key", "office_id", "source", "series", allowed.alias("number"),
+        F.lpad(allowed.cast("string"), NUMBER_DIGITS, "0").alias("number_text"),
+    )
+
+
 def check_header(headers: DataFrame, offices: DataFrame) -> DataFrame:
     """Header violations: an implant not of the invoice's branch, or a blank seller."""
     branches = branch_offices(offices).select(F.col("office_key").alias("branch"), F.col("office_id").alias("branch_office_id"))

@@ -21,6 +21,7 @@ RULE_ORDER = (
     "seller_blank",
     "duplicate_number",
     "authorization_expired",
+    "range_exhausted",
     "unknown_supplier",
     "missing_parent_service",
     "ticket_cap",
@@ -34,6 +35,7 @@ MESSAGES = {
     "seller_blank": "El vendedor es obligatorio",
     "duplicate_number": "El número de factura ya existe",
     "authorization_expired": "La resolución de facturación está vencida",
+    "range_exhausted": "No quedan números autorizados en la serie",
     "unknown_supplier": "Proveedor no existe",
     "missing_parent_service": "El concepto requiere un servicio padre",
     "ticket_cap": "La factura supera el máximo de tiquetes",
@@ -58,35 +60,24 @@ def header_violations(check_header_rows: DataFrame) -> DataFrame:
     return check_header_rows.select("invoice_key", "rule", message.alias("message"))
 
 
-def check_duplicate_number(numbered: DataFrame, issued: DataFrame) -> DataFrame:
-    """Invoices whose (source, series, number) is already used or repeats in the batch.
+def check_duplicate_number(numbered: DataFrame, used: DataFrame) -> DataFrame:
+    """Invoices whose number is already used in its series, or repeats in the batch.
 
-    ``issued`` holds used ranges (``source``, ``series``, ``first_no``,
-    ``last_no``); it is office master data, one range per series holder,
-    broadcast after its size is checked.
+    ``used`` holds the ``source``, ``series`` and ``number`` of issued invoices.
     """
-    ranges = issued.select("source", "series", "first_no", "last_no")
-    taken = numbered.join(ranges, ["source", "series"], "inner").filter(
-        F.col("number").between(F.col("first_no"), F.col("last_no"))
-    ).select("invoice_key").distinct()
-    repeated = (
-        numbered.groupBy("source", "series", "number")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .filter(F.col("n") > 1)
-        .join(numbered, ["source", "series", "number"])
-        .select("invoice_key")
-    )
-    return violation(taken.unionByName(repeated).distinct(), "duplicate_number")
-
-
-def issued_ranges(offices: DataFrame) -> DataFrame:
-    """Numbers each office already issued: from its first authorised number to its last issued one."""
-    return offices.select(
-        "source",
-        "series",
-        F.coalesce(F.when(F.col("auth_first_no") > 0, F.col("auth_first_no")), F.lit(1)).cast("long").alias("first_no"),
-        F.col("last_number").cast("long").alias("last_no"),
-    )
+    key = ["source", "series", "number"]
+    own = numbered.select("invoice_key", F.upper(F.trim("source")).alias("source"), F.upper(F.trim("series")).alias("series"), "number")
+    taken = own.join(used.select(*key), key, "left_semi").select("invoice_key")
+    repeated = own.join(own.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select(*key), key, "left_semi")
+    return violation(taken.unionByName(repeated.select("invoice_key")).distinct(), "duplicate_number")
+
+
+def reject_unnumbered(numbered: DataFrame) -> DataFrame:
+    """Accepted invoices for which no authorised number was left become rejected."""
+    lacking = (F.col("status") == "accepted") & F.col("number").isNull()
+    rule = "range_exhausted"
+    changed = {"status": F.lit("rejected"), "rule": F.lit(rule), "message": F.lit(MESSAGES[rule])}
+    return numbered.withColumns({name: F.when(lacking, value).otherwise(F.col(name)) for name, value in changed.items()})
 
 
 def check_suppliers(items: DataFrame, suppliers: DataFrame) -> DataFrame:

@@ -8,13 +8,16 @@ attempt log. The jobs here return one of its outputs each.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from travelbill.functions.codes import is_true, norm_code, normalize_kind
-from travelbill.operators import billing, charges, issue, numbering, validate
+from travelbill.operators import billing, charges, fields, issue, numbering, validate
 from travelbill.operators.feed import (
+    AIR,
     billable_item_feed,
     billable_services,
     billable_tickets,
@@ -22,9 +25,12 @@ from travelbill.operators.feed import (
     hotel_items,
     queued_bookings,
 )
+from travelbill.operators.numbering import numbers_in_use
 from travelbill.plans.feed import as_of_column
-from travelbill.session import new_run_dir
-from travelbill.sources.schema import MONEY, PCT
+from travelbill.plans.reports import LEDGER_FORMULAS
+from travelbill.session import state_dir
+from travelbill.sources.runs import RunStore, fingerprint
+from travelbill.sources.schema import MONEY, PCT, TABLES
 from travelbill.sources.settings import Settings, load_settings, settings_in_force
 from travelbill.sources.tables import Tables
 
@@ -34,9 +40,27 @@ def run(spark: SparkSession, base_dir: str, as_of=None, settings: Settings | Non
     return billing.bill(Tables(spark, base_dir), settings or Settings(), as_of_column(as_of))
 
 
+def stored_run(
+    spark: SparkSession, base_dir: str, as_of: dt.datetime | str | None = None, settings: Settings | None = None
+) -> billing.BillingResult:
+    """The billing run, stored once and read again by every job that needs it.
+
+    A run is told by its folder, the state of the tables in it, its settings and its
+    reference time: today when omitted. All tables of a run appear together, and only
+    once all are written.
+    """
+    as_of = str(as_of or dt.date.today())
+    settings = settings or Settings()
+    tables = fingerprint(spark, [f"{base_dir.rstrip('/')}/{name}.parquet" for name in TABLES])
+    name = hashlib.sha256(repr((base_dir, as_of, settings, tables)).encode()).hexdigest()
+    store = RunStore(spark, state_dir(spark, "billing-runs"))
+    found = store.read(name) or store.commit(name, vars(run(spark, base_dir, as_of, settings)))
+    return billing.BillingResult(**found)
+
+
 def bill_batch(spark: SparkSession, base_dir: str, as_of: dt.datetime | str | None = None) -> DataFrame:
     """Every invoice of the run with status, first violation, number and totals."""
-    return run(spark, base_dir, as_of).headers
+    return stored_run(spark, base_dir, as_of).headers
 
 
 def stored_settings(spark: SparkSession, base_dir: str) -> Settings:
@@ -51,53 +75,66 @@ def settings_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def create_invoices(spark: SparkSession, base_dir: str, as_of: dt.datetime | str | None = None) -> DataFrame:
     """Store the accepted invoices of a run and give each invoice's result: its number, or why it was rejected."""
-    result = run(spark, base_dir, as_of)
-    _store(spark, result)
-    return billing.invoice_response(result.headers, Tables(spark, base_dir).offices, as_of_column(as_of))
+    _store(spark, base_dir, as_of)
+    return invoice_response(spark, base_dir, as_of)
 
 
 def invoice_response(spark: SparkSession, base_dir: str, as_of: dt.datetime | str | None = None) -> DataFrame:
     """Result message of each invoice with the authorisation-expiry warning."""
-    headers = run(spark, base_dir, as_of).headers
+    headers = stored_run(spark, base_dir, as_of).headers
     return billing.invoice_response(headers, Tables(spark, base_dir).offices, as_of_column(as_of))
 
 
 def assemble_invoices(spark: SparkSession, base_dir: str, as_of: dt.datetime | str | None = None) -> DataFrame:
     """Nested invoice documents of the run."""
-    result = run(spark, base_dir, as_of)
-    return billing.assemble_invoices(result.headers, result.items, result.lines, result.payments)
+    t = Tables(spark, base_dir)
+    result = stored_run(spark, base_dir, as_of)
+    return billing.assemble_invoices(
+        result.headers, result.items, result.lines, result.payments, t.flight_segments, t.air_tickets,
+        _invoice_fields(spark, t, result.items),
+    )
+
+
+def _invoice_fields(spark: SparkSession, t: Tables, items: DataFrame) -> DataFrame:
+    formulas = spark.createDataFrame(LEDGER_FORMULAS, fields.FORMULA_COLUMNS)
+    return fields.invoice_fields(items, t.bookings, formulas)
 
 
 def write_invoices(spark: SparkSession, base_dir: str, as_of: dt.datetime | str | None = None) -> DataFrame:
-    """Store accepted invoice documents, the flat item, line and payment tables and the log.
+    """Store the accepted invoices of a run and return their documents.
 
-    Each run writes to a fresh folder under the shared state root; only
-    accepted invoices are stored, so a rejected invoice leaves nothing. The
-    stored documents are returned.
+    Documents and the flat tables of headers, items, lines, payments, segments,
+    passengers, fields and log are committed together; a rejected invoice leaves nothing.
     """
-    return spark.read.parquet(f"{_store(spark, run(spark, base_dir, as_of))}/documents")
-
-
-def _store(spark: SparkSession, result: billing.BillingResult) -> str:
-    """Write a run's accepted invoices and its log to a new folder; returns the folder."""
-    out = new_run_dir(spark, "invoices")
-    accepted = result.headers.filter(F.col("status") == "accepted")
-    keys = accepted.select("invoice_key")
-    docs = billing.assemble_invoices(accepted, result.items, result.lines, result.payments)
-    docs.write.mode("overwrite").parquet(f"{out}/documents")
-    items = result.items.join(keys, "invoice_key", "left_semi")
-    items.write.mode("overwrite").parquet(f"{out}/items")
-    item_keys = items.select("item_key")
-    result.lines.join(item_keys, "item_key", "left_semi").write.mode("overwrite").parquet(f"{out}/lines")
-    result.payments.join(item_keys, "item_key", "left_semi").write.mode("overwrite").parquet(f"{out}/payments")
-    accepted.write.mode("overwrite").parquet(f"{out}/headers")
-    result.log.write.mode("overwrite").parquet(f"{out}/log")
-    return out
+    return _store(spark, base_dir, as_of)["documents"]
+
+
+def _store(spark: SparkSession, base_dir: str, as_of: dt.datetime | str | None) -> dict[str, DataFrame]:
+    """Commit a run's accepted invoices and its log as a new set of tables."""
+    t = Tables(spark, base_dir)
+    result = stored_run(spark, base_dir, as_of)
+    headers = result.headers.filter(F.col("status") == "accepted")
+    items = result.items.join(headers.select("invoice_key"), "invoice_key", "left_semi")
+    lines, paid = (rows.join(items.select("item_key"), "item_key", "left_semi") for rows in (result.lines, result.payments))
+    extra = _invoice_fields(spark, t, items)
+    tickets = items.filter(F.col("kind") == AIR).select("invoice_key", F.col("item_id").alias("ticket_id"), "booking_id")
+    tables = {
+        "documents": billing.assemble_invoices(headers, items, lines, paid, t.flight_segments, t.air_tickets, extra),
+        "headers": headers,
+        "items": items,
+        "lines": lines,
+        "payments": paid,
+        "segments": t.flight_segments.distinct().join(tickets.select("invoice_key", "booking_id").distinct(), "booking_id"),
+        "passengers": tickets.join(t.air_tickets.select("ticket_id", "first_name", "last_name"), "ticket_id"),
+        "fields": extra,
+        "log": result.log,
+    }
+    return RunStore(spark, state_dir(spark, "invoices")).commit(uuid.uuid4().hex, tables)
 
 
 def office_billing_summary(spark: SparkSession, base_dir: str, as_of: dt.datetime | str | None = None) -> DataFrame:
     """Invoices and amounts of the run per numbering office and booking day."""
-    headers = run(spark, base_dir, as_of).headers
+    headers = stored_run(spark, base_dir, as_of).headers
     office = issue.invoice_branch(headers.select("invoice_key", "booking_id"), Tables(spark, base_dir).bookings,
                                   Tables(spark, base_dir).offices).select("invoice_key", F.col("office_id").alias("branch_office"))
     with_office = headers.join(office, "invoice_key", "left").withColumn("office_id", F.coalesce("office_id", "branch_office"))
@@ -106,43 +143,43 @@ def office_billing_summary(spark: SparkSession, base_dir: str, as_of: dt.datetim
 
 def attempt_log(spark: SparkSession, base_dir: str, as_of: dt.datetime | str | None = None) -> DataFrame:
     """One log row per billing attempt."""
-    return run(spark, base_dir, as_of).log
+    return stored_run(spark, base_dir, as_of).log
 
 
 def settle_queue(spark: SparkSession, base_dir: str, as_of: dt.datetime | str | None = None) -> DataFrame:
     """Queue rows that are left after the run."""
     t = Tables(spark, base_dir)
-    result = run(spark, base_dir, as_of)
+    result = stored_run(spark, base_dir, as_of)
     return billing.settle_queue(t.booking_queue, result.log)
 
 
 def print_outbox(spark: SparkSession, base_dir: str, as_of: dt.datetime | str | None = None) -> DataFrame:
     """Accepted automatic invoices queued for printing."""
-    return billing.print_outbox(run(spark, base_dir, as_of).headers, automatic=True, manual=False)
+    return billing.print_outbox(stored_run(spark, base_dir, as_of).headers, automatic=True, manual=False)
 
 
 def einvoice_outbox(spark: SparkSession, base_dir: str, as_of: dt.datetime | str | None = None) -> DataFrame:
     """Electronic-invoice requests of accepted invoices; clients that opted out send none."""
     t = Tables(spark, base_dir)
     opted_out = t.client_accounts.filter(is_true("opted_out")).select(norm_code("client_code").alias("client_code"))
-    return billing.einvoice_outbox(run(spark, base_dir, as_of).headers, True, opted_out)
+    return billing.einvoice_outbox(stored_run(spark, base_dir, as_of).headers, True, opted_out)
 
 
 def fiscal_number(spark: SparkSession, base_dir: str, as_of: dt.datetime | str | None = None) -> DataFrame:
     """Fiscal receipt numbers of accepted invoices of non-exempt clients."""
     t = Tables(spark, base_dir)
-    return billing.fiscal_number(run(spark, base_dir, as_of).headers, t.client_accounts)
+    return billing.fiscal_number(stored_run(spark, base_dir, as_of).headers, t.client_accounts)
 
 
 def normalize_header(spark: SparkSession, base_dir: str, as_of: dt.datetime | str | None = None) -> DataFrame:
     """Invoice headers with null zero keys, default type, attachment flag and due date."""
     t = Tables(spark, base_dir)
-    return billing.normalize_header(run(spark, base_dir, as_of).headers, t.client_accounts, as_of_column(as_of))
+    return billing.normalize_header(stored_run(spark, base_dir, as_of).headers, t.client_accounts, as_of_column(as_of))
 
 
 def route_outcomes(spark: SparkSession, base_dir: str, as_of: dt.datetime | str | None = None) -> DataFrame:
     """Accepted or rejected, with the first violation, for every invoice of the run."""
-    return run(spark, base_dir, as_of).headers.select("invoice_key", "status", "rule", "message")
+    return stored_run(spark, base_dir, as_of).headers.select("invoice_key", "status", "rule", "message")
 
 
 def _pending_numbers(t: Tables) -> DataFrame:
@@ -153,7 +190,7 @@ def _pending_numbers(t: Tables) -> DataFrame:
 def check_duplicate_number(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pending invoices whose new number is already used in its series."""
     t = Tables(spark, base_dir)
-    return validate.check_duplicate_number(_pending_numbers(t), validate.issued_ranges(t.offices))
+    return validate.check_duplicate_number(_pending_numbers(t), numbers_in_use(t.issued_invoices))
 
 
 def check_suppliers(spark: SparkSession, base_dir: str) -> DataFrame:

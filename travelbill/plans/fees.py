@@ -84,7 +84,7 @@ def convert_currency(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fixed rule prices of applicable lines in the ticket's currency."""
     t = Tables(spark, base_dir)
     pairs, facts = _applicable(t)
-    return fees.convert_currency(pairs.select("ticket_id", "line_id"), facts, t.fee_rules, t.bookings)
+    return fees.convert_currency(pairs.select("ticket_id", "line_id"), facts, t.fee_rules, t.bookings, t.fx_rates)
 
 
 def allocate_rule_fee(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -103,15 +103,20 @@ def dedupe_fees(spark: SparkSession, base_dir: str) -> DataFrame:
     return fees.dedupe_fees(priced, t.fee_rules)
 
 
-def generate_fees(spark: SparkSession, base_dir: str) -> DataFrame:
+# Billing day whose exchange rates price the fees unless another is given.
+RATES_AS_OF = "2026-07-01 00:00:00"
+
+
+def generate_fees(spark: SparkSession, base_dir: str, as_of: dt.datetime | str = RATES_AS_OF) -> DataFrame:
     """All generated fee items of the billable tickets of queued bookings."""
     t = Tables(spark, base_dir)
     return fees.generate_fees(
-        _billable(t), t.bookings, t.booking_fees, t.flight_segments, t.client_accounts, t.fee_rules
+        _billable(t), t.bookings, t.booking_fees, t.flight_segments, t.client_accounts, t.fee_rules,
+        t.fx_rates, as_of_column(as_of),
     )
 
 
-def billed_rule_fees(spark: SparkSession, base_dir: str, as_of: dt.datetime | str = "2026-07-01 00:00:00") -> DataFrame:
+def billed_rule_fees(spark: SparkSession, base_dir: str, as_of: dt.datetime | str = RATES_AS_OF) -> DataFrame:
     """Rule fees of billable tickets in the ticket's currency, on its cash or card side."""
     t = Tables(spark, base_dir)
     tickets = _billable(t).select(*t.air_tickets.columns)

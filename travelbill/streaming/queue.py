@@ -58,7 +58,7 @@ class StreamRun:
         return cls(checkpoint=f"{root}/checkpoint", table=f"{root}/table")
 
 
-def _use_rocksdb(spark: SparkSession) -> None:
+def use_rocksdb(spark: SparkSession) -> None:
     key = "spark.sql.streaming.stateStore.providerClass"
     current = spark.conf.get(key, None)
     if not current or current.endswith("HDFSBackedStateStoreProvider"):
@@ -112,7 +112,7 @@ def queue_intake(queue: DataFrame, bookings: DataFrame) -> DataFrame:
 
 def queue_intake_stream(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Queue intake maintained by a restartable stream; returns the current table."""
-    _use_rocksdb(spark)
+    use_rocksdb(spark)
     t = Tables(spark, base_dir)
     run = StreamRun.for_job(spark, "queue_intake", base_dir)
     intake = queue_intake(queue_stream(spark, base_dir, max_files_per_trigger), t.bookings)
@@ -152,7 +152,7 @@ def pending_totals_stream(spark: SparkSession, base_dir: str, max_files_per_trig
     static ticket amounts. The amounts reflect the booking tables when the job
     starts.
     """
-    _use_rocksdb(spark)
+    use_rocksdb(spark)
     t = Tables(spark, base_dir)
     run = StreamRun.for_job(spark, "pending_totals", base_dir)
     queued = (
