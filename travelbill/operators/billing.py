@@ -410,10 +410,11 @@ def bill(
         fee_items = items.filter(F.col("kind").isin(*sorted(set(FEE_KINDS.values()))))
 
     lines = _ticket_lines(tickets, t).unionByName(_service_lines(services, t)).unionByName(_fee_lines(fee_items))
+    if checkpoint:
+        lines = _checkpoint(lines)
     paid = _ticket_payments(tickets, t).unionByName(_service_payments(services, t)).unionByName(_fee_payments(fee_items))
     balanced = payments.rebalance_payments(lines, paid, key="item_key")
     if checkpoint:
-        lines = _checkpoint(lines)
         balanced = _checkpoint(balanced)
 
     headers = _headers(items, lines, t, s)
