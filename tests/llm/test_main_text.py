@@ -6,6 +6,7 @@ import itertools
 import math
 
 import numpy as np
+import pytest
 
 from travelbill.llm import main_text
 from travelbill.llm.labelled_pages import PAGES
@@ -57,3 +58,18 @@ def test_extraction(spark):
     assert texts[1:4] == ["", "", ""] and texts[4].startswith("word word") and len(texts[4]) >= 499_999
     assert texts[5] == "cut off &am"
     assert main_text.extract_main_text(rows.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize(
+    "inside, want",
+    [
+        ("one <img src=x> two", "one two"), ("super<wbr>long", "superlong"), ("a<script>var x = '<p>';</script>b", "ab"),
+        ("so <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math> holds", "so x=2 holds"),
+        ("<ruby>kan<rp>(</rp><rt>ji</rt><rp>)</rp></ruby> here", "kan(ji) here"), ("see <svg><text>no</text></svg>it", "see it"),
+        ("my <x-tag>own</x-tag> tag", "my own tag"), ("a<style>p{}</style> <picture><img></picture>b", "a b"),
+        ("one<hr>two", "one\ntwo"), ("one<div>two</div>three", "one\ntwo\nthree"),
+    ],
+)
+def test_only_blocks_start_a_line(inside, want):
+    page = f"<article><p>{'Some words before it all. ' * 5}</p><p>{inside}</p></article>"
+    assert main_text.main_text(page, main_text.default_model()).split("\n", 1)[1] == want

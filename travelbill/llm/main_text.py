@@ -24,10 +24,7 @@ from pyspark.sql import functions as F
 from travelbill.llm.labelled_pages import PAGES
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-INLINE = frozenset(
-    "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var".split()
-)
-HIDDEN = frozenset("head title script style noscript template svg math iframe object select textarea button".split())
+HIDDEN = frozenset("head title script style noscript template svg annotation annotation-xml iframe object select textarea button".split())
 # An opening tag ends an open element of these tags, up to the given border.
 CLOSES = {
     **{tag: ({"p"}, {"td", "th", "table", "button"}) for tag in "address article aside blockquote center details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split()},
@@ -35,6 +32,12 @@ CLOSES = {
     "tr": ({"tr", "td", "th"}, {"table"}), "td": ({"td", "th"}, {"table", "tr"}), "th": ({"td", "th"}, {"table", "tr"}),
 }
 
+# Elements that start a line of their own. All others, pictures, formulas and scripts
+# among them, stand within a line and belong to the block around them.
+BLOCKS = frozenset(CLOSES) | frozenset(
+    "html head body title caption thead tbody tfoot colgroup optgroup legend summary dialog hgroup search figcaption dir frameset noscript".split()
+)
+
 TAG_FEATURES = (
     {"article", "main"}, {"nav", "menu"}, {"header"}, {"footer"}, {"aside"}, {"form", "fieldset"}, {"p", "pre", "blockquote"},
     {"h1", "h2", "h3", "h4", "h5", "h6"}, {"ul", "ol", "li", "dl", "dt", "dd"}, {"table", "tr", "td", "th"}, {"html", "body"},
@@ -86,7 +89,7 @@ class Page(HTMLParser):
                         break
         if tag == "br":
             self.handle_data(" ")
-        if tag not in INLINE and tag != "br":
+        if tag in BLOCKS:
             self.fresh = True
         if tag in VOID:
             return
@@ -102,7 +105,7 @@ class Page(HTMLParser):
             if self.nodes[self.open[depth]].tag == tag:
                 del self.open[depth:]
                 break
-        if tag not in INLINE:
+        if tag in BLOCKS:
             self.fresh = True
 
     def handle_data(self, data: str) -> None:
@@ -110,7 +113,7 @@ class Page(HTMLParser):
         if self.nodes[at].hidden:
             return
         link = False
-        while self.nodes[at].tag in INLINE:  # inline elements belong to their block
+        while at and self.nodes[at].tag not in BLOCKS:  # inline elements belong to their block
             link |= self.nodes[at].tag == "a"
             at = self.nodes[at].parent
         if self.fresh or not self.blocks or self.blocks[-1][0] != at:
