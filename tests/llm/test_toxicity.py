@@ -13,7 +13,8 @@ from travelbill.llm import jobs, toxicity
 @pytest.mark.parametrize(
     "symbols, outcome",
     [("--I-", "insult"), ("Y-I", "aimed"), ("I-Y", "aimed"), ("N-I", "negated"), ("N------I", "insult"), ("RYI", "reported"),
-     ("YH", "threat"), ("H", None), ("-Y-", None), ("", None), ("NI---I", "insult")],
+     ("YH", "threat"), ("H-Y", "threat"), ("NHY", "negated"), ("H", None), ("-Y-", None), ("", None), ("NI---I", "insult"),
+     ("QYIQ-R", "reported"), ("RQIQ", "reported"), ("QIQ--", "insult")],
 )
 def test_clause_outcomes(symbols, outcome):
     assert toxicity.clause_outcome(symbols) == outcome
@@ -31,6 +32,10 @@ def test_learns_stems_and_scores_rows(spark):
     table = spark.createDataFrame(rows, "doc_id long, text string, toxic int, toxicity double")
     grammar = toxicity.learn(table, table.select("doc_id", "toxic"))
     assert list(grammar.stems) == ["gronk"]
+    say_it = ["The word gronka.", "You are a gronka.", "You are not a gronka.", "\"You gronka!\" she said.", "I will kill you.", "Hello."]
+    listed = spark.createDataFrame(list(enumerate(say_it)), "doc_id long, text string")
+    bare, aimed, negated, reported, threat, harmless = (r.toxicity for r in sorted(toxicity.score(listed, grammar).collect()))
+    assert aimed > bare > max(negated, reported) and threat > harmless >= max(negated, reported)
     odd = [(1000, None, 0, 0.0), (1001, "", 0, 0.0), (1002, "gronka " * 50_000, 1, 0.0), (1003, "xgronka", 0, 0.0)]
     scored = {r.doc_id: r for r in toxicity.score(table.union(spark.createDataFrame(odd, table.schema)), grammar).collect()}
     assert all((r.toxicity >= 0.3) == bool(r.toxic) for r in scored.values())

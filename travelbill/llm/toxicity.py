@@ -4,8 +4,8 @@ A first transducer reads characters and turns words into symbols: insults (word
 stems learnt from labelled documents), threats, targets, negations and reporting
 words. A second one reads the symbols of a clause and ends in one of a few
 states: a plain insult, one aimed at someone, a negated or a reported one, a
-threat. Their learnt weights make up the document's score, so an insult that is
-only quoted or denied counts for what such clauses are worth.
+threat. The weights of these outcomes make up the document's score. An insult that
+is only quoted or denied adds nothing, one aimed at someone more than the bare word.
 """
 
 from __future__ import annotations
@@ -39,20 +39,27 @@ NEGATIONS = ("not", "no", "never", "isn't", "nicht", "kein", "keine", "nie", "pa
 REPORTS = ("said", "says", "wrote", "called", "quoted", "sagte", "schrieb", "nannte", "dit", "écrit", "dijo", "llamó")
 SYMBOLS = {word: symbol for symbol, words in (("H", THREATS), ("Y", TARGETS), ("N", NEGATIONS), ("R", REPORTS)) for word in words}
 
-_WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
+QUOTES = frozenset("\"“”„«»‘’'")
+QUOTED_ENDS = tuple(mark + quote for mark in ".!?" for quote in "\"”“»’'")
+_WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?|[\"“”„«»‘’']")
 _CLAUSE_END = re.compile(r"[.!?;:\n]")
 
-OUTCOMES = ("insult", "aimed", "negated", "reported", "threat")
+# What a clause can come to besides a plain insult, with the weight it has until
+# labelled documents say otherwise.
+OUTCOMES = {"aimed": 0.5, "negated": 0.0, "reported": 0.0, "threat": 6.0}
+# The constant, the strongest insult that stands, and the number of such clauses.
+PRIOR = np.array([0.0, 1.0, 0.5, *OUTCOMES.values()])
 
 
 def clause_outcome(symbols: str) -> str | None:
     """The state in which the clause automaton ends; symbols are I, H, Y, N, R and "-".
 
-    A report covers what follows it, a negation the next four words.
+    A report covers what follows it, and what stands before it in quotation marks
+    (Q); a negation covers the next four words.
     """
-    reported, negated, target, best = False, 0, False, None
+    reported, negated, target, best = "R" in symbols and "Q" in symbols[: symbols.rindex("R")], 0, False, None
     rank = {None: 0, "reported": 1, "negated": 2, "insult": 3, "aimed": 4, "threat": 5}
-    insulted = False
+    insulted = armed = False
     for symbol in symbols:
         found = None
         if symbol == "R":
@@ -61,9 +68,11 @@ def clause_outcome(symbols: str) -> str | None:
             negated = 5
         elif symbol == "Y":
             target = True
-            found = "aimed" if insulted else None
-        elif symbol == "I" or (symbol == "H" and target):
+            found = "threat" if armed else "aimed" if insulted else None
+        elif symbol in "IH":
             found = "reported" if reported else "negated" if negated else "threat" if symbol == "H" else "aimed" if target else "insult"
+            if found == "threat" and not target:  # a threat needs someone it is meant for
+                found, armed = None, True
             insulted |= found == "insult"
         negated = max(0, negated - 1)
         best = max(best, found, key=rank.get)
@@ -88,7 +97,8 @@ class Grammar:
 
 
 def features(text: str | None, matcher: ahocorasick.Automaton) -> list[float]:
-    """1, the strongest stem's weight, and the logged number of clauses of each outcome."""
+    """1, the weight of the strongest insult in a clause where it stands, the logged
+    number of such clauses, and that of each other outcome."""
     counts, strongest, done = Counter(), 0.0, 0
     text = (text or "").lower()
     hits = []
@@ -100,16 +110,26 @@ def features(text: str | None, matcher: ahocorasick.Automaton) -> list[float]:
     while at < len(hits):
         start = hits[at][0]
         stop = found.start() if (found := _CLAUSE_END.search(text, start)) else len(text)
-        inside = {}
+        inside, heaviest = {}, 0.0
         while at < len(hits) and hits[at][0] < stop:
             inside[hits[at][0]] = hits[at][2]
-            strongest = max(strongest, hits[at][1])
+            heaviest = max(heaviest, hits[at][1])
             at += 1
         begin = max(done, *(text.rfind(mark, done, start) + 1 for mark in ".!?;:\n"))
+        if text[stop : stop + 2] in QUOTED_ENDS:  # what follows the quotation says whose words it was
+            stop = found.start() if (found := _CLAUSE_END.search(text, stop + 2)) else len(text)
+            while at < len(hits) and hits[at][0] < stop:
+                inside[hits[at][0]] = hits[at][2]
+                heaviest = max(heaviest, hits[at][1])
+                at += 1
         done = stop
-        symbols = (inside.get(w.start()) or SYMBOLS.get(w[0], "-") for w in _WORD.finditer(text, begin, stop))
-        counts[clause_outcome("".join(symbols))] += 1
-    return [1.0, strongest, *(math.log1p(counts[outcome]) for outcome in OUTCOMES)]
+        symbols = (inside.get(w.start()) or SYMBOLS.get(w[0]) or ("Q" if w[0] in QUOTES else "-") for w in _WORD.finditer(text, begin, stop))
+        outcome = clause_outcome("".join(symbols))
+        if outcome in ("insult", "aimed"):
+            strongest = max(strongest, heaviest)
+            counts["stands"] += 1
+        counts[outcome] += 1
+    return [1.0, strongest, math.log1p(counts["stands"]), *(math.log1p(counts[outcome]) for outcome in OUTCOMES)]
 
 
 def learn_stems(documents: list[tuple[set[str], int]]) -> dict[str, float]:
@@ -146,15 +166,27 @@ def learn_stems(documents: list[tuple[set[str], int]]) -> dict[str, float]:
 
 
 def fit_weights(rows: np.ndarray, labels: np.ndarray, ridge: float = 0.1) -> np.ndarray:
-    """Logistic regression by Newton's method; the first column is the constant."""
-    weights = np.zeros(rows.shape[1])
-    penalty = np.full(rows.shape[1], ridge)
+    """Logistic regression by Newton's method, drawn towards ``PRIOR``.
+
+    What the documents never show keeps its prior weight. An outcome never counts
+    against its meaning: aimed insults and threats add to a score, negated and
+    reported ones don't.
+    """
+    penalty = np.full(len(PRIOR), ridge)
     penalty[0] = 1e-3
-    for _ in range(30):
+    names = list(OUTCOMES)
+    at_least = np.array([-np.inf, 0, 0, *(PRIOR[3 + names.index(n)] / 2 if n in ("aimed", "threat") else -np.inf for n in names)])
+    at_most = np.array([np.inf] * 3 + [np.inf if n in ("aimed", "threat") else 0.0 for n in names])
+    weights = np.clip(PRIOR, at_least, at_most)
+    for _ in range(100):
         p = 1 / (1 + np.exp(-np.clip(rows @ weights, -30, 30)))
-        slope = rows.T @ (labels - p) - penalty * weights
+        slope = rows.T @ (labels - p) - penalty * (weights - PRIOR)
         curve = (rows * (p * (1 - p))[:, None]).T @ rows + np.diag(penalty)
-        weights += np.clip(np.linalg.solve(curve, slope), -3, 3)
+        # A weight held at its bound stays out of the step.
+        free = ~(((weights <= at_least) & (slope < 0)) | ((weights >= at_most) & (slope > 0)))
+        step = np.zeros(len(PRIOR))
+        step[free] = np.linalg.solve(curve[np.ix_(free, free)], slope[free])
+        weights = np.clip(weights + np.clip(step, -1, 1), at_least, at_most)
     return weights
 
 
@@ -170,7 +202,7 @@ def learn(documents: DataFrame, labels: DataFrame, rows_per_label: int = ROWS_PE
     sample = documents.select("doc_id", "text").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
     letters = F.split(F.lower("text"), r"[^\p{L}]+")
     rows = sample.filter("text is not null").select(F.array_distinct(letters), "label").collect()
-    grammar = Grammar(learn_stems([(set(words), label) for words, label in rows]), np.zeros(2 + len(OUTCOMES)))
+    grammar = Grammar(learn_stems([(set(words), label) for words, label in rows]), np.zeros(len(PRIOR)))
     matcher = grammar.matcher()
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,7 +233,7 @@ def score(documents: DataFrame, grammar: Grammar) -> DataFrame:
         for batch in batches:
             names = batch.schema.names
             rows = [features(text.as_py(), matcher) for text in batch.column(names.index("text"))]
-            logits = np.array(rows).reshape(-1, 2 + len(OUTCOMES)) @ shared.value.weights
+            logits = np.array(rows).reshape(-1, len(PRIOR)) @ shared.value.weights
             scores = pa.array(1 / (1 + np.exp(-np.clip(logits, -30, 30))))
             yield pa.RecordBatch.from_arrays([scores if i == place else c for i, c in enumerate(batch.columns)], names=names)
 
