@@ -19,10 +19,11 @@ from travelbill.plans import batch, charges, feed, fees, issue, reports
 from travelbill.session import build_session
 from travelbill.sources import bookings
 from travelbill.streaming import billing as stream_billing
+from travelbill.streaming import items as stream_items
 from travelbill.streaming import queue
 
-MODULES = (feed, charges, fees, issue, reports, batch, bookings, queue, stream_billing)
-HELPERS = {"as_of_column", "run", "stored_settings", "state_dir", "read_table", "split_bookings", "queue_stream", "queue_intake",
+MODULES = (feed, charges, fees, issue, reports, batch, bookings, queue, stream_billing, stream_items)
+HELPERS = {"as_of_column", "run", "stored_run", "stored_settings", "state_dir", "read_table", "split_bookings", "queue_stream", "queue_intake",
            "pending_totals", "booking_amounts", "run_to_table", "bill_increment", "new_run_dir"}
 
 

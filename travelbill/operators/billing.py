@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from travelbill.functions.codes import is_set, is_true, norm_code, norm_text
 from travelbill.functions.money import zero_if_null
+from travelbill.functions.ranking import rank_within_ranges
 from travelbill.operators import charges, fees, issue, payments, validate
 from travelbill.operators.exchange import LOCAL_CURRENCY
 from travelbill.operators.feed import (
@@ -652,7 +653,8 @@ def fiscal_number(headers: DataFrame, clients: DataFrame, enabled: bool = True,
     """Fiscal receipt number of accepted invoices of non-exempt clients.
 
     With a ``prefix`` the number is its first 7 characters plus the invoice
-    number; otherwise it is built from the client's fiscal category as series.
+    number; otherwise the client's fiscal category is a series of its own, counted
+    from 1 in the order of invoice keys.
     """
     accepted = headers.filter((F.col("status") == "accepted") & F.lit(enabled))
     categories = clients.select(
@@ -664,12 +666,12 @@ def fiscal_number(headers: DataFrame, clients: DataFrame, enabled: bool = True,
     if exempt is not None:
         joined = joined.join(exempt.select("client_code"), "client_code", "left_anti")
     if prefix is not None:
-        value = F.concat(F.lit(prefix[:7]), F.col("number_text"))
-    else:
-        # Offices count on their own, so their series keeps equal numbers apart.
-        office_series = F.concat_ws("", F.coalesce("fiscal_category", F.lit("B01")), "source", "series")
-        value = F.concat_ws("-", office_series, F.lpad(F.col("number").cast("string"), 8, "0"))
-    return joined.select("invoice_key", value.alias("fiscal_number"))
+        return joined.select("invoice_key", F.concat(F.lit(prefix[:7]), F.col("number_text")).alias("fiscal_number"))
+    series = joined.select("invoice_key", F.coalesce("fiscal_category", F.lit("B01")).alias("fiscal_series"))
+    counted = rank_within_ranges(series, ["fiscal_series"], ["invoice_key"], "place")
+    return counted.select(
+        "invoice_key", F.concat_ws("-", "fiscal_series", F.lpad(F.col("place").cast("string"), 8, "0")).alias("fiscal_number")
+    )
 
 
 def quote_status(quotes: DataFrame, billed: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from travelbill.functions.codes import is_true, norm_code, normalize_kind
 from travelbill.operators import billing, charges, fields, issue, numbering, validate
 from travelbill.operators.feed import (
     AIR,
+    SERVICE_KEY_SUFFIX,
     billable_item_feed,
     billable_services,
     billable_tickets,
@@ -218,7 +219,9 @@ def check_item_counts(spark: SparkSession, base_dir: str, ticket_cap: int | None
     )
     queued = queued_bookings(t.bookings.select("booking_id", "pnr"), t.booking_queue)
     headers = queued.select(F.upper(F.trim("pnr")).alias("invoice_key")).distinct().withColumn("manual", F.lit(False))
-    items = feed.select("invoice_key", "kind", F.lit(None).cast("string").alias("route"))
+    # Services are billed apart, under the locator and a suffix.
+    locator = F.regexp_replace("invoice_key", f"{SERVICE_KEY_SUFFIX}$", "").alias("invoice_key")
+    items = feed.select(locator, "kind", F.lit(None).cast("string").alias("route"))
     return validate.check_item_counts(headers, items, ticket_cap)
 
 
