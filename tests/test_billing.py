@@ -131,6 +131,9 @@ def test_replayed_micro_batch_gives_the_same_invoices(spark, small_dir):
         ledger.read("headers").filter(F.col("status") == "accepted").select("batch", "invoice_key"), ["batch", "invoice_key"]
     ).filter(F.col("kind").isin("AIRE", "SRV"))
     assert items.groupBy("kind", "item_id").count().filter(F.col("count") > 1).count() == 0
+    for stored in ("lines", "payments"):  # each batch keeps those of its own items
+        assert ledger.read(stored).join(ledger.read("items"), ["batch", "item_key"], "left_anti").count() == 0
+        assert ledger.read(stored).select("batch").distinct().count() == 2
 
 
 def test_quote_mode_bills_cars_and_hotels(spark, small_dir):

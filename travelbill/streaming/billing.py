@@ -23,7 +23,7 @@ from travelbill.sources.settings import Settings
 from travelbill.sources.tables import Tables
 from travelbill.streaming.queue import StreamRun, queue_stream
 
-OUTPUTS = ("headers", "items", "log")
+OUTPUTS = ("headers", "items", "lines", "payments", "log")
 
 
 class BillingLedger:
