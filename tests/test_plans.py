@@ -55,3 +55,8 @@ def test_plan_text_sees_products(no_broadcast, small_dir):
     text = plan_text(fees.tier_price(no_broadcast, small_dir))
     assert "BroadcastNestedLoopJoin" in text or "CartesianProduct" in text
     assert "SortMergeJoin" in plan_text(feed.pending_invoice_totals(no_broadcast, small_dir))
+
+
+def test_rule_keys_are_compiled(no_broadcast, small_dir):
+    """Every ticket gets a key for each pattern of open attributes, so no interpreted lambda may build it."""
+    assert "lambda" not in plan_text(fees.match_fee_rules(no_broadcast, small_dir))

@@ -276,12 +276,12 @@ def matched_rules(facts: DataFrame, rules: DataFrame) -> DataFrame:
     patterns = indexed.groupBy("r_concept").agg(F.collect_set("pattern").alias("patterns"))
 
     # A ticket without a value meets no rule that asks for one: no rule asks for a blank.
-    own = F.array(*[F.coalesce(F.col(item).cast("string"), F.lit(" ")) for _, item in _ASKED])
+    own = [F.coalesce(F.col(item).cast("string"), F.lit(" ")) for _, item in _ASKED]
     items = (
         facts.filter(F.col("concept").isNotNull())
         .join(patterns, facts["concept"] == patterns["r_concept"], "inner")
         .select(*[facts[name] for name in facts.columns], F.explode("patterns").alias("pattern"))
-        .withColumn("wanted", F.zip_with("pattern", own, lambda any_, value: F.when(any_, F.lit("")).otherwise(value)))
+        .withColumn("wanted", F.array(*[F.when(F.col("pattern")[i], F.lit("")).otherwise(value) for i, value in enumerate(own)]))
         # Most tickets share a few concepts, so each open pattern is dealt over several keys.
         .withColumn("salt", F.pmod(F.xxhash64("ticket_id"), F.lit(CONCEPT_SALTS)))
     )
