@@ -117,3 +117,31 @@ def test_chains_of_edited_versions_stay_whole(spark):
     assert len(set(want)) == 12
     got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(table(spark, texts)).collect()}
     assert [got[i] for i in range(len(texts))] == want
+
+
+def test_classes_of_links_take_few_jobs(spark):
+    rng = random.Random(11)
+    name = lambda i: bytes([i * 37 % 256, i // 256, i % 256])
+    edges = [(rng.randrange(0, 300), rng.randrange(0, 300)) for _ in range(120)]
+    edges += [(i, i + 1) for i in range(300, 340)] + [(400, i) for i in range(401, 460)] + [(5, 5)]
+    want = {i: i for e in edges if e[0] != e[1] for i in e}
+    for a, b in edges:
+        if a != b:
+            low, high = sorted((want[a], want[b]), key=name)
+            want = {i: low if c == high else c for i, c in want.items()}
+
+    def classes(edges, group):
+        links = spark.createDataFrame([(bytearray(name(a)), bytearray(name(b))) for a, b in edges], "node binary, hub binary")
+        spark.sparkContext.setJobGroup(group, group)
+        try:
+            rows = near_duplicates.connected(links).collect()
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert len(rows) == len({bytes(r.node) for r in rows})
+        return {bytes(r.node): bytes(r["class"]) for r in rows}, len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert classes(edges, "any links")[0] == {name(i): name(c) for i, c in want.items()}
+    hub = [(400, i) for i in range(401, 460)]
+    found, jobs = classes(hub, "one hub")
+    assert set(found.values()) == {min(name(i) for i in range(400, 460))}
+    assert jobs <= 15
