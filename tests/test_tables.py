@@ -35,7 +35,22 @@ def test_only_small_files_are_broadcast_unmeasured(thresholds, tmp_path):
     assert "SortMergeJoin" in plan_text(tickets.join(t.bookings.select("booking_id"), "booking_id"))
     offices = t.offices.select(F.col("office_id").alias("ticket_id"))
     assert "BroadcastHashJoin" in plan_text(tickets.join(offices, "ticket_id"))
-    assert thresholds.conf.get(MEASURED) == "10m"
+    assert thresholds.conf.get(MEASURED) == str(1 << 20)
+
+
+def test_shuffled_rows_are_broadcast_only_when_few(thresholds, tmp_path):
+    Tables(thresholds, str(tmp_path))
+
+    def joined(share):
+        text = F.concat(*[F.sha2(F.concat_ws(":", "id", F.lit(i)), 512) for i in range(2)])
+        right = thresholds.range(20_000).filter(F.col("id") % share == 0).withColumn("text", text).groupBy("id").agg(F.max("text").alias("text"))
+        left = thresholds.range(100_000).groupBy("id").agg(F.max("id").alias("other"))
+        found = left.join(right, "id", "left")
+        assert len(found.collect()) == 100_000
+        return found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+
+    assert "BroadcastHashJoin" in joined(20)
+    assert "BroadcastHashJoin" not in joined(1)  # 5 MB
 
 
 def test_a_session_without_broadcasts_stays_without(thresholds, tmp_path):
