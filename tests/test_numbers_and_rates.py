@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from decimal import Decimal as D
 
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.test_cases import table
 from travelbill.operators import billing, exchange, fees, fields, issue, numbering, routes, validate
+from travelbill.plans import batch
 from travelbill.session import new_run_dir
 from travelbill.sources.runs import RunStore
 
@@ -84,6 +86,19 @@ def test_rule_rows_joined_grow_with_the_matches(spark):
     assert {r.rule_id for r in fees.match_fee_rules(facts, rules).collect()} == {500, 501, 502}
 
 
+def test_rules_met_more_than_once_are_billed_once_without_comparing_pairs(spark):
+    tickets = [{"ticket_id": i, "booking_id": 1, "airline": a, "currency": "COP"} for i, a in ((1, "AV"), (2, "LA"), (3, None))]
+    bookings = table(spark, "bookings", [{"booking_id": 1, "nationality": 1, "client_code": "C1"}])
+    facts = fees.ticket_rule_facts(table(spark, "air_tickets", tickets), bookings)
+    asked = [(1, {"airline": "AV"}), (1, {"client_code": "C1"}), (1, {"airline": "AV", "currency": "COP"}), (2, {"airline": "LA"}), (2, {"airline": "AV"}), (2, {"airline": "AV"})]
+    rules = table(spark, "fee_rules", [{"concept_id": "1", "nationality": 0, "active": True, "reissued": 0, "emd": 0, "exempt_route": 0, "trip_type": 0,
+                                       "price_kind": "fixed", "amount": D(10), **a, "rule_id": rule, "line_id": i} for i, (rule, a) in enumerate(asked)])
+    assert sorted(map(tuple, fees.match_fee_rules(facts, rules).collect())) == [(1, 1), (1, 2), (2, 1), (2, 2), (3, 1)]
+    billed = fees.billed_rule_fees(table(spark, "air_tickets", tickets), bookings, rules, table(spark, "fx_rates", []), F.lit(dt.datetime(2026, 7, 2)))
+    assert sorted((r.ticket_id, r.line_id, r.price) for r in billed.collect()) == [(1, 0, D(10)), (2, 0, D(10)), (3, 0, D(10))]
+    assert not re.search(r"Aggregate \[ticket_id#\w+, rule_id#", billed._jdf.queryExecution().optimizedPlan().toString())
+
+
 def test_formulas_are_rows(spark):
     bookings = table(spark, "bookings", [{"booking_id": i, "gds": i, "raw_text": text} for i, text in ((1, "RM*CC-A+1 \r\nRM*PO-7"), (2, ""))])
     many = [(i, 0, f"field{i}", f"n{i}&Z!VAR_Cost_Center!") for i in range(2000)] + [(3000, 2, " Own ", "Z!VAR_reason!+fixed ")]
@@ -111,6 +126,16 @@ def test_a_run_cut_short_leaves_nothing_visible(spark):
     assert {name: rows.count() for name, rows in store.commit("one", {"headers": good, "lines": good}).items()} == {"headers": 3, "lines": 3}
 
 
+def test_a_run_reads_its_outputs_from_where_they_are_stored(spark, small_dir):
+    store = RunStore(spark, new_run_dir(spark, "test-runs"))
+    attempt = store.attempt()
+    result = vars(batch.run(spark, small_dir, "2026-07-02 00:00:00", store=attempt.write))
+    assert {name for name, rows in result.items() if rows is attempt.tables.get(name)} == {"headers", "items", "lines", "payments", "violations"}
+    assert store.read("one") is None
+    stored = store.commit("one", result, attempt)
+    assert set(stored) == set(result) and all(stored[name].count() == rows.count() > 0 for name, rows in result.items())
+
+
 HEADERS = "invoice_key string, status string, client_code string, source string, series string, number long, number_text string, office_id long, message string, manual boolean"
 
 

@@ -3,13 +3,14 @@
 ``bill`` composes the billing steps into one batch over the booking tables.
 Items, lines and payments stay flat while they are computed; every item is
 identified by ``item_key`` (kind, id and, for fees, the parent ticket), so
-joins between them are plain equi-joins. The wide item frame is checkpointed
-once, because many branches read it, and numbering happens only after
+joins between them are plain equi-joins. Each output is stored or checkpointed
+once, because later steps read it, and numbering happens only after
 validation, so rejected invoices never consume a number.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -59,6 +60,10 @@ class BillingResult:
     log: DataFrame
 
 
+# Writes an output of a run under its name in BillingResult and returns it as stored.
+Store = Callable[[str, DataFrame], DataFrame]
+
+
 def item_key(kind: Column, item_id: Column, parent: Column | None = None) -> Column:
     """Identity of an invoice item: kind, id and (for fees) the parent ticket."""
     parts = [kind, item_id.cast("string")]
@@ -369,6 +374,7 @@ def bill(
     needs_parent: tuple[str, ...] = NEEDS_PARENT,
     suppliers: DataFrame | None = None,
     checkpoint: bool = True,
+    store: Store | None = None,
 ) -> BillingResult:
     """Bill the queued bookings of ``t`` (or of ``queue``).
 
@@ -376,8 +382,15 @@ def bill(
     which are skipped; ``offices`` may carry advanced ``last_number`` counters.
     ``suppliers`` is the supplier directory (``supplier``) that services are
     checked against, the supplier table unless given. Quote mode bills car and
-    hotel services only.
+    hotel services only. With a ``store``, outputs that later steps read are written
+    there once and read from it; otherwise they are checkpointed.
     """
+
+    def keep(name: str, rows: DataFrame) -> DataFrame:
+        if store is not None:
+            return store(name, rows)
+        return _checkpoint(rows) if checkpoint else rows
+
     if suppliers is None:
         suppliers = t.suppliers.select(F.col("supplier_code").alias("supplier"))
     queue = t.booking_queue if queue is None else queue
@@ -403,20 +416,18 @@ def bill(
         services = _checkpoint(services)
 
     ticket_items = _ticket_items(tickets, t, s)
+    if checkpoint:
+        ticket_items = _checkpoint(ticket_items)
     fee_items = _fee_items(tickets, ticket_items, t, s, as_of)
     items = ticket_items.unionByName(_service_items(services, s)).unionByName(fee_items)
     items = items.withColumn("item_key", item_key(F.col("kind"), F.col("item_id"), F.col("parent_ticket_id")))
-    if checkpoint:
-        items = _checkpoint(items)
-        fee_items = items.filter(F.col("kind").isin(*sorted(set(FEE_KINDS.values()))))
+    items = keep("items", items)
+    fee_items = items.filter(F.col("kind").isin(*sorted(set(FEE_KINDS.values()))))
 
     lines = _ticket_lines(tickets, t).unionByName(_service_lines(services, t)).unionByName(_fee_lines(fee_items))
-    if checkpoint:
-        lines = _checkpoint(lines)
+    lines = keep("lines", lines)
     paid = _ticket_payments(tickets, t).unionByName(_service_payments(services, t)).unionByName(_fee_payments(fee_items))
-    balanced = payments.rebalance_payments(lines, paid, key="item_key")
-    if checkpoint:
-        balanced = _checkpoint(balanced)
+    balanced = keep("payments", payments.rebalance_payments(lines, paid, key="item_key"))
 
     headers = _headers(items, lines, t, s)
     if checkpoint:
@@ -435,15 +446,14 @@ def bill(
         .unionByName(validate.check_item_counts(headers, items, s.ticket_cap))
         .unionByName(validate.check_suppliers(items.filter(F.col("kind") == SERVICE), suppliers))
     )
+    violations = keep("violations", violations)
     routed = validate.route_outcomes(headers, violations)
     accepted = routed.filter(F.col("status") == "accepted")
     numbered = issue.free_numbers(
         issue.number_invoices(accepted.select("invoice_key", "booking_id"), t.bookings, offices),
         offices, numbers_in_use(t.issued_invoices),
     ).select("invoice_key", "office_id", "source", "series", "number", "number_text")
-    final = validate.reject_unnumbered(routed.join(numbered, "invoice_key", "left"))
-    if checkpoint:
-        final = _checkpoint(final)
+    final = keep("headers", validate.reject_unnumbered(routed.join(numbered, "invoice_key", "left")))
     log = attempt_log(scoped, t, items, final, as_of)
     return BillingResult(final, items, lines, balanced, violations, log)
 

@@ -200,6 +200,7 @@ def ticket_rule_facts(tickets: DataFrame, bookings: DataFrame) -> DataFrame:
         norm_code("implant").alias("implant_key"),
         trip_type(F.col("route")).alias("trip"),
         F.col("route").alias("booking_route"),
+        F.col("fx_rate").cast(MONEY).alias("booking_rate"),
     )
     joined = tickets.join(booking_cols, "booking_id", "left")
     return joined.select(
@@ -227,6 +228,7 @@ def ticket_rule_facts(tickets: DataFrame, bookings: DataFrame) -> DataFrame:
         "fare_cash",
         "vat_cash",
         "other_cash",
+        "booking_rate",
     )
 
 
@@ -255,7 +257,7 @@ _ASKED = (
 )
 
 
-def matched_rules(facts: DataFrame, rules: DataFrame) -> DataFrame:
+def matched_rules(facts: DataFrame, rules: DataFrame, repeats: bool = False) -> DataFrame:
     """``facts`` rows paired with every rule whose attributes match, one row per (ticket, rule).
 
     ``facts`` come from :func:`ticket_rule_facts`; their columns are carried
@@ -266,6 +268,10 @@ def matched_rules(facts: DataFrame, rules: DataFrame) -> DataFrame:
     open attributes that its concept's rules have, and within each pattern only the
     rules that ask for exactly its values, by equality. So the rows joined grow with
     the matches and not with the rules.
+
+    Lines of one rule may ask for different things, so a ticket can meet a rule more than
+    once. With ``repeats`` such pairs stay, for callers that group their rows anyway:
+    dropping them shuffles every pair with all its columns.
     """
     attrs = _rule_attributes(rules).filter(F.col("r_service_type").isNull() & F.col("r_nationality").isNotNull()).withColumn(
         "r_nationality", F.when(~F.col("r_nationality").isin(0, 3), F.col("r_nationality"))
@@ -288,7 +294,8 @@ def matched_rules(facts: DataFrame, rules: DataFrame) -> DataFrame:
     dealt = indexed.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(CONCEPT_SALTS - 1).cast("long"))))
     keyed = dealt.withColumnRenamed("r_concept", "concept")
     joined = items.join(keyed, ["concept", "pattern", "wanted", "salt"], "inner")
-    return joined.select(*facts.columns, "rule_id").dropDuplicates(["ticket_id", "rule_id"])
+    pairs = joined.select(*facts.columns, "rule_id")
+    return pairs if repeats else pairs.dropDuplicates(["ticket_id", "rule_id"])
 
 
 def match_fee_rules(facts: DataFrame, rules: DataFrame) -> DataFrame:
@@ -529,15 +536,14 @@ def billed_rule_fees(
     one fee, under the lowest line id.
     """
     facts = ticket_rule_facts(tickets, bookings)
-    priced = priced_rule_lines(applicable_rule_lines(matched_rules(facts, rules), rules), rules, decimals, truncate)
+    matched = matched_rules(facts, rules, repeats=True)  # equal fees are grouped below
+    priced = priced_rule_lines(applicable_rule_lines(matched, rules), rules, decimals, truncate)
     currencies = rules.select("line_id", norm_code("price_currency").alias("price_currency"))
     rates = rates_in_force(fx_rates, as_of)
-    own_rates = bookings.select("booking_id", F.col("fx_rate").cast(MONEY).alias("booking_rate"))
     joined = (
         priced.join(currencies, "line_id")
         .join(rates.select(F.col("currency").alias("price_currency"), F.col("rate").alias("from_rate")), "price_currency", "left")
         .join(rates.select(F.col("currency").alias("currency_key"), F.col("rate").alias("to_rate")), "currency_key", "left")
-        .join(own_rates, "booking_id", "left")
     )
     one = F.lit(1).cast(MONEY)
     from_rate = F.when(F.col("price_currency") == LOCAL_CURRENCY, one).otherwise(F.col("from_rate"))

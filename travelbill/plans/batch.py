@@ -36,9 +36,11 @@ from travelbill.sources.settings import Settings, load_settings, settings_in_for
 from travelbill.sources.tables import Tables
 
 
-def run(spark: SparkSession, base_dir: str, as_of=None, settings: Settings | None = None) -> billing.BillingResult:
+def run(
+    spark: SparkSession, base_dir: str, as_of=None, settings: Settings | None = None, store: billing.Store | None = None
+) -> billing.BillingResult:
     """The billing run over one data folder."""
-    return billing.bill(Tables(spark, base_dir), settings or Settings(), as_of_column(as_of))
+    return billing.bill(Tables(spark, base_dir), settings or Settings(), as_of_column(as_of), store=store)
 
 
 def stored_run(
@@ -55,7 +57,10 @@ def stored_run(
     tables = fingerprint(spark, [f"{base_dir.rstrip('/')}/{name}.parquet" for name in TABLES])
     name = hashlib.sha256(repr((base_dir, as_of, settings, tables)).encode()).hexdigest()
     store = RunStore(spark, state_dir(spark, "billing-runs"))
-    found = store.read(name) or store.commit(name, vars(run(spark, base_dir, as_of, settings)))
+    found = store.read(name)
+    if found is None:
+        attempt = store.attempt()
+        found = store.commit(name, vars(run(spark, base_dir, as_of, settings, attempt.write)), attempt)
     return billing.BillingResult(**found)
 
 

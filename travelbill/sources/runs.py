@@ -14,6 +14,22 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+class Attempt:
+    """Tables of one attempt at a run, written as they get ready; no reader of the store sees them yet."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.name = uuid.uuid4().hex
+        self.tables: dict[str, DataFrame] = {}
+        self._spark = spark
+        self._folder = f"{root}/tables/{self.name}"
+
+    def write(self, name: str, table: DataFrame) -> DataFrame:
+        """Write ``table`` and return it as stored, so that later steps read it instead of computing it again."""
+        table.write.parquet(f"{self._folder}/{name}")
+        self.tables[name] = self._spark.read.schema(table.schema).parquet(f"{self._folder}/{name}")
+        return self.tables[name]
+
+
 class RunStore:
     """Runs under ``root``: ``tables/<attempt>/<table>`` and ``manifests/<run>``."""
 
@@ -22,15 +38,20 @@ class RunStore:
         self.root = root.rstrip("/")
         self._files = _path(spark, self.root).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def commit(self, run: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-        """Write ``tables`` as run ``run`` and return them as stored."""
-        attempt = uuid.uuid4().hex
+    def attempt(self) -> Attempt:
+        """A new attempt, for tables that are written before the run is complete."""
+        return Attempt(self.spark, self.root)
+
+    def commit(self, run: str, tables: dict[str, DataFrame], attempt: Attempt | None = None) -> dict[str, DataFrame]:
+        """Write ``tables`` as run ``run``, but those that ``attempt`` holds already, and return them as stored."""
+        attempt = attempt or self.attempt()
         for name, table in tables.items():
-            table.write.parquet(f"{self.root}/tables/{attempt}/{name}")
-        draft = _path(self.spark, f"{self.root}/drafts/{attempt}")
+            if name not in attempt.tables:
+                attempt.write(name, table)
+        draft = _path(self.spark, f"{self.root}/drafts/{attempt.name}")
         stream = self._files.create(draft)
         try:
-            stream.write(bytearray(json.dumps({"attempt": attempt, "tables": list(tables)}).encode()))
+            stream.write(bytearray(json.dumps({"attempt": attempt.name, "tables": list(tables)}).encode()))
         finally:
             stream.close()
         manifests = _path(self.spark, f"{self.root}/manifests")
